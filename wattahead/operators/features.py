@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wattahead.domain import (
     ACTUAL,
     ANCHOR_REGION,
+    FEATURES,
     FORECAST,
     MARKET_SIGNALS,
     MEASURED_FEATURES,
@@ -20,6 +21,7 @@ from wattahead.domain import (
 )
 from wattahead.functions.arrays import pack
 from wattahead.functions.names import column
+from wattahead.functions.numbers import is_finite
 from wattahead.operators.calendar import add_calendar_features
 from wattahead.operators.clean import drop_incomplete, filter_period_type, separate_periods
 from wattahead.operators.gaps import fill_columns
@@ -122,6 +124,18 @@ def complete_rows(
     return drop_incomplete(fill(snapshot, MARKET, features), [*features, *targets])
 
 
+def validated(table: DataFrame) -> DataFrame:
+    """The same rows, failing the job at the first hour that lacks a finite feature or target."""
+    sound = F.forall(pack(TARGETS + FEATURES), is_finite)
+    problem = F.concat_ws(" ", F.lit("Incomplete feature row:"), "market_id", "ts")
+    return table.where(F.assert_true(sound, problem).isNull())
+
+
+def feature_vectors(table: DataFrame) -> DataFrame:
+    """Each row's market, hour and ``features``, packed in the order of ``FEATURES``."""
+    return table.select(*MARKET, "ts", pack(FEATURES).alias("features"))
+
+
 def lost_hours(
     snapshot: DataFrame,
     features: Sequence[str] = MEASURED_FEATURES,

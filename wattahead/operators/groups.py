@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # A group's result: a list of rows, or a mapping from column name to values.
 Result = Sequence[Mapping] | Mapping[str, Sequence]
@@ -60,9 +60,19 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.
     return values.astype(dtype, copy=False).reshape(len(vectors), -1)
 
 
+def vector(values: pa.ListScalar) -> np.ndarray:
+    """One array value as NumPy."""
+    return values.values.to_numpy(zero_copy_only=False)
+
+
+def keyed_schema(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
+    """The fields of ``keys`` as ``rows`` has them, followed by those of ``schema``."""
+    own = [StructField(key, rows.schema[key].dataType) for key in keys]
+    return StructType([*own, *StructType.fromDDL(schema).fields])
+
+
 def _output(rows: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructType, Callable]:
-    value_fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(value_fields)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def finish(key: tuple[pa.Scalar, ...], result: Result) -> pa.Table:
         build = pa.Table.from_pydict if isinstance(result, Mapping) else pa.Table.from_pylist
@@ -71,4 +81,4 @@ def _output(rows: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructTy
             table = table.add_column(position, name, pa.repeat(value, table.num_rows))
         return table
 
-    return StructType([*(rows.schema[key] for key in keys), *value_fields.fields]), finish
+    return keyed_schema(rows, keys, schema), finish

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattahead.domain import FEATURES, HORIZONS, REGIONS
-from wattahead.functions.arrays import pack
+from wattahead.functions.arrays import pack, positions_in
 from wattahead.functions.names import regional
 from wattahead.functions.times import steps_after
 from wattahead.operators.features import MARKET
 from wattahead.operators.groups import matrix
 from wattahead.operators.splits import Split, horizon_pairs
 from wattahead.operators.windows import number_rows
+from wattahead.session import materialize
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,19 @@ class Timeline:
         )
         return replace(wide, rows=number_rows(packed, wide.keys))
 
+    def materialized(self) -> "Timeline":
+        """The same timeline, computed once for a job that reads it several times."""
+        return replace(self, rows=materialize(self.rows))
+
+    def with_positions(self, models: DataFrame) -> DataFrame:
+        """Add where each model's ``feature_names`` and its ``region`` stand in the two arrays."""
+        return models.withColumns(
+            {
+                "positions": positions_in(F.col("feature_names"), self.feature_names),
+                "target": F.array_position(F.lit(list(self.regions)), F.col("region")) - 1,
+            }
+        )
+
     def select(
         self, feature_names: Sequence[str], regions: Sequence[str] | None = None
     ) -> "Timeline":

@@ -106,9 +106,14 @@ class KeyedTable(BatchTable):
     key: Sequence[str]
     precedence: Sequence[str] = ()
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` prunes the scan and must keep or drop a key as a whole."""
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that pass ``where`` and match a row of ``among``.
+
+        Both are applied before versions are compared, so they must keep or drop a key as a whole.
+        """
         rows = self.history() if where is None else self.history().where(where)
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
         return newest(rows, self.key, [*self.precedence, BATCH]).drop(BATCH)
 
 
