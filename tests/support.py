@@ -1,15 +1,21 @@
 """Helpers to build small tables and to compare results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
+from wattahead.sources.batches import BatchTable
+
 START = datetime(2019, 11, 11)
 
 
@@ -34,6 +40,34 @@ def frame(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def error_ratio(result: pd.DataFrame) -> float:
+    """A backtest's median absolute error as a share of its baseline's."""
+    errors = result[["prediction", "baseline"]].sub(result.label, axis=0).abs().median()
+    return errors.prediction / errors.baseline
+
+
+def batch_folders(out_dir: str, table: str) -> list[Path]:
+    """The finished batches of every table of that name under a folder."""
+    return sorted(marker.parent for marker in Path(out_dir).rglob(f"{table}/batch=*/_SUCCESS"))
+
+
+@contextmanager
+def stop_at_write(table: str, batch: str | None = None, after: bool = False) -> Iterator[None]:
+    """Expect a job to fail just before, or just after, it writes a batch of the named table."""
+    write = BatchTable.write
+
+    def failing(self, rows, name=None):
+        if Path(self.path).name != table or batch not in (None, name):
+            return write(self, rows, name)
+        if after:
+            write(self, rows, name)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(BatchTable, "write", failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB over the tables in a folder."""
     connection = duckdb.connect()

@@ -90,9 +90,8 @@ def rolling_origin_validation(
     """Cross-validate the linear forecaster, choosing its features anew in every fold."""
     timeline = Timeline.of(feature_table(spark, data_dir)).materialized()
     choices = feature_lists(top_correlated(timeline, LINEAR_FEATURE_COUNT, scheme.folds), MARKET)
-    return fit_linear(timeline, choices, scheme.folds).select(
-        *MODEL, "fold", "n_train", "n_test", "test_mse", "baseline_mse"
-    )
+    tested = fit_linear(timeline, choices, scheme.folds).where(F.col("n_test") > 0)
+    return tested.select(*MODEL, "fold", "n_train", "n_test", "test_mse", "baseline_mse")
 
 
 def network_preset_comparison(

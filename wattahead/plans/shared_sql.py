@@ -56,8 +56,12 @@ IS_FORECAST = "period_type = 'Forecast'"
 HAS_PRICE = f"{IS_ACTUAL} AND isfinite(price)"
 MODEL_ORDER = f"list_position({list(MODEL_NAMES)}, model_name)"
 
-DATASET_PRICES = hourly(f"(FROM market_readings WHERE {HAS_PRICE})", "dataset_id", ["price"])
-REGIONAL_PRICES = hourly(located("market_readings", HAS_PRICE), PLACE, ["price"])
+DATASET_PRICES = f"""(
+    SELECT dataset_id, ts, price
+    FROM {hourly(f"(FROM market_readings WHERE {HAS_PRICE})", "dataset_id", ["price"])})"""
+REGIONAL_PRICES = f"""(
+    SELECT {PLACE}, ts, price
+    FROM {hourly(located("market_readings", HAS_PRICE), PLACE, ["price"])})"""
 REGIONAL_WEATHER = hourly(located("weather_readings"), PLACE, WEATHER_SIGNALS)
 
 CALENDAR_FIELDS = """

@@ -1,6 +1,6 @@
 """The live tables. Each has an ``apply`` that takes one named batch, and a ``table`` to read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS
@@ -108,14 +108,15 @@ class PriceChanges:
             .join(self._spans.read().toDF(*dataset, "old_first", "old_last"), dataset, "left")
             .withColumns({"first": F.least("low", "old_first"), "last": F.greatest("high", "old_last")})
         )
+        first, last = F.col("first"), F.col("last")
         stale_hours = F.concat(
             F.col("hours"),
-            F.transform("hours", lambda hour: F.least(steps_after(hour, 1), F.col("last"))),
-            F.sequence("first", F.coalesce("old_first", "last"), F.lit(HOUR)),
-            F.sequence(F.coalesce("old_last", "last"), "last", F.lit(HOUR)),
+            F.transform("hours", lambda hour: F.least(steps_after(hour, 1), last)),
+            _hours_between(first, F.coalesce("old_first", last)),
+            _hours_between(F.coalesce("old_last", last), last),
         )
-        stale = spans.select(*dataset, F.explode(F.array_distinct(stale_hours)).alias("ts"))
-        stale = materialize(stale)
+        stale_ts = F.explode(F.array_distinct(stale_hours)).alias("ts")
+        stale = materialize(spans.select(*dataset, stale_ts))
         # A change needs the hour before it, too.
         needed = stale.withColumn("ts", F.explode(F.array(ts, steps_after(ts, -1))))
         prices = self._sums.hourly_means(needed, days_of(needed.selectExpr("date(ts) AS day")))
@@ -219,3 +220,7 @@ class LiveForecasts:
 
 def _actual_prices(readings: DataFrame) -> DataFrame:
     return filter_period_type(readings, ACTUAL).where(is_finite(F.col("price")))
+
+
+def _hours_between(start: Column, end: Column) -> Column:
+    return F.array_except(F.sequence(start, end, F.lit(HOUR)), F.array(start, end))
