@@ -82,14 +82,18 @@ class BatchTable:
         self.write(rows, _COMPACTED + uuid.uuid4().hex)
 
     def _finished(self) -> list[str]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        folders = [status.getPath().toString().split("/")[-2] for status in found or ()]
+        markers = self._glob(f"{self.path}/{BATCH}=*/_SUCCESS")
+        folders = [marker.getPath().toString().split("/")[-2] for marker in markers]
         return [f"{self.path}/{folder}" for folder in sorted(folders)]
 
+    def _glob(self, pattern: str) -> Sequence:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(BATCH, "string")
-        if not folders:
+        # An empty batch of a partitioned table has no subfolder to show Spark the partition columns.
+        if not any(not self.partition_by or self._glob(f"{folder}/*=*") for folder in folders):
             blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
             return self.spark.range(0).select(*blanks).limit(0)
         reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
