@@ -12,13 +12,13 @@ from tests.support import assert_same, at, frame, rows, values
 from wattahead.operators import clean
 from wattahead.operators.calendar import add_calendar_features, add_holiday_flags
 from wattahead.operators.correlation import correlation_matrix
-from wattahead.operators.features import validated
 from wattahead.operators.gaps import fill_columns, fill_gaps, gap_runs
 from wattahead.operators.quantiles import exact_median
 from wattahead.operators.regions import join_regions
 from wattahead.operators.resample import resample
 from wattahead.operators.selection import best_models
 from wattahead.operators.splits import RollingOrigin, Split, horizon_pairs
+from wattahead.operators.timeline import Timeline
 from wattahead.operators.windows import add_differences, number_rows, shift_columns
 from wattahead.plans import features, series
 
@@ -192,7 +192,7 @@ def test_the_outlook_enters_the_targets_only_on_request(spark, odd_dir):
 
 def test_validation_stops_at_an_incomplete_row(spark, odd_dir):
     with pytest.raises(Exception, match="Incomplete feature row"):
-        validated(features.feature_snapshot(spark, odd_dir)).count()
+        Timeline.of(features.snapshot(spark, odd_dir)).validated().rows.collect()
 
 
 @pytest.mark.parametrize("block_hours", [7, 2048])

@@ -13,6 +13,11 @@ def pack(names: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
 
 
+def pack_as(alias: str, names: Sequence[str]) -> Column:
+    """``pack`` as a named column. Its metadata lists the ``names``, and is saved with it."""
+    return pack(names).alias(alias, metadata={"names": list(names)})
+
+
 def length(items: Column) -> Column:
     """The length of a list, 0 for a null one."""
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattahead.domain import (
@@ -20,14 +20,13 @@ from wattahead.domain import (
     WEATHER_SIGNALS,
 )
 from wattahead.functions.arrays import pack
-from wattahead.functions.names import column
-from wattahead.functions.numbers import is_finite
+from wattahead.functions.names import quoted
 from wattahead.operators.calendar import add_calendar_features
 from wattahead.operators.clean import drop_incomplete, filter_period_type, separate_periods
 from wattahead.operators.gaps import fill_columns
 from wattahead.operators.regions import join_regions
 from wattahead.operators.resample import resample_mean
-from wattahead.operators.windows import add_differences, by_time
+from wattahead.operators.windows import add_differences, by_time_sql
 
 MARKET = ("market_id",)
 MARKET_REGION = ("market_id", "region")
@@ -36,31 +35,37 @@ MARKET_REGION = ("market_id", "region")
 # even one without values.
 REPORTED = "reported"
 FEED_SIGNALS = (*SIGNALS, REPORTED)
+_POWER_SIGNALS = (*MARKET_SIGNALS, *OUTLOOK_SIGNALS, REPORTED)
 
 Filler = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 
-def stack_feeds(
+def hourly_feeds(
     market: DataFrame, weather: DataFrame, period_type: str | None = ACTUAL
 ) -> DataFrame:
-    """Stack located electricity and weather readings, with a column for each of ``FEED_SIGNALS``.
+    """The hourly means of located electricity readings, stacked on those of weather readings.
 
-    Averaging the stack joins the feeds in the same aggregate. Prices come from ``period_type``
-    rows; None mixes all rows into them, the operator's outlook included. Works on streams too.
+    Prices come from ``period_type`` rows; None mixes all rows into them, the outlook included.
+    The feeds are averaged apart, so that raw rows are shuffled with only their own signals.
     """
-    reported = F.lit(1.0)
-    if period_type is not None:
-        market = filter_period_type(market, period_type, FORECAST)
-        reported = F.when(F.col("period_type") == period_type, reported)
-    electricity = separate_periods(market, period_type).withColumn(REPORTED, reported)
-    stack = electricity.unionByName(weather, allowMissingColumns=True)
+    electricity = resample_mean(_electricity(market, period_type), MARKET_REGION, _POWER_SIGNALS)
+    return electricity.unionByName(
+        resample_mean(weather, MARKET_REGION, WEATHER_SIGNALS), allowMissingColumns=True
+    )
+
+
+def stack_feeds(
+    market: DataFrame, weather: DataFrame, period_type: str | None = ACTUAL
+) -> DataFrame:
+    """Both feeds' raw readings as one table or stream, whose hourly means are the joined feeds."""
+    stack = _electricity(market, period_type).unionByName(weather, allowMissingColumns=True)
     return stack.select(*MARKET_REGION, "ts", *FEED_SIGNALS, "received_at")
 
 
 def snapshot_of_hours(
     hourly: DataFrame, regions: Sequence[str] = REGIONS, anchor: str = ANCHOR_REGION
 ) -> DataFrame:
-    """Widen the hourly means of stacked feeds into the unfilled table of features and targets."""
+    """Widen the feeds' hourly means into the unfilled table of features and targets."""
     wide = join_regions(hourly, MARKET, SIGNALS, regions, anchor, F.col(REPORTED).isNotNull())
     return add_calendar_features(add_differences(wide, MARKET, _value_columns(wide)))
 
@@ -76,8 +81,7 @@ def build_snapshot(
 
     A row holds every region's ten signals, their changes since the previous row and the calendar.
     """
-    hourly = resample_mean(stack_feeds(market, weather, period_type), MARKET_REGION, FEED_SIGNALS)
-    return snapshot_of_hours(hourly, regions, anchor)
+    return snapshot_of_hours(hourly_feeds(market, weather, period_type), regions, anchor)
 
 
 def join_feeds(
@@ -124,13 +128,6 @@ def complete_rows(
     return drop_incomplete(fill(snapshot, MARKET, features), [*features, *targets])
 
 
-def validated(table: DataFrame) -> DataFrame:
-    """The same rows, failing the job at the first hour that lacks a finite feature or target."""
-    sound = F.forall(pack(TARGETS + FEATURES), is_finite)
-    problem = F.concat_ws(" ", F.lit("Incomplete feature row:"), "market_id", "ts")
-    return table.where(F.assert_true(sound, problem).isNull())
-
-
 def feature_vectors(table: DataFrame) -> DataFrame:
     """Each row's market, hour and ``features``, packed in the order of ``FEATURES``."""
     return table.select(*MARKET, "ts", pack(FEATURES).alias("features"))
@@ -145,21 +142,29 @@ def lost_hours(
 
     A feature stays missing exactly until its first known value, so nothing has to be filled here.
     """
-    so_far = by_time(MARKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    unseen = F.array(*[F.when(F.count(column(name)).over(so_far) == 0, name) for name in features])
+    seen = [F.expr(f"count({quoted(name)}) OVER ({by_time_sql(MARKET)})") for name in features]
+    unseen = F.filter(F.lit(list(features)), lambda _, i: F.col("seen")[i] == 0)
     counted = snapshot.select(
-        *MARKET, "ts", pack(targets).alias("targets"), unseen.alias("unseen")
+        *MARKET, "ts", pack(targets).alias("targets"), F.array(*seen).alias("seen")
     ).select(
         *MARKET,
         "ts",
         (len(targets) - F.array_size(F.array_compact("targets"))).alias("missing_targets"),
-        F.array_size(F.array_compact("unseen")).alias("missing_features"),
-        F.array_min("unseen").alias("first_missing_feature"),
+        F.array_size(unseen).alias("missing_features"),
+        F.array_min(unseen).alias("first_missing_feature"),
     )
     no_targets, no_features = F.col("missing_targets") > 0, F.col("missing_features") > 0
     reason = F.when(~no_targets, "no_features").when(~no_features, "no_targets").otherwise("both")
     return counted.where(no_targets | no_features).withColumn("reason", reason)
 
 
+def _electricity(market: DataFrame, period_type: str | None) -> DataFrame:
+    reported = F.lit(1.0)
+    if period_type is not None:
+        market = filter_period_type(market, period_type, FORECAST)
+        reported = F.when(F.col("period_type") == period_type, reported)
+    return separate_periods(market, period_type).withColumn(REPORTED, reported)
+
+
 def _value_columns(wide: DataFrame) -> list[str]:
     return [name for name in wide.columns if name not in (*MARKET, "ts")]

@@ -59,40 +59,41 @@ def fill_gaps(grid: DataFrame, keys: Sequence[str], value: str = "reading") -> D
 def fill_columns(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Apply ``fill_gaps`` to many columns of a wide table, each as a series of its own.
 
-    Only cells within two rows of a null can take part in a fill. Just those are unpivoted, filled
-    and joined back as patches, so the cost follows the number of gaps rather than of cells.
+    Only cells within two rows of a null can take part in a fill, so only those are unpivoted and
+    the cost follows the number of gaps. Each row travels whole with its first cell and picks up
+    its fills afterwards. That needs no join, and no shuffle of a table partitioned by series.
     """
-    cells = F.col("_cells")
+    cells, position, reading = F.col("_cells"), F.col("_position"), F.col("reading")
     neighbours = {
         f"_near{i}": F.lag(cells, offset).over(by_time(keys))
         for i, offset in enumerate(range(-_REACH, _REACH + 1))
         if offset
     }
-    position, reading = F.col("_position"), F.col("reading")
     near_gap = reduce(or_, [F.col(name)[position].isNull() for name in neighbours])
+    others = [name for name in table.columns if name not in (*keys, "ts", *columns)]
+    whole_row = F.when(position == 0, F.struct(cells, *map(column, others))).alias("_row")
     involved = (
-        table.select(*keys, "ts", pack(columns).alias("_cells"))
+        table.select(*keys, "ts", *map(column, others), pack(columns).alias("_cells"))
         .withColumns(neighbours)
         .select("*", F.posexplode(cells).alias("_position", "reading"))
-        .where(reading.isNull() | near_gap)
-        .select(*keys, position, "ts", reading)
+        .where((position == 0) | reading.isNull() | near_gap)
+        .select(*keys, position, "ts", reading, whole_row)
     )
-    patches = (
-        fill_gaps(involved, [*keys, "_position"])
-        .where(~F.col("fill_kind").isin("observed", "leading"))
-        .groupBy(*keys, "ts")
-        .agg(F.map_from_entries(F.collect_list(F.struct(position, reading))).alias("_patch"))
-    )
-    return patch_columns(table, patches, keys, columns)
+    is_fill = ~F.col("fill_kind").isin("observed", "leading")
+    fills = F.collect_list(F.when(is_fill, F.struct(position, reading)))
+    row = F.first("_row", ignorenulls=True)
 
+    def patched(cell: Column, i: Column) -> Column:
+        found = F.array_position(fills["_position"], i).cast("int") - 1
+        return F.coalesce(cell, F.get(fills, found)["reading"])
 
-def patch_columns(
-    table: DataFrame, patches: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Replace the nulls of the i-th of ``columns`` with ``_patch[i]`` of the matching patch row."""
-    patched = {c: f"coalesce({c}, _patch[{i}]) AS {c}" for i, c in enumerate(map(quoted, columns))}
-    return table.join(patches, [*keys, "ts"], "left").selectExpr(
-        *[patched.get(c, c) for c in map(quoted, table.columns)]
+    sources = {name: f"_row.{quoted(name)}" for name in others}
+    sources |= {name: f"get(_cells, {i})" for i, name in enumerate(columns)}
+    return (
+        fill_gaps(involved, [*keys, "_position"])
+        .groupBy(*keys, "ts")
+        .agg(row.alias("_row"), F.transform(row["_cells"], patched).alias("_cells"))
+        .selectExpr(*[f"{sources.get(c, quoted(c))} AS {quoted(c)}" for c in table.columns])
     )
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wattahead.functions.arrays import pack
 from wattahead.functions.names import quoted
 from wattahead.functions.times import epoch_hours
-from wattahead.operators.gaps import patch_columns
 from wattahead.operators.groups import Result, apply_per_group, matrix
 from wattahead.operators.windows import by_time
 
@@ -67,7 +66,9 @@ def fill_by_smoothing(
         partial(_smooth_series, tolerance=tolerance),
         "ts timestamp_ntz, _patch array<double>",
     )
-    return patch_columns(table, patches, keys, columns)
+    filled = {c: F.expr(f"coalesce({quoted(c)}, get(_patch, {i}))") for i, c in enumerate(columns)}
+    joined = table.join(patches, [*keys, "ts"], "left")
+    return joined.withColumns(filled).selectExpr(*map(quoted, table.columns))
 
 
 def _interpolate_block(group: pa.Table) -> Result:

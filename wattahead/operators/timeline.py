@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattahead.domain import FEATURES, HORIZONS, REGIONS
-from wattahead.functions.arrays import pack, positions_in
+from wattahead.functions.arrays import pack_as, positions_in
 from wattahead.functions.names import regional
+from wattahead.functions.numbers import is_finite
 from wattahead.functions.times import steps_after
 from wattahead.operators.features import MARKET
 from wattahead.operators.groups import matrix
@@ -36,11 +37,9 @@ class Timeline:
     def of(cls, table: DataFrame, **settings) -> "Timeline":
         """Pack and number a complete wide table that has a ``price_<region>`` for each region."""
         wide = cls(table, **settings)
+        targets = [regional("price", region) for region in wide.regions]
         packed = table.select(
-            *wide.keys,
-            "ts",
-            pack(wide.feature_names).alias("features"),
-            pack([regional("price", region) for region in wide.regions]).alias("prices"),
+            *wide.keys, "ts", pack_as("features", wide.feature_names), pack_as("prices", targets)
         )
         return replace(wide, rows=number_rows(packed, wide.keys))
 
@@ -48,6 +47,13 @@ class Timeline:
         """The same timeline, computed once for a job that reads it several times."""
         return replace(self, rows=materialize(self.rows))
 
+    def validated(self) -> "Timeline":
+        """The same timeline, failing any job that meets a feature or price that is not finite."""
+        sound = F.forall(F.concat("features", "prices"), is_finite)
+        problem = F.concat_ws(" ", F.lit("Incomplete feature row:"), *self.keys, "ts")
+        checked = F.when(sound, F.col("row_no")).otherwise(F.raise_error(problem))
+        return replace(self, rows=self.rows.withColumn("row_no", checked))
+
     def with_positions(self, models: DataFrame) -> DataFrame:
         """Add where each model's ``feature_names`` and its ``region`` stand in the two arrays."""
         return models.withColumns(

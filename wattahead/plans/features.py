@@ -14,7 +14,7 @@ from wattahead.domain import (
     NETWORK_INPUTS,
     TARGETS,
 )
-from wattahead.functions.arrays import pack
+from wattahead.functions.arrays import pack_as
 from wattahead.operators import correlation, features, windows
 from wattahead.operators.features import MARKET, MARKET_REGION
 from wattahead.operators.regions import split_regions
@@ -41,7 +41,7 @@ def feature_table(
     spark: SparkSession, data_dir: str, period_type: str | None = ACTUAL
 ) -> DataFrame:
     """The table that all models learn from: 4 prices and 83 features per market and complete hour."""
-    return features.complete_rows(materialize(snapshot(spark, data_dir, period_type)))
+    return features.complete_rows(snapshot(spark, data_dir, period_type))
 
 
 def join_feeds(spark: SparkSession, data_dir: str, period_type: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def region_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the networks' inputs as one vector per hour. The column's metadata names their order."""
-    inputs = pack(NETWORK_INPUTS).alias("inputs", metadata={"names": list(NETWORK_INPUTS)})
+    inputs = pack_as("inputs", NETWORK_INPUTS)
     vectors = feature_table(spark, data_dir).select(*MARKET, "ts", inputs, *TARGETS)
     return save_edition(vectors, f"{output_dir(spark, out_dir)}/network_inputs")
 

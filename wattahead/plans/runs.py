@@ -9,22 +9,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattahead.domain import ACTUAL, CALENDAR_FIELDS, HORIZONS, MEASURED_FEATURES, TARGETS
+from wattahead.domain import ACTUAL, HORIZONS
 from wattahead.functions.times import wall_clock
-from wattahead.operators.features import validated
 from wattahead.operators.timeline import Timeline
 from wattahead.plans.features import feature_table
 from wattahead.session import output_dir
 from wattahead.sources.batches import BatchTable, save_once
 from wattahead.sources.tables import read_table
 
-_FEATURE_SCHEMA = ", ".join(
-    [
-        "market_id bigint, ts timestamp_ntz",
-        *[f"{name} double" for name in TARGETS + MEASURED_FEATURES],
-        *[f"{name} {'boolean' if name == 'is_quarter_end' else 'int'}" for name in CALENDAR_FIELDS],
-    ]
-)
+_FEATURE_SCHEMA = """
+    market_id bigint, ts timestamp_ntz, features array<double>, prices array<double>,
+    row_no bigint, n_rows bigint"""
 
 
 @dataclass(frozen=True)
@@ -75,14 +70,10 @@ class Run:
         return save_once(rows.withColumn("run_at", wall_clock(self.run_at)), path).drop("run_at")
 
     @cached_property
-    def features(self) -> DataFrame:
-        """The run's features and targets, built and saved on first use, and validated as read."""
+    def timeline(self) -> Timeline:
+        """The run's features and targets, which are built, validated and saved on first use."""
         table = BatchTable(self.spark, self.folder("features"), _FEATURE_SCHEMA)
         if not table.names():
-            table.write(feature_table(self.spark, self.data_dir, self.period_type))
-        return validated(table.read())
-
-    @cached_property
-    def timeline(self) -> Timeline:
-        """The saved features in the form that models read."""
-        return Timeline.of(self.features, horizons=self.horizons).materialized()
+            built = Timeline.of(feature_table(self.spark, self.data_dir, self.period_type))
+            table.write(built.validated().rows)
+        return Timeline(table.read(), horizons=self.horizons)

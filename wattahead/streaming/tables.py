@@ -212,7 +212,7 @@ class LiveForecasts:
         """
         self._hourly.apply(feeds, batch)
         touched = self._hourly.table.read_batch(batch).select(*MARKET)
-        snapshot = materialize(snapshot_of_hours(self._hourly.table.read(among=touched)))
+        snapshot = snapshot_of_hours(self._hourly.table.read(among=touched))
         origins = latest_row(feature_vectors(complete_rows(snapshot)), MARKET)
         forecasts = apply_linear(self._models, origins).withColumnRenamed("ts", "origin_ts")
         self.table.write(forecasts, batch)
