@@ -1,7 +1,10 @@
 """One local session, and the folders of tables that the tests run on."""
 
 import os
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_tables
@@ -43,9 +46,15 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["odd_dir", "sample_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, odd_dir) -> str:
+    """The smallest sample tables together with the odd ones."""
+    folder, sample = tmp_path_factory.mktemp("mixed"), Path(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for path in Path(odd_dir).iterdir():
+        odd = pq.read_table(path)
+        usual = pq.read_table(sample / path.name, columns=odd.column_names).cast(odd.schema)
+        pq.write_table(pa.concat_tables([usual, odd]), folder / path.name)
+    return str(folder)
 
 
 @pytest.fixture

@@ -5,6 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Trees see values at this precision. The last bits of a mean depend on the order of its sum, and
+# must not decide a split.
+DECIMALS = 9
 # About how many (tree, row) pairs are worked on at once.
 _WORKING_SET = 16_384
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattahead.functions.names import column, differenced, quoted
-from wattahead.sources.batches import newest
 
 
 def by_time(keys: Sequence[str]) -> WindowSpec:
@@ -65,21 +64,43 @@ def number_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_times(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number each series' distinct times from 1, as ``ts_rank``.
+def running_totals(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace each of ``columns`` by its series' sum up to and including the row's time.
 
-    This is for times that were never resampled: days are ranked apart and then offset, so no
-    window holds more than a day of one series.
+    This is for series that were never resampled, and so have no bound on their length. Days are
+    summed apart and then offset, so that no window holds more than one day of rows.
     """
-    times = rows.select(*keys, "ts", F.col("ts").cast("date").alias("_day")).distinct()
-    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    rows, day = rows.withColumn("_day", F.col("ts").cast("date")), [*keys, "_day"]
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        times.groupBy(*keys, "_day")
-        .count()
-        .select(*keys, "_day", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+        rows.groupBy(*day)
+        .agg(*[F.sum(name).alias(name) for name in columns])
+        .select(*day, *[F.sum(name).over(earlier).alias(f"_{name}") for name in columns])
     )
-    rank = F.col("_offset") + F.row_number().over(by_time([*keys, "_day"]))
-    return times.join(offsets, [*keys, "_day"]).select(*keys, "ts", rank.alias("ts_rank"))
+    totals = {
+        name: F.zeroifnull(f"_{name}") + F.zeroifnull(F.sum(name).over(by_time(day)))
+        for name in columns
+    }
+    return rows.join(offsets, day).withColumns(totals).select(*rows.drop("_day").columns)
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the row before's value of a column as ``previous``, a day at a time as above."""
+    rows, day = rows.withColumn("_day", F.col("ts").cast("date")), [*keys, "_day"]
+    carried = F.lag(F.max_by(name, "ts")).over(Window.partitionBy(*keys).orderBy("_day"))
+    day_before = rows.groupBy(*day).agg(carried.alias("_carried"))
+    opens_day = F.row_number().over(by_time(day)) == 1
+    previous = F.when(opens_day, F.col("_carried")).otherwise(F.lag(name).over(by_time(day)))
+    return rows.join(day_before, day).withColumn("previous", previous).drop("_day", "_carried")
+
+
+def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the last row of each key by ``order``.
+
+    Spark applies the limit before the shuffle too, so a hot key sends one row per task.
+    """
+    window = Window.partitionBy(*key).orderBy(*[F.col(name).desc() for name in order])
+    return rows.withColumn("_age", F.row_number().over(window)).where("_age = 1").drop("_age")
 
 
 def latest_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS, WEATHER_SIGNALS
 from wattahead.functions.metrics import is_zero
-from wattahead.functions.times import wall_clock
 from wattahead.operators.clean import filter_period_type, to_long
 from wattahead.operators.features import MARKET_REGION
 from wattahead.operators.resample import known_means, resample_mean
+from wattahead.operators.windows import newest
 from wattahead.session import materialize, output_dir
 from wattahead.sources import region_csv, responses, snapshots
-from wattahead.sources.batches import KeyedTable, newest, save_edition
+from wattahead.sources.batches import KeyedTable, save_edition
 from wattahead.sources.tables import locate, read_feed, read_table
 from wattahead.streaming.state import HourlyMeans
 
@@ -61,15 +61,17 @@ def refresh_hourly_table(
     A week is loaded once and then skipped. While the feed is live, pass today's date as ``until``
     so that the week in progress is left for a later run.
     """
+    out_dir = output_dir(spark, out_dir)
+    hourly = HourlyMeans(spark, out_dir, "dataset_id bigint, period_type string", MARKET_SIGNALS)
     readings = filter_period_type(read_table(spark, data_dir, "market_readings"), ACTUAL, FORECAST)
-    hourly = HourlyMeans(
-        spark, output_dir(spark, out_dir), "dataset_id bigint, period_type string", MARKET_SIGNALS
+    load, done = F.col("load"), [date.fromisoformat(name) for name in hourly.table.names()]
+    pending = readings.withColumn("load", _monday(F.col("received_at"))).where(
+        ~load.isin(done) & (load <= until - _WEEK)
     )
-    arrival, done = F.col("received_at"), set(hourly.table.names())
-    for monday in sorted(readings.agg(F.collect_set(_monday(arrival))).first()[0]):
-        if str(monday) not in done and until - monday >= _WEEK:
-            in_week = (arrival >= wall_clock(monday)) & (arrival < wall_clock(monday + _WEEK))
-            hourly.apply(readings.where(in_week), str(monday))
+    # One pass sorts the pending rows into a folder per load, so that no load scans the whole feed.
+    loads = save_edition(pending, f"{out_dir}/loads", partition_by=["load"])
+    for monday in sorted(loads.agg(F.collect_set(load)).first()[0]):
+        hourly.apply(loads.where(load == monday), monday.isoformat())
     return hourly.table.read().select(
         *hourly.table.key,
         *MARKET_SIGNALS,

@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     # Call-site capture dominates the time it takes to declare plans with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

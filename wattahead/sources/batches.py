@@ -11,10 +11,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattahead.operators.windows import newest
+
 # The folder column. Its values sort in the order in which the batches were written.
 BATCH = "batch"
 _COMPACTED = "compacted."
@@ -121,15 +123,6 @@ class KeyedTable(BatchTable):
         return newest(rows, self.key, [*self.precedence, BATCH]).drop(BATCH)
 
 
-def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the last row of each key by ``order``.
-
-    Spark applies the limit before the shuffle too, so a hot key sends one row per task.
-    """
-    window = Window.partitionBy(*key).orderBy(*[F.col(name).desc() for name in order])
-    return rows.withColumn("_age", F.row_number().over(window)).where("_age = 1").drop("_age")
-
-
 def save_once(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` unless an earlier attempt finished at ``path``, and read the result back."""
     table = BatchTable(rows.sparkSession, path, rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattahead.domain import FEATURES, TARGETS
 from wattahead.functions.numbers import parse_number
 from wattahead.functions.times import YEAR_FIRST, parse_timestamp
-from wattahead.operators.windows import rank_times
+from wattahead.operators.windows import running_totals
 from wattahead.sources.batches import save_edition
 from wattahead.sources.text import fields_of, lines_of
 
@@ -79,8 +79,9 @@ def stitch(files: DataFrame, lines: DataFrame) -> DataFrame:
         "snapshot_id", columns.alias("columns")
     )
     kept = lines.where(F.col("reason").isNull())
+    times = kept.select(*HISTORY, "ts").distinct().withColumn("ts_rank", F.lit(1))
     return (
-        kept.join(rank_times(kept, HISTORY), [*HISTORY, "ts"])
+        kept.join(running_totals(times, HISTORY, ["ts_rank"]), [*HISTORY, "ts"])
         .join(layouts, "snapshot_id")
         .select("*", F.inline("columns"))
         .withColumn("reading", parse_number(F.get("fields", "position")))

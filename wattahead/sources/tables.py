@@ -61,7 +61,7 @@ def scan_readings(
     end: datetime | str | None = None,
     dataset_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Narrow a feed to ``[start, end)`` and to some datasets. The filters reach the file scan."""
+    """Narrow a feed to ``[start, end)`` and to some datasets."""
     if start is not None:
         readings = readings.where(F.col("ts") >= wall_clock(start))
     if end is not None:

@@ -34,8 +34,9 @@ def replay(
     landing = BatchTable(spark, f"{out_dir}/arrivals/{table}", SCHEMAS[table])
     rows = read_table(spark, data_dir, table)
     n_files = n_batches * max(rows.rdd.getNumPartitions(), 1)
-    # The hash lets a burst of rows with one arrival time fill several files.
-    spans = rows.repartitionByRange(n_files, F.col(ARRIVAL[table]), F.hash(*rows.columns))
+    # The position lets a burst of rows with one arrival time, even of copies, fill several files.
+    numbered = rows.withColumn("position", F.col("_metadata.row_index"))
+    spans = numbered.repartitionByRange(n_files, ARRIVAL[table], "position")
     files = landing.read_batch(landing.write(spans, "replay")).inputFiles()
     folder = landing.folder_of("replay")
     return read_stream(spark, folder, table, max(math.ceil(len(files) / n_batches), 1))

@@ -102,11 +102,13 @@ class PriceChanges:
         """Upsert the touched hours, their successors and the empty hours that the grid gains."""
         dataset, ts = ["dataset_id"], F.col("ts")
         touched = self._sums.add(_actual_prices(readings), batch)
+        old_spans = self._spans.read(among=touched.select(*dataset))
         spans = (
             touched.groupBy(*dataset)
-            .agg(F.min(ts).alias("low"), F.max(ts).alias("high"), F.collect_set(ts).alias("hours"))
-            .join(self._spans.read().toDF(*dataset, "old_first", "old_last"), dataset, "left")
-            .withColumns({"first": F.least("low", "old_first"), "last": F.greatest("high", "old_last")})
+            .agg(F.collect_set(ts).alias("hours"))
+            .join(old_spans.toDF(*dataset, "old_first", "old_last"), dataset, "left")
+            .withColumn("first", F.least(F.array_min("hours"), "old_first"))
+            .withColumn("last", F.greatest(F.array_max("hours"), "old_last"))
         )
         first, last = F.col("first"), F.col("last")
         stale_hours = F.concat(
