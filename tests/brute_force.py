@@ -35,7 +35,8 @@ def markets(data_dir: str) -> dict[int, Market]:
     table = run_sql(data_dir, FEATURE_TABLE).to_pandas().sort_values("ts")
     return {
         market_id: Market(
-            list(own.ts), *[own[list(c)].to_numpy(float) for c in (FEATURES, NETWORK_INPUTS, TARGETS)]
+            list(own.ts),
+            *[own[list(c)].to_numpy(float) for c in (FEATURES, NETWORK_INPUTS, TARGETS)],
         )
         for market_id, own in table.groupby("market_id")
     }
@@ -69,7 +70,7 @@ def backtest_rows(every: dict[int, Market], regions, horizons, training: str) ->
 
 
 def assert_backtest_rows(result: pd.DataFrame, expected: pd.DataFrame) -> pd.DataFrame:
-    """Check a backtest's rows, labels and baselines, and return it joined with the expected rows."""
+    """Check a backtest's rows, labels and baselines, and return it beside the expected rows."""
     paired = result.merge(expected, on=_BACKTEST_KEY, validate="one_to_one")
     assert len(paired) == len(result) == len(expected)
     for name in ("label", "baseline"):
@@ -115,7 +116,12 @@ def _affine(weights, bias: float, values: list[float]) -> float:
 def _units(layer: dict) -> list[tuple]:
     if not layer["weights"]:
         raise Unusable
-    return list(zip(map(_numbers, layer["weights"]), _numbers(layer["bias"], len(layer["weights"]))))
+    biases = _numbers(layer["bias"], len(layer["weights"]))
+    return list(zip(map(_numbers, layer["weights"]), biases))
+
+
+def _last(values: list[float], count: int) -> list[float]:
+    return ([0] * count + values)[-count:]
 
 
 def _leaky(layer: dict, value: float) -> float:
@@ -148,7 +154,7 @@ def feedforward_value(model: dict, x: list[float]) -> float:
         elif kind == "conv" and all(len(w) % len(state[0]) == 0 for w, _ in _units(layer)):
             pasts = [sum(state[: p + 1], []) for p in range(len(state))]
             state = [
-                [_leaky(layer, _affine(w, b, ([0] * len(w) + past)[-len(w) :])) for w, b in _units(layer)]
+                [_leaky(layer, _affine(w, b, _last(past, len(w)))) for w, b in _units(layer)]
                 for past in pasts
             ]
         else:

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. Everything here, the corrupted text too, is made up for the tests."""
+"""Small tables of odd rows. Everything here, the corrupted text too, is made up for the tests."""
 
 import math
 from datetime import date, datetime, timedelta
@@ -18,6 +18,8 @@ LARGEST_ID = 2**63 - 1
 # anchor region, and the fifth lacks one region's weather.
 MARKETS = {1: (1100, 260), 2: (-30, 40), 3: (0, 3), 4: (0, 12), 5: (0, 12), 6: (0, 6)}
 
+_ROWS_OF_AN_HOUR = ((0, "Actual"), (0, "Actual"), (35, "Actual"), (0, "Forecast"))
+
 _TIME, _TEXT, _ID, _NUMBER = pa.timestamp("us"), pa.string(), pa.int64(), pa.float64()
 _NODE = pa.struct({"feature": pa.int32(), "threshold": _NUMBER, "leaf": _NUMBER})
 _LAYER = pa.struct(
@@ -109,7 +111,8 @@ def write(folder: Path, **tables: list[tuple]) -> str:
     """Write every table to a folder. Those that are not given have no rows."""
     for name, columns in _COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -183,9 +186,10 @@ def _readings(rng: np.random.Generator) -> dict[str, list[tuple]]:
                 level = 40 * slot + 15 * math.sin(i * math.pi / 12) + 3 * heat[i] - 30
                 level = {20: 900, 21: 900, 22: 310 * slot, 30: 0}.get(i, level)
                 datasets = [_dataset_id(market_id, region)]
-                datasets += [150, 151, 152, 153, 777] * ((market_id, region) == (1, "VIC") and i < 40)
+                if (market_id, region) == (1, "VIC") and i < 40:
+                    datasets += [150, 151, 152, 153, 777]
                 for dataset in datasets:
-                    for minutes, period in ((0, "Actual"), (0, "Actual"), (35, "Actual"), (0, "Forecast")):
+                    for minutes, period in _ROWS_OF_AN_HOUR:
                         if not clean and rng.random() < 0.03:
                             period = rng.choice([None, "actual", "Forecast "])
                         ts = at(first + i + minutes / 60)
@@ -210,8 +214,8 @@ def _responses() -> list[tuple]:
     hours = [at(i) for i in range(len(texts))]
     return [
         response(1, hours, [("temperature", texts), ("description", texts), (None, texts)]),
-        response(2, [at(0), at(0), None, at(1)], [("temperature", ["1", "2", "3", "x"])], fetched=5),
-        response(3, [at(0)], [("rainProb", ["4"]), ("rainProb", ["6"]), ("Other", ["1"])], fetched=5),
+        response(2, [at(0), at(0), None, at(1)], [("temperature", list("123x"))], fetched=5),
+        response(3, [at(0)], [("rainProb", ["4"]), ("rainProb", ["6"]), ("x", ["1"])], fetched=5),
         response(4, [at(0), at(1100.5)], [("rainProb", ["8", "9"])], fetched=5),
         response(5, [at(0)], [("temperature", ["5"])], period="Forecast", dataset=777),
         response(6, [at(0)], [("temperature", ["6"])], fetched=9, status=500),
@@ -259,9 +263,13 @@ def _csv_files() -> list[tuple]:
 def _snapshots() -> list[tuple]:
     files = [
         (1, "targets", ",a,b,a\r\n2019-11-10 02:00:00,1,2,3\r\n2019-11-09 01:00:00, 4 ,x,6\r\n"),
-        (1, "targets", "t,c, a,b\n2019-11-10 02:00:00,7,8,\n2019-11-10 03:00:00,1\n9/11/2019 1:00,1,2,3"),
+        (
+            1,
+            "targets",
+            "t,c, a,b\n2019-11-10 02:00:00,7,8,\n2019-11-10 03:00:00,1\n9/11/2019 1:00,1,2,3",
+        ),
         (1, "targets", ",only_in_a_header"),
-        (1, "features", ",a\n2019-02-30 00:00:00,1\n2019-11-10 02:00:01,1\n2019-11-10 02:00:01,1\n"),
+        (1, "features", ",a\n2019-02-30 00:00:00,1\n" + "2019-11-10 02:00:01,1\n" * 2),
         (2, "targets", ""),
         (2, "targets", "t\n2019-11-10 02:00:00"),
     ]
@@ -305,7 +313,8 @@ def _forecast_log(rng: np.random.Generator) -> list[tuple]:
                     prediction = {"gru": NAN, "conv": shared, "dense": shared}.get(
                         model, rng.choice([None, INF, 400, -5, *rng.normal(110, 30, 20)])
                     )
-                    log.append((run_id, market, run_at, model, region, at(origin), horizon, prediction))
+                    forecast = model, region, at(origin), horizon, prediction
+                    log.append((run_id, market, run_at, *forecast))
     return log + log[::7]
 
 
@@ -319,6 +328,7 @@ def _saved_models(rng: np.random.Generator) -> list[tuple]:
 
     pool, three = ("pool", None, None, None), ["hour", "is_quarter_end", "temperature_sa"]
     stump = [(0, 11.5, None), leaf(1), leaf(2)]
+    below = [None, None, leaf(1), leaf(2)]
     conv = [layer("conv", 3, 5), pool, layer("conv", 2, 9), pool, pool, layer("dense", 1, 8, 1)]
     gru = [layer("gru", 6, 3, 0.2), layer("dense", 1, 2, 0.5)]
     models = [
@@ -332,12 +342,12 @@ def _saved_models(rng: np.random.Generator) -> list[tuple]:
         ("linear", ["hour", None], dict(intercept=1, coefficients=[2, 3])),
         ("Linear", three, dict(intercept=1, coefficients=[2, 3, 4])),
         ("forest", three, dict(trees=[[leaf(v)] for v in (10, 20, 30, 40, 50)])),
-        ("forest", three, dict(trees=[stump, [(2, 22.001, 9), leaf(5), (1, 0, 9), None, None, *stump[1:]]])),
+        ("forest", three, dict(trees=[stump, [(2, 22.001, 9), leaf(5), (1, 0, 9), *below]])),
         ("forest", three, dict(trees=[stump, [(0, 5, None), leaf(3)]])),
         ("forest", three, dict(trees=[[(0, 20, None), leaf(3), leaf(NAN)]])),
         ("forest", three, dict(trees=[[(0, 20, None), leaf(3), None]])),
-        ("forest", three, dict(trees=[[(0, 20, None), leaf(3), (3, 1, 1), None, None, *stump[1:]]])),
-        ("forest", three, dict(trees=[[(0, 20, None), leaf(3), (-1, 1, 1), None, None, *stump[1:]]])),
+        ("forest", three, dict(trees=[[(0, 20, None), leaf(3), (3, 1, 1), *below]])),
+        ("forest", three, dict(trees=[[(0, 20, None), leaf(3), (-1, 1, 1), *below]])),
         ("forest", three, dict(trees=[[(0, INF, None), leaf(3), leaf(4)]])),
         ("forest", three, dict(trees=[stump, None])),
         ("forest", three, dict(trees=[[]])),
@@ -347,7 +357,7 @@ def _saved_models(rng: np.random.Generator) -> list[tuple]:
         ("conv_single", three, dict(layers=[layer("conv", 1, 5), pool])),
         ("conv", three, dict(layers=[("conv", [[1, 2], [3]], [0, 1], 1), layer("dense", 1, 6)])),
         ("conv", three, dict(layers=conv)),
-        ("conv", three, dict(layers=[layer("conv", 2, 2), layer("conv", 1, 3), layer("dense", 1, 3)])),
+        ("conv", three, dict(layers=[layer("conv", 2, 2), layer("conv", 1, 3), pool])),
         ("dense", three, dict(layers=[layer("dense", 2, 3)])),
         ("dense", three, dict(layers=[layer("dense", 1, 3, None)])),
         ("dense", three, dict(layers=[("dense", [[1, NAN, 3]], [0], 1)])),

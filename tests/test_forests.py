@@ -27,7 +27,8 @@ def tree_by_hand(x, y, weights, depth, min_leaf):
     if sides and depth != 0:
         left = min(sides, key=lambda side: error(side) + error(~side))
         for side in (left, ~left):
-            fitted[side] = tree_by_hand(x[side], y[side], weights[side], depth and depth - 1, min_leaf)
+            remaining = None if depth is None else depth - 1
+            fitted[side] = tree_by_hand(x[side], y[side], weights[side], remaining, min_leaf)
     return fitted
 
 
@@ -105,12 +106,14 @@ def test_pooled_forests(spark, sample_dir, out_dir):
             market = markets[row.market_id]
             i = market.ts.index(row.ts)
             outputs = [tree.predict(Vectors.dense(market.features[i].round(9))) for tree in trees]
-            expected = market.prices[i + 1, r], np.mean(outputs), *np.percentile(outputs, [2.5, 97.5])
+            bounds = np.percentile(outputs, [2.5, 97.5])
+            expected = market.prices[i + 1, r], np.mean(outputs), *bounds
             found = row.label, row.prediction, row.lower_bound, row.upper_bound
             assert found == pytest.approx(expected)
 
         ranked = importance[importance.region == region].set_index("feature").loc[list(FEATURES)]
-        np.testing.assert_allclose(ranked.correlation, brute_force.correlations(x, y[:, r]), atol=1e-9)
+        correlations = brute_force.correlations(x, y[:, r])
+        np.testing.assert_allclose(ranked.correlation, correlations, atol=1e-9)
         assert set(ranked.n_train) == {len(x)} and ranked.importance.min() >= 0
         assert ranked.importance.sum() == pytest.approx(1)
         by_importance = ranked.sort_values(["importance", "feature"], ascending=[False, True])

@@ -25,8 +25,8 @@ def test_feature_names():
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
     numbers = {" 1e2 ": 100, "+7.": 7, ".5": 0.5, "-3E-1": -0.3}
-    others = ["x", "NaN", "Infinity", "1d", "1f", "0x1p3", "1e999", "٣", "1\n", "\t1", ".", "", None]
-    evaluate(spark, parse_number, numbers | dict.fromkeys(others))
+    others = ["x", "NaN", "Infinity", "1d", "1f", "0x1p3", "1e999", "٣", "1\n", "\t1", ".", ""]
+    evaluate(spark, parse_number, numbers | dict.fromkeys([*others, None]))
 
 
 def test_nan_and_infinities_become_null(spark):
@@ -54,7 +54,7 @@ def test_iso_text_has_a_fraction_only_where_there_is_one(spark):
 
 def test_series_labels(spark):
     evaluate(spark, region_of, {"price_SA": "SA", "weather_N_T": "N_T", "price": None})
-    labels = {"linear": "SA_linModel-inferred", "forest": "SA_RFRModel-inferred", "gru": "prices_SA"}
+    labels = dict(linear="SA_linModel-inferred", forest="SA_RFRModel-inferred", gru="prices_SA")
     evaluate(spark, lambda model: series_name(model, F.lit("SA")), labels)
 
 

@@ -20,8 +20,8 @@ def reasons(quarantine) -> Counter:
 
 def test_responses_can_be_loaded_twice_and_in_any_order(spark, odd_dir, out_dir):
     responses, store = read_table(spark, odd_dir, "api_responses"), ResponseStore(spark, out_dir)
-    for part in ("response_id > 3", "response_id IN (2, 3, 9)", "response_id <= 3", "response_id = 1"):
-        store.load(responses.where(part))
+    for part in ("> 3", "IN (2, 3, 9)", "<= 3", "= 1"):
+        store.load(responses.where(f"response_id {part}"))
     expected = run_sql(odd_dir, ingestion_sql.INGEST_RESPONSES)
     assert_same(store.readings.read().drop("fetched_at"), expected)
     assert reasons(store.quarantine.read()) == {"failed": 3, "ragged": 3, "capped": 2}

@@ -5,6 +5,8 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 
 from tests import brute_force
 from tests.support import assert_same, at, values
@@ -53,7 +55,8 @@ def test_linear_forecast(spark, data_dir, markets):
         names = prediction = mse = None
         if len(train):
             names, prediction, mse, _ = fit_by_hand(market, row.region, row.horizon, train, test)
-        assert (row.features, row.prediction, row.test_mse) == (names, close(prediction), close(mse))
+        assert row.features == names
+        assert (row.prediction, row.test_mse) == (close(prediction), close(mse))
 
 
 def test_rolling_origin_validation(spark, data_dir, markets):
@@ -66,7 +69,8 @@ def test_rolling_origin_validation(spark, data_dir, markets):
                 test = brute_force.starts(range(start, stop), horizon)
                 for region in REGIONS if len(train) and len(test) else ():
                     errors = fit_by_hand(market, region, horizon, train, test)[2:]
-                    expected[market_id, region, horizon, fold] = close((len(train), len(test), *errors))
+                    measured = len(train), len(test), *errors
+                    expected[market_id, region, horizon, fold] = close(measured)
     result = forecasting.rolling_origin_validation(spark, data_dir).collect()
     assert {row[:4]: row[4:] for row in result} == expected
 
@@ -137,10 +141,20 @@ def test_blocks_do_not_change_choices_or_fits(odd_timeline):
     assert_same(fit(replace(odd_timeline, block_rows=16)), fit(odd_timeline), tolerance=1e-6)
 
 
-def test_merging_in_levels_does_not_change_a_pooled_fit(odd_timeline):
+def test_blocks_do_not_change_a_pooled_fit(odd_timeline):
     whole = odd_timeline.select(NETWORK_INPUTS)
     in_blocks = replace(whole, block_rows=16)
     assert_same(
-        fit_linear(in_blocks, all_features(in_blocks), pooled=True, fan_in=3),
+        fit_linear(in_blocks, all_features(in_blocks), pooled=True),
         fit_linear(whole, all_features(whole), pooled=True),
     )
+
+
+def test_a_pooled_fit_agrees_with_mllib(odd_timeline):
+    timeline = replace(odd_timeline, horizons=(3,)).select(NETWORK_INPUTS, ["SA"])
+    ours = fit_linear(timeline, all_features(timeline), pooled=True).first()
+    pairs = timeline.pairs("train", validation=False)
+    theirs = LinearRegression(solver="normal").fit(
+        pairs.select(array_to_vector("features").alias("features"), pairs.label[0].alias("label"))
+    )
+    assert ours.coefficients == pytest.approx(list(theirs.coefficients), rel=1e-5, abs=1e-8)

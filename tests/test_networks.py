@@ -21,7 +21,7 @@ from wattahead.plans.runs import Run
 
 @pytest.fixture(scope="module")
 def odd_inputs(spark, odd_dir):
-    return Run.open(spark, odd_dir, horizons=(3,)).timeline.select(NETWORK_INPUTS)
+    return Run(spark, odd_dir, horizons=(3,)).timeline.select(NETWORK_INPUTS)
 
 
 @pytest.mark.parametrize("name", FULL.networks)
@@ -55,7 +55,10 @@ def chain(*sizes: int, width: int = 1) -> int:
     [
         ("dense", chain(36, 1024) + 4 * chain(1024, 512, 256, 128, 128, 64, 32, 64, 32, 1)),
         ("conv", chain(5, 128) + 4 * (chain(128, 32, 32, width=3) + chain(9 * 32, 32, 16, 1))),
-        ("conv_single", chain(5, 256) + chain(256, 128, 64, 64, 32, width=3) + chain(32, 64, 32, 1)),
+        (
+            "conv_single",
+            chain(5, 256) + chain(256, 128, 64, 64, 32, width=3) + chain(32, 64, 32, 1),
+        ),
         ("gru", 3 * chain(1 + 384, 384) + chain(384, 1)),
     ],
 )
@@ -137,7 +140,8 @@ def test_every_design_is_compared(spark, sample_dir):
 
 
 def test_the_pooled_network_learns(spark, sample_dir):
-    history, markets = frame(pooled.training_history(spark, sample_dir)), brute_force.markets(sample_dir)
+    history = frame(pooled.training_history(spark, sample_dir))
+    markets = brute_force.markets(sample_dir)
     train, validation = (
         brute_force.pooled_pairs(markets, "inputs", part, 24)[1] for part in ("train", "validation")
     )

@@ -95,7 +95,7 @@ def test_hours_outside_the_anchors_span_are_lost(spark):
     )
 
     def joined(anchor):
-        return rows(join_regions(table, KEY, ["price"], ["A", "B"], anchor), "ts", "price_a", "price_b")
+        return rows(join_regions(table, KEY, ["price"], ["A", "B"], anchor).drop("id"))
 
     assert joined("A") == [(at(1), 1, 11), (at(2), None, None), (at(3), 3, None)]
     assert joined("B") == [(at(0), None, 10), (at(1), 1, 11)]
@@ -144,11 +144,11 @@ def test_horizons_count_rows_unless_given_the_clock(spark):
 def test_calendar_features_of_times_and_of_text(spark):
     times = [datetime(2019, 11, 9, 11), datetime(2019, 12, 31, 23), datetime(2020, 2, 29), None]
     texts = ["9/11/2019 11:00", "2019-12-31T23:00:00", "2020-02-29", "soon"]
-    table = spark.createDataFrame(zip(range(4), times, texts), "id int, t timestamp_ntz, text string")
-    expected = [(0, 5, 313, False, 11), (1, 1, 365, True, 23), (2, 5, 60, False, 0), (3, *[None] * 4)]
+    table = spark.createDataFrame(zip(times, texts), "t timestamp_ntz, text string")
+    expected = [(None,) * 4, (1, 365, True, 23), (5, 60, False, 0), (5, 313, False, 11)]
     for source, drop in (("t", True), ("text", False)):
         result = add_calendar_features(table, source, drop)
-        assert rows(result, "id", "dayofweek", "dayofyear", "is_quarter_end", "hour") == expected
+        assert rows(result, "dayofweek", "dayofyear", "is_quarter_end", "hour") == expected
         assert (source in result.columns) != drop
 
 
@@ -198,7 +198,8 @@ def test_validation_stops_at_an_incomplete_row(spark, odd_dir):
 @pytest.mark.parametrize("block_hours", [7, 2048])
 def test_correlation_matrix_equals_pandas(spark, block_hours):
     rng = np.random.default_rng(1)
-    table = pd.DataFrame(rng.normal(1e4, 1, (60, 3)), columns=list("abc")).mask(rng.random((60, 3)) < 0.2)
+    table = pd.DataFrame(rng.normal(1e4, 1, (60, 3)), columns=list("abc"))
+    table = table.mask(rng.random((60, 3)) < 0.2)
     table["constant_beside_a"] = np.where(table.a.isna(), 7e3, 0.1)
     cells = table.astype(object).where(table.notna(), None).to_numpy().tolist()
     wide = spark.createDataFrame(
@@ -226,5 +227,6 @@ def test_the_median_is_exact_however_coarse_its_sketch(spark, accuracy):
 
 def test_the_first_listed_model_wins_a_tie_and_an_unscored_one_never_wins(spark):
     scores = [("linear", None), ("dense", 1.0), ("gru", 1.0 + 1e-9), ("conv", 2.0), ("other", 0.0)]
-    table = spark.createDataFrame([(1, *s) for s in scores], "id int, model_name string, score double")
-    assert rows(best_models(table, KEY), "n_models", "model_name", "runner_up") == [(3, "gru", "dense")]
+    table = spark.createDataFrame(scores, "model_name string, score double")
+    best = best_models(table.selectExpr("*", "1 AS id"), KEY)
+    assert rows(best, "n_models", "model_name", "runner_up") == [(3, "gru", "dense")]

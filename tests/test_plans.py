@@ -29,16 +29,17 @@ def no_small_tables(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of):
-    plan = plan_of(series.scan_series(spark, odd_dir, at(0), at(5), dataset_ids=[1, 2]), "formatted")
-    pushed, schema = (re.search(rf"{part}: .*", plan)[0] for part in ("PushedFilters", "ReadSchema"))
+    scan = series.scan_series(spark, odd_dir, at(0), at(5), dataset_ids=[1, 2])
+    plan = plan_of(scan, "formatted")
+    pushed, schema = re.findall(r"(?:PushedFilters|ReadSchema): .*", plan)
     assert all(f in pushed for f in ("GreaterThanOrEqual(ts", "LessThan(ts", "In(dataset_id"))
     assert "received_at" not in schema
 
 
-def test_the_feature_table_scans_each_feed_once_and_shuffles_by_market_once(spark, odd_dir, plan_of):
+def test_features_scan_each_feed_once_and_shuffle_by_market_once(spark, odd_dir, plan_of):
     table = features.feature_table(spark, odd_dir)
     plan, details = plan_of(table), plan_of(table, "formatted")
-    assert details.count("market_readings.parquet") == details.count("weather_readings.parquet") == 1
+    assert [details.count(f"{feed}_readings.parquet") for feed in ("market", "weather")] == [1, 1]
     assert "description" not in details
     assert len(re.findall(r"Exchange hashpartitioning\(market_id#\d+L, \d+\)", plan)) == 1
     assert not re.search("Python|Arrow|Pandas", plan)

@@ -31,7 +31,7 @@ def test_new_datasets_get_their_values_and_an_id_of_their_own(spark, data_dir):
     assert not set(ids) & {None, *run_sql(data_dir, "FROM datasets")["dataset_id"].to_pylist()}
 
 
-def test_a_stop_between_catalog_and_values_creates_nothing_twice(spark, odd_dir, out_dir, publisher):
+def test_a_stop_after_the_catalog_creates_nothing_twice(spark, odd_dir, out_dir, publisher):
     with stop_at_write("series"):
         publishing.publish_new_datasets(spark, odd_dir, out_dir)
     created = rows(publisher.created.read(), "source", "dataset_id")
@@ -122,20 +122,24 @@ def test_the_best_forecast_is_published_once(spark, odd_dir, out_dir, publisher)
         best = publishing.publish_best_forecast(spark, odd_dir, out_dir).collect()
     entries = publisher.created.read().collect()
     assert sorted(entry.market_id for entry in entries) == sorted({row.market_id for row in best})
-    assert all(entry.list_price == 0 and ("prices_SA", "Numeric") in entry.signals for entry in entries)
+    for entry in entries:
+        assert entry.list_price == 0 and ("prices_SA", "Numeric") in entry.signals
 
     expected = {}
     for row in best:
         record = expected.setdefault((row.market_id, row.forecast_ts.isoformat()), {})
         record.update({"t": row.forecast_ts.isoformat(), f"prices_{row.region}": row.prediction})
     market_of = {entry.dataset_id: entry.market_id for entry in entries}
-    stored = [(market_of[r[0]], json.loads(r.record)) for r in publisher.forecast_records.read().collect()]
+    published = publisher.forecast_records.read().collect()
+    stored = [(market_of[row.dataset_id], json.loads(row.record)) for row in published]
     assert len(stored) == len(expected)
     assert {(market, record["t"]): record for market, record in stored} == expected
 
 
 def test_a_forecast_with_an_unregistered_region_is_refused_whole(spark, publisher):
-    schema = "market_id bigint, run string, region string, forecast_ts timestamp_ntz, prediction double"
+    schema = (
+        "market_id bigint, run string, region string, forecast_ts timestamp_ntz, prediction double"
+    )
     for run, regions in (("a", ["SA"]), ("b", ["SA", "NSW"]), ("c", ["SA", "TAS"])):
         forecast = spark.createDataFrame([(1, run, r, at(0), 1.0) for r in regions], schema)
         publisher.publish_forecasts(forecast)

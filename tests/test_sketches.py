@@ -22,7 +22,8 @@ def exact(data_dir: str, sql: str) -> dict:
 def test_price_quantiles(spark, data_dir):
     ordered = exact(
         data_dir,
-        f"SELECT dataset_id, list_sort(list(price)) FROM market_readings WHERE {HAS_PRICE} GROUP BY 1",
+        f"""SELECT dataset_id, list_sort(list(price))
+            FROM market_readings WHERE {HAS_PRICE} GROUP BY 1""",
     )
     result = prices.approx_price_quantiles(spark, data_dir).collect()
     assert len(result) == 7 * len(ordered)
@@ -33,7 +34,8 @@ def test_price_quantiles(spark, data_dir):
 
 def test_error_bands(spark, data_dir):
     ordered = exact(
-        data_dir, f"SELECT model_name, region, horizon, list_sort(list(error)) FROM {PAIRS} GROUP BY ALL"
+        data_dir,
+        f"SELECT model_name, region, horizon, list_sort(list(error)) FROM {PAIRS} GROUP BY ALL",
     )
     result = accuracy.approx_error_bands(spark, data_dir).collect()
     assert len(result) == len(ordered)

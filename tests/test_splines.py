@@ -20,7 +20,8 @@ def hermite(t, knots, y, slopes):
     i = np.clip(np.searchsorted(knots, t) - 1, 0, len(knots) - 2)
     h, u = np.diff(knots)[i], t - knots[i]
     secant = np.diff(y)[i] / h
-    square, cube = 3 * secant - 2 * slopes[i] - slopes[i + 1], slopes[i] + slopes[i + 1] - 2 * secant
+    square = 3 * secant - 2 * slopes[i] - slopes[i + 1]
+    cube = slopes[i] + slopes[i + 1] - 2 * secant
     return y[i] + slopes[i] * u + square * u**2 / h + cube * u**3 / h**2
 
 
@@ -69,7 +70,8 @@ def test_three_observations_define_no_spline(spark):
 
 def test_overlapping_blocks_give_the_whole_series_spline(spark):
     rng = np.random.default_rng(3)
-    noisy = grid(spark, [None if rng.random() < 0.3 else rng.normal() for _ in range(900)] + [None] * 9)
+    readings = [None if rng.random() < 0.3 else rng.normal() for _ in range(900)]
+    noisy = grid(spark, readings + [None] * 9)
     assert_same(fill_by_spline(noisy, ["id"], 50), fill_by_spline(noisy, ["id"]), tolerance=1e-12)
 
 

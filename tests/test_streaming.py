@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, rows, run_sql, stop_at_write
 from wattahead.domain import WEATHER_SIGNALS
-from wattahead.sources.tables import SCHEMAS, locate, read_table
+from wattahead.operators.features import stack_feeds
+from wattahead.sources.tables import SCHEMAS, locate, read_feed, read_table
 from wattahead.streaming import feeds, jobs, jobs_sql, tables
 from wattahead.streaming.state import HourlyMeans
 
@@ -25,7 +26,7 @@ from wattahead.streaming.state import HourlyMeans
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stopped_stream_resumes_without_loss_or_doubling(spark, odd_dir, out_dir, job, sql, table):
+def test_a_stopped_stream_loses_and_doubles_nothing(spark, odd_dir, out_dir, job, sql, table):
     for after in (False, True):
         with stop_at_write(table, "stream-1", after):
             job(spark, odd_dir, out_dir)
@@ -57,7 +58,8 @@ def test_a_forecast_may_arrive_before_or_after_its_actual(spark, odd_dir, out_di
     )
     arrivals = log.unionByName(locate(readings, datasets), allowMissingColumns=True)
     live = tables.DailyErrors(spark, out_dir)
-    for name, part in enumerate(["run_id IS NOT NULL", "minute(ts) = 0", "minute(ts) > 0"][::order]):
+    parts = ["run_id IS NOT NULL", "minute(ts) = 0", "minute(ts) > 0"]
+    for name, part in enumerate(parts[::order]):
         live.apply(arrivals.where(part), str(name))
     assert_same(live.table.read(), run_sql(odd_dir, jobs_sql.STREAM_FORECAST_ERRORS))
 
@@ -75,6 +77,18 @@ def test_a_late_reading_rewrites_only_its_own_hour_and_the_next(spark, out_dir):
     assert apply("later", (31, 1)) == [(at(30), None, None), (at(31), 1, None)]
 
 
+def test_live_forecasts_need_only_recent_hours_whatever_comes_late(spark, sample_dir, out_dir):
+    stack = stack_feeds(
+        read_feed(spark, sample_dir, "market_readings"),
+        read_feed(spark, sample_dir, "weather_readings"),
+    )
+    live = tables.LiveForecasts(read_table(spark, sample_dir, "saved_models"), out_dir)
+    for number, batch in enumerate(stack.randomSplit([0.995, 0.004, 0.001], seed=5)):
+        live.apply(batch, str(number))
+    assert_same(live.table.read(), run_sql(sample_dir, jobs_sql.STREAM_LIVE_FORECAST))
+    assert spark.read.parquet(f"{out_dir}/starts").agg(F.max("needed_from")).first()[0].year == 2020
+
+
 def test_every_row_is_counted_or_quarantined(spark, odd_dir, out_dir):
     clean = jobs.stream_ingest_readings(spark, odd_dir, out_dir)
     quarantine = tables.CleanReadings(spark, out_dir).quarantine.read()
@@ -98,4 +112,4 @@ def test_a_running_query_picks_up_files_as_they_land(spark, odd_dir, out_dir, tm
     finally:
         query.stop()
     expected = run_sql(odd_dir, jobs_sql.STREAM_HOURLY_MEANS)
-    assert_same(hourly.table.read().drop("first_received_at"), expected)
+    assert_same(hourly.table.read().select(expected.column_names), expected)

@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out or resume a run, and print how each model did."""
     args = _parser().parse_args(argv)
     horizons = tuple(range(1, args.horizons + 1))
-    run = Run.open(build_session(), args.input_dir, args.output_dir, args.run_at, horizons=horizons)
+    run = Run(build_session(), args.input_dir, args.output_dir, args.run_at, horizons=horizons)
     print(f"Run of {run.run_at.isoformat()}")
     result = run_production(run, args.deciding_region, _sizes(args), args.warm_start)
     (
@@ -66,7 +66,9 @@ def _sizes(args: argparse.Namespace) -> ModelSizes:
     return replace(
         preset,
         forest=replace(preset.forest, n_trees=args.trees or preset.forest.n_trees),
-        networks={n: design.sized(args.width, args.epochs) for n, design in preset.networks.items()},
+        networks={
+            name: design.sized(args.width, args.epochs) for name, design in preset.networks.items()
+        },
     )
 
 

@@ -35,7 +35,8 @@ def mape(error: Column, actual: Column) -> Column:
 def correlation_of(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     """Pearson correlation from centred sums; null for one pair or a side that never varies."""
     varies = F.least(sxx, syy) >= n * NEGLIGIBLE**2
-    return F.when((n >= 2) & varies, F.try_divide(sxy, F.sqrt(sxx * syy)))
+    ratio = F.try_divide(sxy, F.greatest(F.sqrt(sxx * syy), F.abs(sxy)))
+    return F.when((n >= 2) & varies, ratio)
 
 
 def correlation(x: Column, y: Column) -> Column:

@@ -43,24 +43,26 @@ def fit_by_descent(
 
 
 def _descend(train: np.ndarray, validation: np.ndarray, rates: list[float]) -> dict:
-    # Dividing by the corner, the root of the pair count, turns sums over pairs into means.
-    train = train / train[0, 0]
-    validation = validation / validation[0, 0] if len(validation) else None
-    mean, std = train[0, 1:-1], np.linalg.norm(train[1:, 1:-1], axis=0)
+    # A factor's corner is the root of its pair count: dividing by it turns sums into means.
+    mean = train[0, 1:-1] / train[0, 0]
+    std = np.linalg.norm(train[1:, 1:-1] / train[0, 0], axis=0)
     unit = np.where(std < NEGLIGIBLE, np.inf, std)
 
-    def design(factor: np.ndarray) -> np.ndarray:
-        return np.column_stack([factor[:, 0], (factor[:, 1:-1] - factor[:, :1] * mean) / unit])
+    def standardised(factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ones, inputs, prices = np.split(factor / factor[:1, :1], [1, -1], axis=1)
+        return np.hstack([ones, (inputs - ones * mean) / unit]), prices[:, 0]
 
-    def errors(factor: np.ndarray) -> np.ndarray:
-        return design(factor) @ weights - factor[:, -1]
-
-    weights, history = np.zeros(len(mean) + 1), []
+    (x, y), (held_x, held_y) = standardised(train), standardised(validation)
+    weights, history = np.zeros(x.shape[1]), []
     for epoch, rate in enumerate(rates):
-        weights -= rate * design(train).T @ errors(train)
-        losses = [None if f is None else np.sum(errors(f) ** 2) for f in (train, validation)]
+        weights -= rate * x.T @ (x @ weights - y)
         history.append(
-            dict(zip(("epoch", "learning_rate", "train_mse", "validation_mse"), (epoch, rate, *losses)))
+            {
+                "epoch": epoch,
+                "learning_rate": rate,
+                "train_mse": np.sum((x @ weights - y) ** 2),
+                "validation_mse": np.sum((held_x @ weights - held_y) ** 2) if len(held_y) else None,
+            }
         )
     return {
         "input_mean": mean,

@@ -35,7 +35,7 @@ class StepDecay:
 
 @dataclass(frozen=True)
 class Design:
-    """A shared ``trunk`` and a ``head`` per region, optionally joined again by ``merged`` layers."""
+    """A shared ``trunk`` and a ``head`` per region, which ``merged`` layers may join again."""
 
     trunk: tuple[Layer, ...]
     head: tuple[Layer, ...]
@@ -132,12 +132,19 @@ CONV_WIDE = replace(
 CONV_RELU = replace(
     CONV,
     trunk=(conv(256, 5, 0.03),),
-    head=(conv(64, 5, 0.03, 0.4), conv(128, 5, 0.03), dense(512, 0, 0.4), dense(64, 0), dense(1, 0)),
+    head=(
+        *(conv(64, 5, 0.03, 0.4), conv(128, 5, 0.03)),
+        *(dense(512, 0, 0.4), dense(64, 0), dense(1, 0)),
+    ),
 )
 CONV_MERGED = replace(CONV, merged=(dense(32, 0), dense(len(REGIONS))))
 DENSE_DROPOUT = replace(
     DENSE,
-    head=_funnel((512, 256, 128), 0.4, 0.4) + _funnel((128, 64, 32), 0.4) + _funnel((16, 8, 1), 0.4),
+    head=(
+        *_funnel((512, 256, 128), 0.4, then_drop=0.4),
+        *_funnel((128, 64, 32), 0.4),
+        *_funnel((16, 8, 1), 0.4),
+    ),
 )
 
 DESIGNS = {"gru": GRU, "conv": CONV, "conv_single": CONV_SINGLE, "dense": DENSE}

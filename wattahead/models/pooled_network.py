@@ -83,7 +83,9 @@ def _moments(pairs: DataFrame, timeline: Timeline) -> DataFrame:
         .select(F.posexplode(F.concat("features", "label")).alias("position", "value"))
         .groupBy("position")
         .agg(
-            F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
+            F.count("*").alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("std"),
         )
         .withColumn("name", names[F.col("position")])
     )
@@ -111,7 +113,8 @@ def _history(losses: DataFrame, moments: DataFrame) -> DataFrame:
 
 def _pack(pairs: pa.Table, scaling: Scaling, order: list[str]) -> Result:
     pairs = pairs.sort_by([(name, "ascending") for name in order])
-    inputs, prices = scaling.inputs(matrix(pairs["features"])), scaling.prices(matrix(pairs["label"]))
+    inputs = scaling.inputs(matrix(pairs["features"]))
+    prices = scaling.prices(matrix(pairs["label"]))
     return [{"n": pairs.num_rows, "inputs": inputs.tobytes(), "prices": prices.tobytes()}]
 
 

@@ -55,7 +55,8 @@ def grow_forest(inputs: np.ndarray, labels: np.ndarray, size: ForestSize) -> For
     roots, levels, n_nodes = [], [], 0
     while len(roots) < size.n_trees:
         n_trees = min(max(_WORKING_SET // n, 1), size.n_trees - len(roots))
-        draws = np.array([np.bincount(rng.integers(n, size=n), minlength=n) for _ in range(n_trees)])
+        samples = [rng.integers(n, size=n) for _ in range(n_trees)]
+        draws = np.array([np.bincount(sample, minlength=n) for sample in samples])
         roots += range(n_nodes, n_nodes + n_trees)
         for feature, value in _levels(columns, ranked, labels, draws, size):
             n_nodes += len(feature)
@@ -80,7 +81,8 @@ def _levels(
     sizes, depth = np.count_nonzero(draws, axis=1), 0
     lines = np.arange(len(columns))[:, None]
     while len(sizes):
-        starts, node, entries = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes), order[0]
+        starts, entries = sizes.cumsum() - sizes, order[0]
+        node = np.repeat(np.arange(len(sizes)), sizes)
         total = np.add.reduceat(weight[entries], starts)
         mean = np.add.reduceat(weight[entries] * y[entries], starts) / total
         if depth == size.max_depth:

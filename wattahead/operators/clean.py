@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -44,12 +44,11 @@ def filter_time_range(rows: DataFrame, start: datetime, end: datetime) -> DataFr
 def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make columns finite doubles. Bad text, NaN and the infinities become null."""
     text = {field.name for field in rows.schema.fields if isinstance(field.dataType, StringType)}
-    return rows.withColumns(
-        {
-            name: parse_number(column(name)) if name in text else finite(column(name).cast("double"))
-            for name in columns
-        }
-    )
+
+    def number(name: str) -> Column:
+        return parse_number(column(name)) if name in text else finite(column(name).cast("double"))
+
+    return rows.withColumns({name: number(name) for name in columns})
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

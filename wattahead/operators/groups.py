@@ -31,7 +31,7 @@ def apply_per_cogroup(
     compute: Callable[[pa.Table, pa.Table], Result],
     schema: str,
 ) -> DataFrame:
-    """Like ``apply_per_group``, also passing the matching ``others``, of which there may be none."""
+    """Like ``apply_per_group``, also passing the matching ``others``, if there are any."""
     full_schema, finish = _output(rows, keys, schema)
 
     def run(key, group, partners):

@@ -62,7 +62,7 @@ def plan_requests(
     row_cap: int = RESPONSE_ROW_CAP,
     relative_error: float = 0.0125,
 ) -> DataFrame:
-    """Sketch each series' distinct times, and count the requests that keep replies under the cap."""
+    """Sketch each series' distinct times, and count the requests needed to stay under the cap."""
     estimate = F.greatest(F.approx_count_distinct("ts", relative_error), F.lit(1))
     return (
         readings.groupBy(*keys)

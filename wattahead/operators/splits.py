@@ -68,7 +68,7 @@ class Split:
         return [Fold(range(*bounds["train"]), range(*bounds["test"]))]
 
     def tuning(self, n_rows: int) -> list[Fold]:
-        """The one fold that measures a model on the validation rows, leaving the test rows unseen."""
+        """The one fold that tests on the validation rows, leaving the test rows unseen."""
         bounds = self.bounds(n_rows)
         return [Fold(range(*bounds["train"]), range(*bounds["validation"]))]
 

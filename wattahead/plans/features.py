@@ -40,7 +40,7 @@ def feature_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feature_table(
     spark: SparkSession, data_dir: str, period_type: str | None = ACTUAL
 ) -> DataFrame:
-    """The table that all models learn from: 4 prices and 83 features per market and complete hour."""
+    """What all models learn from: 4 prices and 83 features per market and complete hour."""
     return features.complete_rows(snapshot(spark, data_dir, period_type))
 
 
@@ -86,7 +86,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_correlated(spark: SparkSession, data_dir: str, same_time: bool = False) -> DataFrame:
-    """The features that forests keep for each market, region and horizon, marking the linear ones."""
+    """The forests' features per market, region and horizon, marking those of the linear models."""
     timeline = Timeline.of(feature_table(spark, data_dir))
     ranked = correlation.top_correlated(timeline, FOREST_FEATURE_COUNT, same_time=same_time)
     in_linear = F.col("feature_rank") <= LINEAR_FEATURE_COUNT

@@ -1,7 +1,7 @@
 """Backtest and forecast with one model per market, region and horizon.
 
-Each job takes the keyword arguments of ``Run.open``, and leaves its models, its forecast and its
-test errors in the run's folder. ``sizes`` is compact here; the production run defaults to full size.
+Each job takes the keyword arguments of ``Run``, and leaves its models, its forecast and its
+test errors in the run's folder. ``sizes`` is compact here, and full in the production run.
 """
 
 from functools import reduce
@@ -23,13 +23,13 @@ from wattahead.operators.splits import RollingOrigin
 from wattahead.operators.timeline import Timeline
 from wattahead.plans.features import feature_table
 from wattahead.plans.runs import Run
-from wattahead.session import materialize
+from wattahead.session import materialize, side_by_side
 
 MODEL = ("market_id", "region", "horizon")
 
 
 class Outcome(NamedTuple):
-    """A model family's own result, and its forecast and test error per market, region and horizon."""
+    """A model family's own result, and the forecast and test error of each of its models."""
 
     detail: DataFrame
     summary: DataFrame
@@ -37,7 +37,7 @@ class Outcome(NamedTuple):
 
 def linear_forecast(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     """Least squares on the 19 best-correlated features: forecasts, features and test errors."""
-    return run_linear(Run.open(spark, data_dir, **run)).detail
+    return run_linear(Run(spark, data_dir, **run)).detail
 
 
 def linear_forecast_same_time(spark: SparkSession, data_dir: str, **run) -> DataFrame:
@@ -49,7 +49,7 @@ def forest_forecast(
     spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT, **run
 ) -> DataFrame:
     """Random forests on the 21 best-correlated features: test predictions and forecasts."""
-    return run_forests(Run.open(spark, data_dir, **run), sizes).detail
+    return run_forests(Run(spark, data_dir, **run), sizes).detail
 
 
 def dense_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -81,7 +81,7 @@ def network_forecast(
     **run,
 ) -> DataFrame:
     """The test predictions and forecasts of the design that ``sizes`` has under ``name``."""
-    return run_networks(Run.open(spark, data_dir, **run), name, sizes, warm_start).detail
+    return run_networks(Run(spark, data_dir, **run), name, sizes, warm_start).detail
 
 
 def rolling_origin_validation(
@@ -101,17 +101,17 @@ def network_preset_comparison(
     horizons: tuple[int, ...] = (1, 24),
     **run,
 ) -> DataFrame:
-    """Backtest every design, spare or in use, in every market, and rank them per region and horizon.
+    """Backtest every design, spare or in use, in every market; rank them by region and horizon.
 
     ``skill`` is the share of the squared error of the mean training price that a design saves.
     """
-    opened = Run.open(spark, data_dir, horizons=horizons, **run)
-    tests = [
-        _predict_with_networks(opened, name, sizes, warm_start=False)[1].withColumn(
-            "design", F.lit(name)
-        )
-        for name in sizes.networks
-    ]
+    opened = Run(spark, data_dir, horizons=horizons, **run)
+
+    def backtest(name: str) -> DataFrame:
+        _, tested = _predict_with_networks(opened, name, sizes, warm_start=False)
+        return tested.withColumn("design", F.lit(name))
+
+    tests = side_by_side(spark, backtest, list(sizes.networks))
     error, rivals = F.col("prediction") - F.col("label"), Window.partitionBy("region", "horizon")
     return (
         reduce(DataFrame.union, tests)

@@ -2,15 +2,14 @@
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattahead.domain import ACTUAL, HORIZONS
 from wattahead.functions.times import wall_clock
+from wattahead.operators.splits import Split
 from wattahead.operators.timeline import Timeline
 from wattahead.plans.features import feature_table
 from wattahead.session import output_dir
@@ -22,58 +21,62 @@ _FEATURE_SCHEMA = """
     row_no bigint, n_rows bigint"""
 
 
-@dataclass(frozen=True)
+def newest_arrival(spark: SparkSession, data_dir: str) -> datetime:
+    """When the latest reading came in, which is the time that a run on this data speaks for."""
+    market, weather = (
+        read_table(spark, data_dir, table).select("received_at")
+        for table in ("market_readings", "weather_readings")
+    )
+    return market.union(weather).agg(F.max("received_at")).first()[0] or datetime(1970, 1, 1)
+
+
+def run_folder(out_dir: str, run_at: datetime) -> str:
+    """Where the results of a run lie."""
+    return f"{out_dir}/runs/{run_at:%Y%m%dT%H%M%S}"
+
+
 class Run:
-    """Everything that one run writes lies under ``<out_dir>/runs/<run time>``, and is written once."""
-
-    spark: SparkSession
-    data_dir: str
-    out_dir: str
-    run_at: datetime
-    horizons: Sequence[int] = HORIZONS
-    # The period type of the target prices; None mixes all of them.
-    period_type: str | None = ACTUAL
-    # Choose features by their correlation with the same hour's price, not the later one.
-    same_time: bool = False
-
-    @classmethod
-    def open(
-        cls,
+    """A run, started or resumed. Its features are built, validated and saved once, at the start.
+
+    ``run_at`` defaults to the newest arrival. So the same command resumes while the data is
+    unchanged, and starts a new run once more has come in.
+
+    ``period_type`` is that of the target prices, and None mixes all of them. ``same_time`` chooses
+    features by their correlation with the same hour's price instead of the later one.
+    """
+
+    def __init__(
+        self,
         spark: SparkSession,
         data_dir: str,
         out_dir: str | None = None,
         run_at: datetime | None = None,
-        **settings,
-    ) -> "Run":
-        """Start or resume a run.
-
-        Its time defaults to the arrival of the newest reading. So the same command resumes while
-        the data is unchanged, and starts a new run once more has arrived.
-        """
-        if run_at is None:
-            market, weather = (
-                read_table(spark, data_dir, table).select("received_at")
-                for table in ("market_readings", "weather_readings")
-            )
-            newest = market.union(weather).agg(F.max("received_at")).first()[0]
-            run_at = newest or datetime(1970, 1, 1)
-        return cls(spark, data_dir, output_dir(spark, out_dir), run_at, **settings)
+        horizons: Sequence[int] = HORIZONS,
+        split: Split = Split(),
+        period_type: str | None = ACTUAL,
+        same_time: bool = False,
+    ) -> None:
+        if not horizons or min(horizons) < 1:
+            raise ValueError(f"Horizons must be at least 1, not {list(horizons)}")
+        self.spark = spark
+        self.data_dir = data_dir
+        self.out_dir = output_dir(spark, out_dir)
+        self.run_at = run_at or newest_arrival(spark, data_dir)
+        self.same_time = same_time
+        horizons = tuple(sorted(set(horizons)))
+        self._settings = horizons, split, period_type, same_time
+
+        features = BatchTable(spark, self.folder("features"), _FEATURE_SCHEMA)
+        if not features.names():
+            built = Timeline.of(feature_table(spark, data_dir, period_type))
+            features.write(built.validated().rows)
+        self.timeline = Timeline(features.read(), horizons=horizons, split=split)
 
     def folder(self, name: str, *settings: object) -> str:
         """The folder of one of the run's results. Other settings give another folder."""
-        described = repr((tuple(self.horizons), self.period_type, self.same_time, *settings))
-        digest = hashlib.sha256(described.encode()).hexdigest()[:8]
-        return f"{self.out_dir}/runs/{self.run_at:%Y%m%dT%H%M%S}/{name}-{digest}"
+        digest = hashlib.sha256(repr((*self._settings, *settings)).encode()).hexdigest()
+        return f"{run_folder(self.out_dir, self.run_at)}/{name}-{digest[:8]}"
 
     def save(self, rows: DataFrame, path: str) -> DataFrame:
         """Write a result stamped with the run time unless it is there already, and read it back."""
         return save_once(rows.withColumn("run_at", wall_clock(self.run_at)), path).drop("run_at")
-
-    @cached_property
-    def timeline(self) -> Timeline:
-        """The run's features and targets, which are built, validated and saved on first use."""
-        table = BatchTable(self.spark, self.folder("features"), _FEATURE_SCHEMA)
-        if not table.names():
-            built = Timeline.of(feature_table(self.spark, self.data_dir, self.period_type))
-            table.write(built.validated().rows)
-        return Timeline(table.read(), horizons=self.horizons)

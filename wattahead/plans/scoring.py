@@ -16,7 +16,7 @@ from wattahead.models.vetting import FEEDFORWARD_MODELS, vet_models
 from wattahead.operators.features import MARKET, feature_vectors
 from wattahead.operators.windows import latest_row
 from wattahead.plans.features import feature_table
-from wattahead.plans.runs import Run
+from wattahead.plans.runs import newest_arrival, run_folder
 from wattahead.session import materialize, output_dir
 from wattahead.sources.batches import save_edition
 from wattahead.sources.model_store import MODEL_SLOT, ModelStore, current_models
@@ -31,7 +31,8 @@ def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store.save(read_table(spark, data_dir, "saved_models"))
     versions = store.versions.read().groupBy(*MODEL_SLOT).agg(F.count("*").alias("n_versions"))
     sizes = {f"n_{part}": length(F.col(part)) for part in ("coefficients", "trees", "layers")}
-    described = store.current().withColumns({"features": F.array_join("feature_names", ","), **sizes})
+    features = F.array_join("feature_names", ",")
+    described = store.current().withColumns({"features": features, **sizes})
     details = ["features", "intercept", *sizes]
     return (
         described.select(*MODEL_SLOT, "model_id", "saved_at", *details)
@@ -72,8 +73,8 @@ def forecast_from_saved_models(
 
     A current model that cannot be applied gives no forecast; no older version stands in for it.
     """
-    run = Run.open(spark, data_dir, out_dir, run_at)
-    folder = run.folder("saved_models")
+    run_at = run_at or newest_arrival(spark, data_dir)
+    folder = f"{run_folder(output_dir(spark, out_dir), run_at)}/saved_models"
     current = current_models(read_table(spark, data_dir, "saved_models"))
     vetted = materialize(vet_models(current, MODEL_NAMES))
     usable, linear = vetted.where(F.col("reason").isNull()), F.col("model_name") == "linear"
@@ -97,7 +98,8 @@ def _inputs(
 ) -> tuple[DataFrame, DataFrame]:
     """The usable models of some families, and the rows to apply them to."""
     models = read_table(spark, data_dir, "saved_models")
-    vetted = materialize(vet_models(models.where(F.col("model_name").isin(*model_names)), model_names))
+    wanted = models.where(F.col("model_name").isin(*model_names))
+    vetted = materialize(vet_models(wanted, model_names))
     _list_skipped(vetted.where(F.col("reason").isNotNull()), output_dir(spark, out_dir))
     return vetted.where(F.col("reason").isNull()), feature_vectors(feature_table(spark, data_dir))
 

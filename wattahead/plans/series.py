@@ -45,7 +45,8 @@ def scan_series(
     Every signal comes twice: over all rows, and over those of ``period_filter`` alone.
     """
     readings = read_table(spark, data_dir, "market_readings")
-    periods = separate_periods(scan_readings(readings, start, end, dataset_ids), None, period_filter)
+    requested = scan_readings(readings, start, end, dataset_ids)
+    periods = separate_periods(requested, main=None, other=period_filter)
     filtered = [name for name in periods.columns if name not in readings.columns]
     return average_per_time(periods, DATASET, [*MARKET_SIGNALS, *filtered])
 
@@ -111,7 +112,7 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str, drop: bool = True) -> DataFrame:
-    """The calendar fields of each order's date, which span years with leap days and quarter ends."""
+    """The calendar fields of each order's date, over years with leap days and quarter ends."""
     orders = read_table(spark, data_dir, "orders")
     return calendar.add_calendar_features(orders, "o_orderdate", drop)
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -60,3 +62,10 @@ def materialize(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def side_by_side(spark: SparkSession, job: Callable, arguments: Sequence) -> list:
+    """Run independent Spark jobs at once, so that one's last tasks leave no executor idle."""
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
+    return [future.result() for future in started]

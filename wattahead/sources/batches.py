@@ -8,7 +8,7 @@ beside readers. Each table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,7 +94,7 @@ class BatchTable:
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(BATCH, "string")
-        # An empty batch of a partitioned table has no subfolder to show Spark the partition columns.
+        # An empty batch has no subfolder to show Spark the partition columns.
         if not any(not self.partition_by or self._glob(f"{folder}/*=*") for folder in folders):
             blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
             return self.spark.range(0).select(*blanks).limit(0)
@@ -112,14 +112,9 @@ class KeyedTable(BatchTable):
     key: Sequence[str]
     precedence: Sequence[str] = ()
 
-    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that pass ``where`` and match a row of ``among``.
-
-        Both are applied before versions are compared, so they must keep or drop a key as a whole.
-        """
-        rows = self.history() if where is None else self.history().where(where)
-        if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` filters whole keys before their versions are compared."""
+        rows = self.history() if narrow is None else narrow(self.history())
         return newest(rows, self.key, [*self.precedence, BATCH]).drop(BATCH)
 
 

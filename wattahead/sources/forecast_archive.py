@@ -26,7 +26,7 @@ _LOSSLESS_CSV = {
 
 
 class ForecastArchive:
-    """Forecasts in folders by model and day of the run. A run's latest save is the one that counts."""
+    """Forecasts in folders by model and day of the run. Only a run's latest save counts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = BatchTable(

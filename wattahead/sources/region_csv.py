@@ -76,7 +76,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the exports in a plain folder as the ``file_name, body`` rows that ``parse_files`` takes."""
+    """Read a plain folder of exports as the ``file_name, body`` rows that ``parse_files`` takes."""
     return spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")
     )

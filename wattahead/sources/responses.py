@@ -30,7 +30,7 @@ _REJECTED = ("failed", "capped", "ragged")
 
 
 def verdict(row_cap: int = RESPONSE_ROW_CAP) -> Column:
-    """Judge a response ``failed``, ``capped``, ``ragged``, ``empty`` or ``ok``.
+    """Call a response ``failed``, ``capped``, ``ragged``, ``empty`` or ``ok``.
 
     A reply of exactly ``row_cap`` rows counts as capped, since nothing shows that it is complete.
     """

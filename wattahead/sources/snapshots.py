@@ -35,7 +35,7 @@ def write_snapshot(
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
-    """One row per line after a file's header, with its ``fields`` and, if unusable, a ``reason``."""
+    """One row per line after a header, with its ``fields`` and, if unusable, a ``reason``."""
     lines, fields = F.col("lines"), F.col("fields")
     reason = F.when(F.array_size(fields) != F.col("width"), "field_count").when(
         F.col("ts").isNull(), "invalid_time"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def lines_of(body: Column) -> Column:
-    """Split a file at LF or CRLF. Its final line end closes the last line rather than opening one."""
+    """Split a file at LF or CRLF. A final line end closes the last line and opens no other."""
     lines = F.split(body, r"\r?\n")
     return F.slice(lines, 1, F.array_size(lines) - body.endswith("\n").cast("int"))
 

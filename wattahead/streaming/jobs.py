@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattahead.domain import MARKET_SIGNALS, WEATHER_SIGNALS
-from wattahead.models.vetting import vet_models
 from wattahead.operators.features import FEED_SIGNALS, MARKET_REGION, REPORTED, stack_feeds
-from wattahead.session import materialize, output_dir
-from wattahead.sources.model_store import current_models
+from wattahead.session import output_dir
 from wattahead.sources.tables import locate, read_table
 from wattahead.streaming import tables
 from wattahead.streaming.feeds import catch_up, replay
@@ -21,19 +19,21 @@ from wattahead.streaming.state import HourlyMeans
 def stream_ingest_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The clean electricity table: redeliveries counted, unusable rows quarantined, late ones flagged."""
+    """Clean electricity readings: repeats counted, unusable rows quarantined, late ones flagged."""
     out_dir = output_dir(spark, out_dir)
     clean = tables.CleanReadings(spark, out_dir)
     catch_up(replay(spark, data_dir, "market_readings", out_dir), clean.apply, out_dir)
     return clean.table.read().drop("day", "month")
 
 
-def stream_hourly_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_means(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Hourly weather means, corrected whenever late rows come in."""
     out_dir = output_dir(spark, out_dir)
     hourly = HourlyMeans(spark, out_dir, "dataset_id bigint", WEATHER_SIGNALS)
     catch_up(replay(spark, data_dir, "weather_readings", out_dir), hourly.apply, out_dir)
-    return hourly.table.read().drop("first_received_at")
+    return hourly.table.read().drop("first_received_at", "day", "month")
 
 
 def stream_join_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,7 +45,9 @@ def stream_join_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     return joined.select(*MARKET_REGION, "ts", *MARKET_SIGNALS, "price_forecast", *WEATHER_SIGNALS)
 
 
-def stream_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Hourly prices and their changes, where a late reading corrects its own hour and the next."""
     out_dir = output_dir(spark, out_dir)
     changes = tables.PriceChanges(spark, out_dir)
@@ -76,12 +78,12 @@ def stream_latest_forecast(
     return latest.table.read()
 
 
-def stream_live_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_live_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each market's forecast from its current linear models, refreshed as readings arrive."""
     out_dir = output_dir(spark, out_dir)
-    linear = read_table(spark, data_dir, "saved_models").where(F.col("model_name") == "linear")
-    usable = vet_models(current_models(linear), ["linear"]).where(F.col("reason").isNull())
-    live = tables.LiveForecasts(materialize(usable.drop("trees", "layers")), out_dir)
+    live = tables.LiveForecasts(read_table(spark, data_dir, "saved_models"), out_dir)
     catch_up(_both_feeds(spark, data_dir, out_dir), live.apply, out_dir)
     return live.table.read()
 

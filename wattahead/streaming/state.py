@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,14 +31,17 @@ def days_of(rows: DataFrame) -> set[date]:
     return set(rows.agg(F.collect_set("day")).first()[0])
 
 
-def on_days(days: Collection[date]) -> Column:
-    """A filter that prunes stored state to some days."""
+def among(stored: DataFrame, wanted: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """The stored rows that match a row of ``wanted``, reading only the given ``days``."""
 
-    def among(name: str, dates: Collection[date]) -> Column:
+    def one_of(name: str, dates: Collection[date]) -> str:
         listed = ", ".join(f"DATE '{value}'" for value in sorted(dates))
-        return F.expr(f"{name} IN ({listed or 'NULL'})")
+        return f"{name} IN ({listed or 'NULL'})"
 
-    return among("month", {day.replace(day=1) for day in days}) & among("day", days)
+    if days is not None:
+        months = {day.replace(day=1) for day in days}
+        stored = stored.where(one_of("month", months)).where(one_of("day", days))
+    return stored.join(wanted.distinct(), wanted.columns, "left_semi")
 
 
 class ReadingSums:
@@ -85,11 +88,11 @@ class ReadingSums:
             F.expr("min(first_received_at) AS first_received_at"),
             F.expr("max(last_received_at) AS last_received_at"),
         ]
-        per_time = [F.expr(f"try_divide(sum(sum_{s}), sum(count_{s})) AS {s}") for s in self._signals]
+        per_time = [
+            F.expr(f"try_divide(sum(sum_{s}), sum(count_{s})) AS {s}") for s in self._signals
+        ]
         return (
-            self.table.read()
-            .where(on_days(days))
-            .join(wanted.distinct(), wanted.columns, "left_semi")
+            among(self.table.read(), wanted, days)
             .groupBy(*self.keys, "ts", "reading_ts")
             .agg(*per_time, *arrivals)
             .groupBy(*self.keys, "ts")
@@ -107,14 +110,17 @@ class HourlyMeans:
             f"{path}/hourly",
             f"{keys}, ts timestamp_ntz, "
             + "".join(f"{signal} double, " for signal in signals)
-            + "n_rows bigint, first_received_at timestamp_ntz, last_received_at timestamp_ntz",
+            + "n_rows bigint, first_received_at timestamp_ntz, last_received_at timestamp_ntz, "
+            + DATED_COLUMNS,
             key=[*self.sums.keys, "ts"],
+            partition_by=BY_MONTH,
         )
 
     def apply(self, readings: DataFrame, batch: str) -> None:
         """Merge one batch of readings. The table's own write marks the batch as done."""
         touched = self.sums.add(readings, batch)
-        self.table.write(self.sums.hourly_means(touched.drop("day"), days_of(touched)), batch)
+        means = self.sums.hourly_means(touched.drop("day"), days_of(touched))
+        self.table.write(dated(means), batch)
 
 
 class ForecastHistory:
@@ -132,5 +138,4 @@ class ForecastHistory:
 
     def matching(self, wanted: DataFrame, days: Collection[date]) -> DataFrame:
         """The predictions for ``days`` that match a row of ``wanted``, each once."""
-        stored = self.table.read().where(on_days(days))
-        return stored.join(wanted.distinct(), wanted.columns, "left_semi").distinct()
+        return among(self.table.read(), wanted, days).distinct()

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS
+from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS, MEASURED_FEATURES, TARGETS
 from wattahead.functions import metrics
 from wattahead.functions.numbers import is_finite
 from wattahead.functions.times import HOUR, steps_after
 from wattahead.models.saved import apply_linear
-from wattahead.operators.clean import coerce_numeric, filter_period_type
+from wattahead.models.vetting import vet_models
+from wattahead.operators.clean import coerce_numeric, drop_incomplete, filter_period_type
 from wattahead.operators.evaluation import MODEL_SERIES, join_actuals
 from wattahead.operators.features import (
     FEED_SIGNALS,
@@ -22,6 +23,7 @@ from wattahead.operators.quality import is_late
 from wattahead.operators.windows import by_time, difference, latest_row
 from wattahead.session import materialize
 from wattahead.sources.batches import BatchTable, KeyedTable
+from wattahead.sources.model_store import current_models
 from wattahead.sources.tables import SCHEMAS
 from wattahead.streaming.state import (
     BY_MONTH,
@@ -29,16 +31,16 @@ from wattahead.streaming.state import (
     ForecastHistory,
     HourlyMeans,
     ReadingSums,
+    among,
     dated,
     days_of,
-    on_days,
 )
 
 REGION_KEYS = "market_id bigint, region string"
 
 
 class CleanReadings:
-    """Each distinct electricity reading once, with its deliveries counted and bad rows set aside."""
+    """Each distinct electricity reading once, with deliveries counted and bad rows set aside."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.quarantine = BatchTable(
@@ -60,14 +62,15 @@ class CleanReadings:
         reason = F.when(~known_period, "unknown_period_type").when(
             F.coalesce(*MARKET_SIGNALS).isNull(), "no_values"
         )
-        judged = coerce_numeric(readings, MARKET_SIGNALS).withColumn("reason", reason)
-        self.quarantine.write(judged.where(F.col("reason").isNotNull()), batch)
+        vetted = coerce_numeric(readings, MARKET_SIGNALS).withColumn("reason", reason)
+        self.quarantine.write(vetted.where(F.col("reason").isNotNull()), batch)
 
-        key, times = self.table.key, ["dataset_id", "ts"]
-        arrived = judged.where(F.col("reason").isNull()).selectExpr(
+        key = self.table.key
+        arrived = vetted.where(F.col("reason").isNull()).selectExpr(
             *key, "1L AS n_deliveries", "received_at AS first_received_at", "date(ts) AS day"
         )
-        earlier = self.table.read(on_days(days_of(arrived)), among=arrived.select(*times))
+        times, days = arrived.select("dataset_id", "ts"), days_of(arrived)
+        earlier = self.table.read(lambda stored: among(stored, times, days))
         merged = (
             arrived.union(earlier.select(*arrived.columns))
             .groupBy(*key)
@@ -102,7 +105,7 @@ class PriceChanges:
         """Upsert the touched hours, their successors and the empty hours that the grid gains."""
         dataset, ts = ["dataset_id"], F.col("ts")
         touched = self._sums.add(_actual_prices(readings), batch)
-        old_spans = self._spans.read(among=touched.select(*dataset))
+        old_spans = self._spans.read(lambda stored: among(stored, touched.select(*dataset)))
         spans = (
             touched.groupBy(*dataset)
             .agg(F.collect_set(ts).alias("hours"))
@@ -193,13 +196,19 @@ class DailyErrors:
 
 
 class LiveForecasts:
-    """Each market's forecast from vetted linear models and its latest complete hour."""
+    """Each market's forecast from its current linear models and its latest complete hour."""
 
-    def __init__(self, models: DataFrame, path: str) -> None:
-        self._models = models
-        self._hourly = HourlyMeans(models.sparkSession, path, REGION_KEYS, FEED_SIGNALS)
+    def __init__(self, saved_models: DataFrame, path: str) -> None:
+        spark = saved_models.sparkSession
+        linear = saved_models.where(F.col("model_name") == "linear").drop("trees", "layers")
+        vetted = vet_models(current_models(linear), ["linear"])
+        self._models = materialize(vetted.where(F.col("reason").isNull()))
+        self._hourly = HourlyMeans(spark, path, REGION_KEYS, FEED_SIGNALS)
+        self._starts = KeyedTable(
+            spark, f"{path}/starts", "market_id bigint, needed_from timestamp_ntz", key=MARKET
+        )
         self.table = KeyedTable(
-            models.sparkSession,
+            spark,
             f"{path}/forecasts",
             "market_id bigint, region string, horizon int, model_id bigint, "
             "origin_ts timestamp_ntz, forecast_ts timestamp_ntz, prediction double",
@@ -207,18 +216,32 @@ class LiveForecasts:
         )
 
     def apply(self, feeds: DataFrame, batch: str) -> None:
-        """Merge a batch of stacked feeds into the hourly means, and forecast the markets it touched.
-
-        A filled value can rest on observations of any age, so a market's features are rebuilt from
-        all its hourly means. Raw readings are never read again.
-        """
+        """Merge a batch of stacked feeds into the hourly means, and forecast its markets."""
         self._hourly.apply(feeds, batch)
-        touched = self._hourly.table.read_batch(batch).select(*MARKET)
-        snapshot = snapshot_of_hours(self._hourly.table.read(among=touched))
+        touched = self._hourly.table.read_batch(batch).select(*MARKET).distinct()
+        snapshot = materialize(snapshot_of_hours(self._needed_hours(touched)))
         origins = latest_row(feature_vectors(complete_rows(snapshot)), MARKET)
         forecasts = apply_linear(self._models, origins).withColumnRenamed("ts", "origin_ts")
         self.table.write(forecasts, batch)
 
+        # No fill looks back past two fully observed rows, and the first of those needs only the
+        # hour before it. Readings never disappear, so nothing earlier will matter again.
+        observed = drop_incomplete(snapshot, MEASURED_FEATURES + TARGETS)
+        needed_from = steps_after(F.lag("ts").over(by_time(MARKET)), -1).alias("needed_from")
+        self._starts.write(latest_row(observed.select(*MARKET, "ts", needed_from), MARKET), batch)
+
+    def _needed_hours(self, markets: DataFrame) -> DataFrame:
+        """The markets' hourly means from ``needed_from`` on, or all where that is not known yet."""
+        starts = markets.join(self._starts.read(), list(MARKET), "left")
+        earliest = starts.orderBy(F.asc_nulls_first("needed_from")).first()
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            if earliest and earliest.needed_from:
+                stored = stored.where(F.col("month") >= earliest.needed_from.date().replace(day=1))
+            return stored.join(starts, list(MARKET)).where("ts >= coalesce(needed_from, ts)")
+
+        return self._hourly.table.read(narrow)
+
 
 def _actual_prices(readings: DataFrame) -> DataFrame:
     return filter_period_type(readings, ACTUAL).where(is_finite(F.col("price")))
