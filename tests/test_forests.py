@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.support import assert_same, batch_folders, error_ratio, frame, stop_at_write
 from wattahead.domain import FEATURES, REGIONS
 from wattahead.models.sizes import COMPACT, FULL
-from wattahead.models.trees import ForestSize, grow_forest
+from wattahead.models.trees import Forest, ForestSize, grow_forest
 from wattahead.plans import forecasting, pooled
 
 
@@ -83,6 +83,21 @@ def test_a_restart_keeps_finished_forests_and_ends_the_same(spark, odd_dir, out_
     assert_same(resumed, forecasting.forest_forecast(spark, odd_dir, horizons=(1, 2)), tolerance=0)
 
 
+def test_groves_average_to_the_mean_of_all_stored_trees(spark, odd_dir, out_dir):
+    sizes = replace(COMPACT, forest=ForestSize(n_trees=7, grove_trees=3))
+    result = forecasting.forest_forecast(spark, odd_dir, sizes, out_dir=out_dir, horizons=[1])
+    one_model = "market_id = 1 AND region = 'SA'"
+    stored = spark.read.parquet(f"{out_dir}/runs/*/forest-*/models/*").where(one_model).collect()
+    last_row, outputs = brute_force.markets(odd_dir)[1].features[-1:].round(9), []
+    for grove in stored:
+        trees = Forest(*[np.array(grove[name]) for name in Forest._fields])
+        inputs = last_row[:, [FEATURES.index(name) for name in grove.feature_names]]
+        outputs += list(trees.outputs(inputs))
+    assert len({tuple(grove.value[:3]) for grove in stored}) == 3
+    forecast = result.where(f"{one_model} AND label IS NULL").first()
+    assert (forecast.n_trees, forecast.prediction) == (7, pytest.approx(np.mean(outputs)))
+
+
 def test_pooled_forests(spark, sample_dir, out_dir):
     markets = brute_force.markets(sample_dir)
     x, y = brute_force.pooled_pairs(markets, "features", "fit", 1)

@@ -65,7 +65,7 @@ def chain(*sizes: int, width: int = 1) -> int:
 def test_full_size_networks_train(name, n_weights):
     design, rng = DESIGNS[name], np.random.default_rng(8)
     x, y = rng.normal(size=(100, 36)), rng.normal(80, 20, size=(100, len(design.regions)))
-    scaling = Scaling.of(x, y)
+    scaling = Scaling.of(x, y, design)
     network = Network(design, 36).initialise(scaling)
     assert network.weights.size == n_weights
     network.train_epoch(scaling.inputs(x), scaling.prices(y), 0, 0)

@@ -46,6 +46,8 @@ class Design:
     merged: tuple[Layer, ...] = ()
     shuffle: bool = False
     decay: StepDecay | None = None
+    # How many standard deviations of the price one unit of output stands for.
+    output_spread: float = 1.0
     seed: int = 42
 
     def sized(self, width: float = 1.0, epochs: int | None = None, min_units: int = 8) -> "Design":
@@ -93,6 +95,8 @@ GRU = Design(
     epochs=26,
     regions=(DECIDING_REGION,),
     shuffle=True,
+    # A recurrent state is small, so a larger unit saves the epochs that growing it would take.
+    output_spread=10.0,
 )
 CONV = Design(
     trunk=(conv(128, 5, 0.01), POOL),

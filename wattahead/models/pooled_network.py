@@ -44,7 +44,7 @@ def train_pooled(
 
     n_train, n_inputs = columns[0].n, len(timeline.feature_names)
     mean, std = np.array([(column.mean, column.std) for column in columns]).T
-    scaling = Scaling(mean[:n_inputs], std[:n_inputs], mean[n_inputs:], std[n_inputs:])
+    scaling = Scaling.from_moments(mean, std, design)
     n_shards = math.ceil(n_train / shard_rows)
     shard = F.pmod(F.xxhash64(*timeline.keys, "ts"), F.lit(n_shards))
     packed = apply_per_group(

@@ -20,6 +20,8 @@ class ForestSize:
     max_depth: int | None = None
     min_leaf: int = 1
     seed: int = 42
+    # The most trees that are grown and stored together.
+    grove_trees: int = 50
 
 
 class Forest(NamedTuple):

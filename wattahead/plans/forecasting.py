@@ -158,8 +158,7 @@ def run_forests(run: Run, sizes: ModelSizes) -> Outcome:
     forests = fit_forests(
         timeline, choices, sizes.forest, f"{folder}/models", sizes.horizons_per_batch
     )
-    tested = backtest_forests(timeline, forests).withColumn("n_trees", F.lit(sizes.forest.n_trees))
-    return _conclude(run, folder, timeline, tested)
+    return _conclude(run, folder, timeline, backtest_forests(timeline, sizes.forest, forests))
 
 
 def run_networks(run: Run, name: str, sizes: ModelSizes, warm_start: bool = False) -> Outcome:
