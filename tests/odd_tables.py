@@ -270,6 +270,7 @@ def _snapshots() -> list[tuple]:
         ),
         (1, "targets", ",only_in_a_header"),
         (1, "features", ",a\n2019-02-30 00:00:00,1\n" + "2019-11-10 02:00:01,1\n" * 2),
+        (1, "features", ",wind_S_A\n2019-11-10 02:00:00,5"),
         (2, "targets", ""),
         (2, "targets", "t\n2019-11-10 02:00:00"),
     ]

@@ -16,6 +16,7 @@ from wattahead.sources.forecast_archive import ForecastArchive
 from wattahead.sources.publisher import Publisher
 from wattahead.sources.records import RecordStore
 from wattahead.sources.tables import read_table
+from wattahead.sources.uploads import as_upload
 
 
 @pytest.fixture
@@ -73,6 +74,23 @@ def test_appends_are_whole_and_happen_once(spark, odd_dir, out_dir, publisher):
     ]
 
 
+def test_a_wide_frame_can_be_published_and_appended_to(spark, publisher):
+    schema = "ts timestamp_ntz, a int, `b.c` int"
+    frame = spark.createDataFrame([(at(30), 0, 1), (at(0), 2, None)], schema)
+    publisher.create(*as_upload(frame, 1, title="Frame"))
+    dataset_id = publisher.created.read().first().dataset_id
+    publisher.append(*as_upload(frame.where("a = 0").drop("a"), 2, dataset_id))
+    publisher.append(*as_upload(spark.createDataFrame([(None, 4, 5)], schema), 3, dataset_id))
+    assert rows(publisher.series.read().drop("dataset_id")) == [
+        (1, 0, "a", at(0), 2),
+        (1, 0, "b.c", at(0), None),
+        (1, 1, "a", at(30), 0),
+        (1, 1, "b.c", at(30), 1),
+        (2, 0, "b.c", at(30), 1),
+    ]
+    assert rows(publisher.refusals()) == [("upload/3", "missing_time")]
+
+
 def test_records_read_back_as_the_uploaded_rows(spark, data_dir, out_dir):
     uploaded = "SELECT DISTINCT * FROM upload_rows JOIN upload_requests USING (upload_id)"
     expected = {}

@@ -128,6 +128,26 @@ def complete_rows(
     return drop_incomplete(fill(snapshot, MARKET, features), [*features, *targets])
 
 
+def split_targets(
+    table: DataFrame, keys: Sequence[str], targets: Sequence[str] = TARGETS
+) -> tuple[DataFrame, DataFrame]:
+    """Take a wide table apart into its features and its targets, both with the time first."""
+    features = [name for name in table.columns if name not in ("ts", *keys, *targets)]
+    return (
+        table.selectExpr("ts", *map(quoted, [*keys, *features])),
+        table.selectExpr("ts", *map(quoted, [*keys, *targets])),
+    )
+
+
+def align_tables(
+    features: DataFrame, targets: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Cut features and targets that were kept apart to the times that both have."""
+    time = [*keys, "ts"]
+    shared = features.select(*time).intersect(targets.select(*time))
+    return features.join(shared, time, "left_semi"), targets.join(shared, time, "left_semi")
+
+
 def feature_vectors(table: DataFrame) -> DataFrame:
     """Each row's market, hour and ``features``, packed in the order of ``FEATURES``."""
     return table.select(*MARKET, "ts", pack(FEATURES).alias("features"))

@@ -70,7 +70,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     This is for series that were never resampled, and so have no bound on their length. Days are
     summed apart and then offset, so that no window holds more than one day of rows.
     """
-    rows, day = rows.withColumn("_day", F.col("ts").cast("date")), [*keys, "_day"]
+    rows, day = _with_day(rows), [*keys, "_day"]
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(*day)
@@ -86,7 +86,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
 def with_previous(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the row before's value of a column as ``previous``, a day at a time as above."""
-    rows, day = rows.withColumn("_day", F.col("ts").cast("date")), [*keys, "_day"]
+    rows, day = _with_day(rows), [*keys, "_day"]
     carried = F.lag(F.max_by(name, "ts")).over(Window.partitionBy(*keys).orderBy("_day"))
     day_before = rows.groupBy(*day).agg(carried.alias("_carried"))
     opens_day = F.row_number().over(by_time(day)) == 1
@@ -106,3 +106,8 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 def latest_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last row of each series."""
     return newest(rows, keys, ["ts"])
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    # Rows without a time get a day of their own, before all others, so that no join loses them.
+    return rows.withColumn("_day", F.expr("coalesce(date(ts), DATE '0001-01-01')"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS, WEATHER_SIGNALS
 from wattahead.functions.metrics import is_zero
+from wattahead.functions.names import region_of
 from wattahead.operators.clean import filter_period_type, to_long
-from wattahead.operators.features import MARKET_REGION
+from wattahead.operators.features import MARKET, MARKET_REGION, align_tables
 from wattahead.operators.resample import known_means, resample_mean
 from wattahead.operators.windows import newest
 from wattahead.session import materialize, output_dir
@@ -53,6 +54,17 @@ def stitch_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return save_edition(ordered, f"{out_dir}/stitched", partition_by=["kind"])
 
 
+def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stitched history that can be trained on: the hours with both features and targets."""
+    files = read_table(spark, data_dir, "snapshot_files")
+    stitched = materialize(snapshots.stitch(files, materialize(snapshots.parse_snapshots(files))))
+    features, targets = align_tables(
+        *[stitched.where(F.col("kind") == kind) for kind in snapshots.KINDS], MARKET
+    )
+    aligned = features.union(targets).drop("ts_rank")
+    return aligned.withColumn("region", region_of(F.col("column_name")))
+
+
 def refresh_hourly_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date = date.max
 ) -> DataFrame:

@@ -60,6 +60,11 @@ SELECT market_id, kind, snapshot_id, ts,
        {number("fields[list_position(names, column_name) + 1]")} AS reading
 FROM kept JOIN every_name USING (market_id, kind)"""
 
+ALIGN_SNAPSHOTS = f"""
+SELECT * EXCLUDE (ts_rank), substr(column_name, nullif(strpos(column_name, '_'), 0) + 1) AS region
+FROM ({STITCH_SNAPSHOTS}) WHERE kind IN ('features', 'targets')
+QUALIFY count(DISTINCT kind) OVER (PARTITION BY market_id, ts) = 2"""
+
 _PERIODS = f"(FROM market_readings WHERE {IS_ACTUAL} OR {IS_FORECAST})"
 REFRESH_HOURLY_TABLE = f"""
 SELECT * FROM {hourly(_PERIODS, "dataset_id, period_type", MARKET_SIGNALS)}

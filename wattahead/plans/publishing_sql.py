@@ -32,4 +32,4 @@ PUBLISH_BEST_FORECAST = f"""
 SELECT market_id, f.region, horizon, model_name, run_id, forecast_ts, prediction, score
 FROM {LOGGED_FORECASTS} f JOIN ({BEST_MODEL}) w USING (market_id, model_name)
 WHERE w.region = 'SA'
-QUALIFY rank() OVER (PARTITION BY market_id ORDER BY run_at DESC, run_id DESC) = 1"""
+QUALIFY run_id = first(run_id) OVER (PARTITION BY market_id ORDER BY run_at DESC, run_id DESC)"""

@@ -1,37 +1,29 @@
 """CSV snapshots of the feature table: a header of names, then one line per hour, time first."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattahead.domain import FEATURES, TARGETS
+from wattahead.functions.names import quoted
 from wattahead.functions.numbers import parse_number
 from wattahead.functions.times import YEAR_FIRST, parse_timestamp
+from wattahead.operators.features import MARKET, split_targets
 from wattahead.operators.windows import running_totals
 from wattahead.sources.batches import save_edition
 from wattahead.sources.text import fields_of, lines_of
 
+KINDS = ("features", "targets")
 HISTORY = ("market_id", "kind")
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def write_snapshot(
-    snapshot: DataFrame,
-    path: str,
-    features: Sequence[str] = FEATURES,
-    targets: Sequence[str] = TARGETS,
-) -> DataFrame:
+def write_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
     """Save features and targets as two CSV tables, and return them read back side by side."""
-    row = ["ts", "market_id"]
-    ordered = snapshot.sortWithinPartitions("market_id", "ts")
-
-    def save(kind: str, columns: Sequence[str]) -> DataFrame:
-        rows = ordered.select(*row, *columns)
-        return save_edition(rows, f"{path}/{kind}", file_format="csv", options=_CSV_OPTIONS)
-
-    saved = save("targets", targets).join(save("features", features), row)
-    return saved.select("market_id", "ts", *targets, *features)
+    parts = split_targets(snapshot.sortWithinPartitions(*MARKET, "ts"), MARKET)
+    features, targets = (
+        save_edition(rows, f"{path}/{kind}", file_format="csv", options=_CSV_OPTIONS)
+        for kind, rows in zip(KINDS, parts)
+    )
+    return features.join(targets, [*MARKET, "ts"]).selectExpr(*map(quoted, snapshot.columns))
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
