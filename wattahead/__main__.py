@@ -1,76 +1,6 @@
-"""Command line of the production run: ``python -m wattahead INPUT_DIR OUTPUT_DIR``."""
-
-import argparse
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime
-
-from pyspark.sql import functions as F
-
-from wattahead.domain import DECIDING_REGION, HORIZONS, REGIONS
-from wattahead.models.sizes import COMPACT, FULL, ModelSizes
-from wattahead.plans.production import run_production
-from wattahead.plans.runs import Run
-from wattahead.session import build_session
-
-PRESETS = {"full": FULL, "compact": COMPACT}
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out or resume a run, and print how each model did."""
-    args = _parser().parse_args(argv)
-    horizons = tuple(range(1, args.horizons + 1))
-    run = Run(build_session(), args.input_dir, args.output_dir, args.run_at, horizons=horizons)
-    print(f"Run of {run.run_at.isoformat()}")
-    result = run_production(run, args.deciding_region, _sizes(args), args.warm_start)
-    (
-        result.select("market_id", "model_name", "score", "chosen")
-        .distinct()
-        .groupBy("model_name")
-        .agg(
-            F.count_if("chosen").alias("markets_won"),
-            F.round(F.avg(F.sqrt("score")), 3).alias("mean_root_score"),
-        )
-        .orderBy(F.asc_nulls_last("mean_root_score"))
-        .show()
-    )
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="wattahead",
-        description="Backtest six price models in every market and publish the best forecast.",
-    )
-    add = parser.add_argument
-    add("input_dir", help="folder with datasets, market_readings and weather_readings")
-    add("output_dir", help="folder for runs and published forecasts")
-    add("--deciding-region", choices=REGIONS, default=DECIDING_REGION)
-    add("--horizons", type=_positive, default=max(HORIZONS), help="hours to forecast")
-    add("--sizes", choices=PRESETS, default="full", help="model sizes to start from")
-    add("--trees", type=_positive, help="trees per forest")
-    add("--width", type=float, default=1.0, help="factor on the networks' hidden units")
-    add("--epochs", type=_positive, help="epochs of every network")
-    add("--warm-start", action="store_true", help="start each horizon from the one before")
-    add("--run-at", type=datetime.fromisoformat, help="run time; by default the newest arrival")
-    return parser
-
-
-def _positive(text: str) -> int:
-    if int(text) < 1:
-        raise argparse.ArgumentTypeError("must be at least 1")
-    return int(text)
-
-
-def _sizes(args: argparse.Namespace) -> ModelSizes:
-    preset = PRESETS[args.sizes]
-    return replace(
-        preset,
-        forest=replace(preset.forest, n_trees=args.trees or preset.forest.n_trees),
-        networks={
-            name: design.sized(args.width, args.epochs) for name, design in preset.networks.items()
-        },
-    )
+"""Run the command line, from ``python -m wattahead`` or from ``spark-submit``."""
 
+from wattahead.cli import main
 
 if __name__ == "__main__":
     main()

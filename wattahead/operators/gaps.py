@@ -91,6 +91,7 @@ def fill_columns(table: DataFrame, keys: Sequence[str], columns: Sequence[str])
     sources |= {name: f"get(_cells, {i})" for i, name in enumerate(columns)}
     return (
         fill_gaps(involved, [*keys, "_position"])
+        .where((position == 0) | is_fill)
         .groupBy(*keys, "ts")
         .agg(row.alias("_row"), F.transform(row["_cells"], patched).alias("_cells"))
         .selectExpr(*[f"{sources.get(c, quoted(c))} AS {quoted(c)}" for c in table.columns])

@@ -6,10 +6,12 @@ does nothing. No file is ever replaced or removed, which makes this safe on obje
 beside readers. Each table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,18 @@ from pyspark.sql.types import StructType
 
 from wattahead.operators.windows import newest
 
+log = logging.getLogger(__name__)
+
 # The folder column. Its values sort in the order in which the batches were written.
 BATCH = "batch"
 _COMPACTED = "compacted."
 
 
+class _Batch(NamedTuple):
+    number: int
+    folder: str
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table that grows by named, all-or-nothing batches."""
@@ -39,25 +48,29 @@ class BatchTable:
 
     def names(self) -> list[str]:
         """The finished batches, oldest first."""
-        return [_name_of(folder) for folder in self._finished()]
+        return list(self._finished())
 
     def write(self, rows: DataFrame, name: str | None = None) -> str:
         """Add ``rows`` as one batch unless ``name`` is already finished, and return the name."""
         name = name or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
             raise ValueError(f"A batch name must be usable as a folder name, not {name!r}")
-        finished = self.names()
-        if name not in finished:
-            # Each attempt has its own folder, so the remains of a failed one are never read.
-            folder = f"{BATCH}={len(finished):09d}-{uuid.uuid4().hex[:8]}-{name}"
-            (
-                rows.select(*self.schema.names)
-                .write.format(self.file_format)
-                .options(**self.options)
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .partitionBy(*self.partition_by)
-                .save(f"{self.path}/{folder}")
-            )
+        finished = self._finished()
+        if name in finished:
+            log.info("Skipping batch %s of %s, which is finished", name, self.path)
+            return name
+        number = max((batch.number + 1 for batch in finished.values()), default=0)
+        # Each attempt has its own folder, so the remains of a failed one are never read.
+        folder = f"{self.path}/{BATCH}={number:09d}-{uuid.uuid4().hex[:8]}-{name}"
+        log.info("Writing %s", folder)
+        (
+            rows.select(*self.schema.names)
+            .write.format(self.file_format)
+            .options(**self.options)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*self.partition_by)
+            .save(folder)
+        )
         return name
 
     def read(self) -> DataFrame:
@@ -70,23 +83,27 @@ class BatchTable:
 
     def folder_of(self, name: str) -> str:
         """Where a finished batch lies."""
-        return {_name_of(folder): folder for folder in self._finished()}[name]
+        return self._finished()[name].folder
 
     def history(self) -> DataFrame:
         """Every row since the last compaction, with the ``batch`` that wrote it."""
-        folders = self._finished()
-        bases = [i for i, folder in enumerate(folders) if _name_of(folder).startswith(_COMPACTED)]
-        return self._load(folders[max(bases, default=0) :])
+        finished = self._finished()
+        bases = [batch.number for name, batch in finished.items() if name.startswith(_COMPACTED)]
+        first = max(bases, default=0)
+        return self._load([batch.folder for batch in finished.values() if batch.number >= first])
 
     def compact(self, cluster_by: Sequence[str]) -> None:
         """Rewrite the table as one sorted batch. Later reads skip the data files before it."""
         rows = self.read().repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         self.write(rows, _COMPACTED + uuid.uuid4().hex)
 
-    def _finished(self) -> list[str]:
+    def _finished(self) -> dict[str, _Batch]:
         markers = self._glob(f"{self.path}/{BATCH}=*/_SUCCESS")
-        folders = [marker.getPath().toString().split("/")[-2] for marker in markers]
-        return [f"{self.path}/{folder}" for folder in sorted(folders)]
+        finished = {}
+        for folder in sorted(marker.getPath().toString().split("/")[-2] for marker in markers):
+            number, _, name = folder.removeprefix(f"{BATCH}=").split("-", 2)
+            finished[name] = _Batch(int(number), f"{self.path}/{folder}")
+        return finished
 
     def _glob(self, pattern: str) -> Sequence:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -133,7 +150,3 @@ def save_edition(rows: DataFrame, path: str, **layout) -> DataFrame:
 def folder_name(value: Column) -> Column:
     """Reduce any text to a name that every file system accepts as a partition folder."""
     return F.regexp_replace(value, r"[^\w.-]|\A\z", "_").substr(1, 200)
-
-
-def _name_of(folder: str) -> str:
-    return folder.rpartition("/")[2].split("-", 2)[2]
