@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from tests.support import at
+from wattahead.operators.joins import join_summary
 from wattahead.plans import accuracy, audits, features, prices, scoring, series
 from wattahead.sources.records import RecordStore
-from wattahead.sources.tables import read_table
+from wattahead.sources.tables import locate, read_table
 from wattahead.streaming.state import ReadingSums
 
 
@@ -66,6 +67,23 @@ def test_no_plan_relies_on_a_table_being_small(spark, odd_dir, plan_of, no_small
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(job(spark, odd_dir)))
 
 
+def test_a_hot_key_is_split_in_joins_to_the_catalog_and_to_aggregates(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    readings = session.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS dataset_id", "md5(string(id)) AS note"
+    )
+    catalog = session.range(1000).selectExpr("id dataset_id", "id market_id", "'SA' region")
+    counts = readings.groupBy("dataset_id").count()
+    for joined in (locate(readings, catalog), join_summary(readings, counts, ["dataset_id"])):
+        result = joined.selectExpr("count(*)", "max(note)")
+        assert result.collect()[0][0] == 90_000
+        assert "skew=true" in plan_of(result)
+
+
 def test_raw_readings_are_combined_before_a_shuffle_that_includes_the_time(spark, odd_dir, plan_of):
     lines = plan_of(series.resample_hourly(spark, odd_dir)).splitlines()
     first_shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)

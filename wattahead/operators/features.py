@@ -24,6 +24,7 @@ from wattahead.functions.names import quoted
 from wattahead.operators.calendar import add_calendar_features
 from wattahead.operators.clean import drop_incomplete, filter_period_type, separate_periods
 from wattahead.operators.gaps import fill_columns
+from wattahead.operators.joins import join_summary
 from wattahead.operators.regions import join_regions
 from wattahead.operators.resample import resample_mean
 from wattahead.operators.windows import add_differences, by_time_sql
@@ -145,7 +146,10 @@ def align_tables(
     """Cut features and targets that were kept apart to the times that both have."""
     time = [*keys, "ts"]
     shared = features.select(*time).intersect(targets.select(*time))
-    return features.join(shared, time, "left_semi"), targets.join(shared, time, "left_semi")
+    return (
+        join_summary(features, shared, time, "left_semi"),
+        join_summary(targets, shared, time, "left_semi"),
+    )
 
 
 def feature_vectors(table: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattahead.operators.joins import join_summary
+
 # A sketched quantile is off in rank by at most one part in this many.
 SKETCH_ACCURACY = 10_000
 
@@ -45,7 +47,7 @@ def exact_median(
     lower = F.min(F.when(2 * F.col("reached") >= F.col("n"), x))
     upper = F.min(F.when(2 * F.col("reached") > F.col("n"), x))
     return (
-        known.join(brackets, list(keys))
+        join_summary(known, brackets, keys)
         .groupBy(*keys, "n", clamped.alias(value))
         .count()
         .withColumn("reached", reached)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattahead.functions.names import series_name
+from wattahead.operators.joins import join_summary
 from wattahead.sources.batches import BATCH, BatchTable, folder_name
 
 _COLUMNS = """
@@ -58,5 +59,5 @@ class ForecastArchive:
             saves = saves.where(F.col("run_date") == run_date)
         if len(self._table.names()) > 1:
             latest = saves.groupBy("run_id").agg(F.max(BATCH).alias(BATCH))
-            saves = saves.join(latest, ["run_id", BATCH], "left_semi")
+            saves = join_summary(saves, latest, ["run_id", BATCH], "left_semi")
         return saves.drop(BATCH, *self._table.partition_by)

@@ -7,6 +7,7 @@ from wattahead.functions.names import quoted
 from wattahead.functions.numbers import parse_number
 from wattahead.functions.times import YEAR_FIRST, parse_timestamp
 from wattahead.operators.features import MARKET, split_targets
+from wattahead.operators.joins import join_summary
 from wattahead.operators.windows import running_totals
 from wattahead.sources.batches import save_edition
 from wattahead.sources.text import fields_of, lines_of
@@ -67,7 +68,7 @@ def stitch(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.nullifzero(F.array_position("own", name)).cast("int").alias("position"),
         ),
     )
-    layouts = headers.join(known_names, list(HISTORY)).select(
+    layouts = join_summary(headers, known_names, HISTORY).select(
         "snapshot_id", columns.alias("columns")
     )
     kept = lines.where(F.col("reason").isNull())

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from wattahead.functions.times import bucket_start
 from wattahead.operators.clean import coerce_numeric
 from wattahead.operators.evaluation import with_forecast_time
+from wattahead.operators.joins import join_summary
 from wattahead.sources.batches import BatchTable, KeyedTable
 from wattahead.sources.tables import SCHEMAS
 
@@ -41,7 +42,7 @@ def among(stored: DataFrame, wanted: DataFrame, days: Collection[date] | None =
     if days is not None:
         months = {day.replace(day=1) for day in days}
         stored = stored.where(one_of("month", months)).where(one_of("day", days))
-    return stored.join(wanted.distinct(), wanted.columns, "left_semi")
+    return join_summary(stored, wanted.distinct(), wanted.columns, "left_semi")
 
 
 class ReadingSums:
