@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -45,21 +46,6 @@ def text_function(kernel: Callable[[pa.Array], Mapping], fields: str) -> Column:
     return measure_texts("text")
 
 
-def spare_name(df: DataFrame, name: str) -> str:
-    """Return a name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Append a struct's fields as columns, replacing any of the same names."""
-    name = spare_name(df, "computed")
-    df = df.withColumn(name, struct)
-    return df.drop(*df.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
-
-
 def bounds(sizes: np.ndarray) -> np.ndarray:
     """Turn the sizes of consecutive runs into their offsets, from 0 to the total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -93,10 +79,20 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """View the UTF-8 between consecutive offsets as strings; the reverse of :func:`utf8`."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+
+
+def as_list(texts: pa.Array) -> list:
+    """Convert strings to Python, about ten times as fast as ``to_pylist`` for short ones."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return each value's number in order of first appearance, and the distinct values."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy()
+    return pd.factorize(values, size_hint=len(values) // 8 + 1)
 
 
 class Words(NamedTuple):

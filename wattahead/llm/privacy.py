@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattahead.llm.columns import unpack_row
 from wattahead.llm.spans import bind, covered_until, find_spans, replace_spans, with_slicer
 from wattahead.llm.tables import whole_text
 from wattahead.operators.joins import join_summary
@@ -33,7 +34,6 @@ SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 _TERM = r"[\p{L}\p{M}]++"
 _TELLTALES = {"email": "@", "phone": "+"}
-_RESULTS = ("spans", "sanitized_text")
 
 
 @dataclass(frozen=True)
@@ -82,11 +82,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     changed = marked.withColumn("sanitized_text", replace_spans(text, F.col("spans")))
     clean = found.where(F.size("found") == 0).select("row", F.array().cast(SPANS), text)
-
-    results = changed.union(clean).select("row.*", *_RESULTS)
-    kept = [i for i, name in enumerate(docs.columns) if name.lower() not in _RESULTS]
-    numbered = results.toDF(*map(str, range(len(docs.columns))), *_RESULTS)
-    return numbered.select(*(F.col(str(i)).alias(docs.columns[i]) for i in kept), *_RESULTS)
+    results = changed.union(clean)
+    return unpack_row(results, spans=F.col("spans"), sanitized_text=F.col("sanitized_text"))
 
 
 def entities(text: Column, policy: Policy = Policy()) -> Column:

@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattahead.llm.batches import bounds, owners, spare_name, text_function
+from wattahead.llm.batches import bounds, owners, text_function
+from wattahead.llm.columns import spare_name
 from wattahead.llm.components import connected_components
 from wattahead.operators.joins import join_summary
 from wattahead.session import materialize
