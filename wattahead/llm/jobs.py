@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattahead.llm import packing, privacy, simhash, token_store
-from wattahead.llm.tables import read_table
+from wattahead.llm import (
+    context_mixing,
+    decontamination,
+    language,
+    packing,
+    privacy,
+    quality,
+    rules,
+    simhash,
+    token_store,
+    unigrams,
+)
+from wattahead.llm.tables import in_fold, read_table
 from wattahead.session import output_dir
 
 PRETRAINING_LIMITS = packing.Limits(tokens=1024, segments=64, loss_tokens=1024, max_padding=16)
@@ -19,6 +30,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_classes(docs, shingle_words=3, radius=3)
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's language from its text alone. A fifth are held out of training."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
+    model = language.fit_languages(docs.where(~F.col("held_out")))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's rule statistics, and say whether rules and isolation forest keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return rules.apply_rules(docs, labels)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with checksums."""
     pieces = packing.pack_examples(read_table(spark, data_dir, "documents"), PRETRAINING_LIMITS)
@@ -50,9 +74,51 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    return privacy.sanitize(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return privacy.sanitize(docs).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.PATTERNS),
         F.sha2(privacy.describe_spans(of_kinds(*privacy.PATTERNS)), 256).alias("base_sha256"),
         privacy.describe_spans(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality from its text alone. A quarter of the labels are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return quality.score_quality(texts, model, threshold=0.7).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether each document holds a benchmark item, which ones, and how much of them."""
+    items = decontamination.split_items(read_table(spark, data_dir, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.array_join("leaks.item_id", ",").alias("items"),
+        F.array_max("leaks.bm25").alias("bm25"),
+        F.array_max("leaks.question_overlap").alias("question_overlap"),
+        F.array_max("leaks.answer_overlap").alias("answer_overlap"),
+        F.array_max("leaks.longest_run").alias("longest_run"),
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by context mixing and by word counts. A seventh are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", in_fold(2, 7).alias("held_out"), "text")
+    training = docs.where(~F.col("held_out"))
+    mixed = context_mixing.score_mixing(docs, context_mixing.fit_mixing(training))
+    return unigrams.score_unigrams(mixed, unigrams.count_tokens(training)).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
