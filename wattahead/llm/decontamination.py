@@ -38,7 +38,8 @@ LEAKS = """array<struct<item_id: long, bm25: double, question_overlap: double,
 
 _ASCII_FOLDING = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256)).lower()
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
-_ANSWER_MARK = r"(?i)(?:^|\s)(?:answer|solution)\s*:|(?<=\?)\s+(?=[^?]*+$)"
+_ANSWER_MARK = r"(?i)\b(?:answer|solution)\s*:"
+_AFTER_LAST_QUESTION = r"(?<=\?)\s+(?=[^?]*+$)"
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,12 @@ class _Index(NamedTuple):
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Part each ``text`` into ``question`` and ``answer``, at "Answer:" or its last question mark.
+    """Part each ``text`` into ``question`` and ``answer``, at "Answer:", else its last "?".
 
     A text with neither is all question.
     """
-    parts = F.split("text", _ANSWER_MARK, 2)
+    mark = F.when(F.col("text").rlike(_ANSWER_MARK), _ANSWER_MARK).otherwise(_AFTER_LAST_QUESTION)
+    parts = F.split("text", mark, 2)
     return benchmark.select(
         "item_id", F.get(parts, 0).alias("question"), F.get(parts, 1).alias("answer")
     )
