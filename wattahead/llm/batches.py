@@ -16,9 +16,9 @@ SLICE_BYTES = 3 << 20
 SLICE_ROWS = 4096
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts. A run exceeds ``max_bytes`` by its last text only."""
-    ends = bounds(pc.binary_length(texts).fill_null(0).to_numpy())
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, *beside: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole rows. A run exceeds ``max_bytes`` by its last row only."""
+    ends = bounds(sum(pc.binary_length(each).fill_null(0).to_numpy() for each in (texts, *beside)))
     start = 0
     while start < len(texts):
         stop = min(np.searchsorted(ends, ends[start] + max_bytes), start + SLICE_ROWS, len(texts))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattahead.llm.batches import owners, slices
 from wattahead.llm.tables import whole_text
-from wattahead.llm.tokens import TOKEN, append_end, encode, share_tokenizer
+from wattahead.llm.tokens import ENCODED_BYTES, TOKEN, append_end, encode, share_tokenizer
 
 PIECES = """doc_id long, start long, length long, loss_tokens long, doc_tokens long,
     sequence_id long, offset long, token_ids binary"""
@@ -66,7 +66,7 @@ def pack_examples(
     def pack_pool(pool: pa.RecordBatch, first_sequence: int) -> pa.RecordBatch:
         asked, asked_at = encode(shared, pool["prompt"])
         answered, answered_at = append_end(*encode(shared, pool["text"]), end_id)
-        ids = np.insert(answered, answered_at[owners(asked_at)], asked)
+        ids = np.insert(answered, answered_at[owners(asked_at)], asked) if prompt else answered
         offsets = asked_at + answered_at
         placed = place(np.diff(offsets), np.diff(asked_at), limits)
         example, start, length, loss, sequence, offset = placed.T
@@ -86,7 +86,7 @@ def pack_examples(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         following = None
         for batch in batches:
-            for part in slices(pc.binary_join_element_wise(batch["prompt"], batch["text"], "")):
+            for part in slices(batch["text"], ENCODED_BYTES, batch["prompt"]):
                 pieces = pack_pool(batch[part], following or batch["first_sequence"][0].as_py())
                 following = pc.max(pieces["sequence_id"]).as_py() + 1
                 yield pieces

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wattahead.llm.batches import bounds, slices
 from wattahead.llm.tables import whole_text
-from wattahead.llm.tokens import TOKEN, append_end, encode, share_tokenizer
+from wattahead.llm.tokens import ENCODED_BYTES, TOKEN, append_end, encode, share_tokenizer
 
 TOKENS = "doc_id long, shard int, shard_start long, n_tokens long, token_ids array<int>"
 SHARDS = "shard int, first_id long, last_id long, n_docs long, n_tokens long, tokens_before long"
@@ -72,9 +72,9 @@ def write_tokens(
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], ENCODED_BYTES):
                 ids, offsets = append_end(*encode(shared, batch["text"][part]), end_id)
-                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
                 columns = {
                     "doc_id": batch["doc_id"][part],
                     "shard": batch["shard"][part],

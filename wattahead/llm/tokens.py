@@ -1,7 +1,9 @@
 """Token ids from a published tokenizer, encoding each distinct word only once."""
 
+import codecs
 import os
-from itertools import chain, islice
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -10,19 +12,29 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wattahead.llm.batches import bounds, utf8
+from wattahead.llm.batches import as_list, strings, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
+# How much text to encode at once. The more, the fewer of its words are distinct.
+ENCODED_BYTES = 8 << 20
 
 _CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 32
-_WORDS_PER_CALL = 200
+_CACHED_WORD_CHARS = 32
 
 # First bytes of characters that cannot be white space. The four left out begin Unicode's spaces.
 _BEGINS_WORD = np.arange(256) > ord(" ")
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+# Each group is one run to a byte-level tokenizer, so its model can take them without the splitter.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", "[.,;:!?#$%&*]+"
+_PLAIN = re.compile(f"( ?{_LETTERS})({_MARKS})?(?:(\n)({_LETTERS})({_MARKS})?)?")
+_TAG = re.compile(r"<\S+>")
+
+# A byte-level vocabulary spells a visible byte as itself, and the others from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a ``tokenizers`` JSON file to the executors; by default the one in ``TOKENIZER_DIR``."""
@@ -43,78 +55,51 @@ def append_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.nd
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives, from a bounded cache of words where that is exact.
+class Encoder(dict):
+    """Gives the ids that the tokenizer gives, as a bounded cache from words to their ids' bytes.
 
     A byte-level tokenizer always starts a new token at a space that precedes a word, so texts can
     be cut there. Any other kind of tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.model, splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.splits_at_spaces = (
+            isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self.tokenizer.normalizer is None
+            and all(_TAG.fullmatch(t.content) and not (t.lstrip or t.rstrip) for t in added)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return all texts' ids end to end, and each text's offsets."""
-        if not self._splits_at_spaces():
-            return self._tokenize(texts.to_pylist())
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[_BEGINS_WORD[data[spaces + 1]]]] = is_cut[offsets] = True
+        is_cut[offsets] = True
+        if self.splits_at_spaces:
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            is_cut[spaces[_BEGINS_WORD[data[1:][spaces]]]] = True
         cuts = np.flatnonzero(is_cut)
-        words = _binary(data, cuts).dictionary_encode()
-        ids, word_offsets = utf8(self._lookup(words.dictionary.to_pylist()).take(words.indices))
+        words = strings(data, cuts).dictionary_encode()
+        found = pa.array(list(map(self.__getitem__, as_list(words.dictionary))), pa.large_binary())
+        ids, word_offsets = utf8(found.take(words.indices))
         return ids.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _splits_at_spaces(self) -> bool:
-        splitter = self.tokenizer.pre_tokenizer
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        return (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and self.tokenizer.normalizer is None
-            and all(t.content.isascii() and " " not in t.content for t in added)
-            and not any(t.lstrip or t.rstrip for t in added)
-        )
-
-    def _lookup(self, words: list[bytes]) -> pa.Array:
-        """Return each word's ids as bytes."""
-        found = list(map(self.known.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
-        fresh = self._encode_words(missing)
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _CACHED_WORD_BYTES)
-        self.known.update(islice(short, _CACHED_WORDS - len(self.known)))
-        return pa.array([ids or fresh[word] for word, ids in zip(words, found)], pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode words that begin at a cut many to a call, and part their ids by length."""
-        spaced, alone = [], []
-        for word in words:
-            is_spaced = len(word) > 1 and word[0] == ord(" ") and _BEGINS_WORD[word[1]]
-            (spaced if is_spaced else alone).append(word)
-        starts = range(0, len(spaced), _WORDS_PER_CALL)
-        calls = [b"".join(spaced[start : start + _WORDS_PER_CALL]) for start in starts] + alone
-        ids, _ = self._tokenize([call.decode() for call in calls])
-        words = spaced + alone
-        cuts = np.searchsorted(bounds(self.token_bytes[ids]), bounds(list(map(len, words))))
-        return dict(zip(words, _binary(ids, cuts * TOKEN.itemsize).to_pylist()))
-
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode_one = self.tokenizer.encode_batch_fast
-        lists = [encode_one([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(lists), TOKEN), bounds(list(map(len, lists)))
-
-
-def _binary(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """View the bytes between consecutive cuts as binary values."""
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    def __missing__(self, word: str) -> bytes:
+        plain = self.splits_at_spaces and _PLAIN.fullmatch(word)
+        if not plain:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif plain.lastindex > 1:
+            return b"".join([self[part] for part in plain.groups() if part])
+        else:
+            spelled, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        packed = array("I", ids).tobytes()
+        if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_CHARS:
+            self[word] = packed
+        return packed
