@@ -66,7 +66,8 @@ def labels_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 @cache
 def sample_rows(table: str = "documents") -> list[tuple]:
     """The first two columns of a sample table."""
-    return list(zip(*pq.read_table(f"{SAMPLE_DIR}/{table}.parquet").select([0, 1]).to_pydict().values()))
+    columns = pq.read_table(f"{SAMPLE_DIR}/{table}.parquet").select([0, 1]).to_pydict()
+    return list(zip(*columns.values()))
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:

@@ -7,7 +7,8 @@ from tests.llm.corpus import ODD_ROWS, SAMPLE_DIR, documents, prose
 from wattahead.llm import jobs, language
 from wattahead.llm.tables import read_table
 
-ALPHABETS = dict(zip("abcdefgh", ["aeiost", "aoukmp", "eiyzxw", "αβγδεο", "абвгде", "äöüßnr", "fjqvuo", "日本語文字"]))
+LETTERS = "aeiost aoukmp eiyzxw αβγδεο абвгде äöüßnr fjqvuo 日本語文字"
+ALPHABETS = dict(zip("abcdefgh", LETTERS.split()))
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +28,8 @@ def test_codewords_lie_far_apart(languages, distance):
 
 
 def test_held_out_documents_are_identified(spark):
-    found = jobs.languages(spark, SAMPLE_DIR).join(read_table(spark, SAMPLE_DIR, "documents"), "doc_id")
-    rows = found.drop("text").collect()
+    truth = read_table(spark, SAMPLE_DIR, "documents").select("doc_id", "lang")
+    rows = jobs.languages(spark, SAMPLE_DIR).join(truth, "doc_id").collect()
     held_out = [row.lang == row.lang_pred for row in rows if row.held_out]
     assert len(rows) == 1000 and 150 < len(held_out) < 250 and np.mean(held_out) > 0.98
     assert all(0 <= row.score <= 1 for row in rows)
@@ -46,7 +47,8 @@ def test_new_texts_are_decoded_even_with_some_classifiers_reversed(spark, model,
 
 
 def test_odd_rows_and_an_unknown_script(spark, model):
-    rows = language.identify_languages(documents(spark, [*ODD_ROWS, (99, "שלום עולם")]), model).collect()
+    docs = documents(spark, [*ODD_ROWS, (99, "שלום עולם")])
+    rows = language.identify_languages(docs, model).collect()
     assert len(rows) == len(ODD_ROWS) + 1 and model.languages == [*ALPHABETS]
     for row in rows:
         has_letter = any(char.isalpha() for char in row.text or "")
@@ -58,4 +60,5 @@ def test_a_model_that_learned_nothing_determines_nothing(spark):
     empty = documents(spark, [], lang=[])
     model = language.fit_languages(empty)
     assert language.identify_languages(empty, model).collect() == []
-    assert language.identify_languages(documents(spark, [(1, "a")]), model).first().lang_pred == "und"
+    found = language.identify_languages(documents(spark, [(1, "a")]), model)
+    assert found.first().lang_pred == "und"

@@ -25,7 +25,7 @@ PLANTED = {
 def tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, [*(CLEAN | JUNK | PLANTED).items()])
-    docs = docs.selectExpr("doc_id", "text", "'en' lang", "'web' source", "bigint(length(text)) n_chars")
+    docs = docs.selectExpr("doc_id", "text", "'en' AS lang", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = labels_of(spark, [(n, int(n in CLEAN)) for n in CLEAN | JUNK if n % 3])
     labels.write.parquet(f"{folder}/labels.parquet")

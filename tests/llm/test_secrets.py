@@ -50,7 +50,7 @@ def test_hashes_names_and_fixtures_are_removed_without_python(spark, model):
 
 
 def test_candidates_have_exact_offsets(spark):
-    values = ["hunter2!", "s3cr3t", "A" * 16, "abcdefghijklmnop.qrstuvwxyz012345", "bWFkZSB1cCBmb3IgdGVzdA=="]
+    values = ["hunter2!", "s3cr3t", "A" * 16, "a" * 16 + "." + "b" * 16, "bWFkZSB1cCBmb3IgdGVzdA=="]
     text = "😀 Password: '{}', db://app:{}@host é {} short=abcdefg {}. key={}".format(*values)
     rows = secrets.find_candidates(documents(spark, [(1, text)])).collect()
     assert [text[row.start : row.end] for row in rows] == [row.candidate for row in rows] == values
@@ -58,7 +58,7 @@ def test_candidates_have_exact_offsets(spark):
 
 
 def test_features_by_hand(spark):
-    finding = spark.sql("SELECT 'userService42' candidate, 'Token: ' before, NULL after, 'a.md' path")
+    finding = spark.sql("SELECT 'userService42' candidate, 'Key: ' before, NULL after, 'a.md' path")
     features = finding.withColumns(secrets.candidate_features([*WORDS, "use"])).first()
     assert (features.length, features.dictionary_coverage) == (13, 11 / 13)
     assert (features.case_transitions, features.letter_digit_transitions) == (2 / 13, 1 / 13)
@@ -73,7 +73,8 @@ def test_the_dictionary_holds_the_most_frequent_words(spark):
 def test_odd_rows(spark, model):
     leaky = [(None, 'token = "0f3a9c1b7e5d2468ace013579bdf02468ace1357"')] * 2
     rows = secrets.scan_secrets(documents(spark, ODD_ROWS + leaky), model).collect()
-    assert Counter((r.doc_id, r.start, r.end) for r in rows) == {(9, 0, 50_000): 1, (None, 9, 49): 2}
+    found = Counter((row.doc_id, row.start, row.end) for row in rows)
+    assert found == {(9, 0, 50_000): 1, (None, 9, 49): 2}
     assert secrets.scan_secrets(documents(spark, []), model).collect() == []
 
 

@@ -58,7 +58,8 @@ def test_odd_rows_each_get_their_class(spark):
 
 def test_splitting_crowded_buckets_loses_no_link(spark):
     draw = random.Random(1)
-    prints = {sum(1 << bit for bit in draw.sample(range(63), draw.randint(2, 5))) for _ in range(400)}
+    set_bits = [draw.sample(range(63), draw.randint(2, 5)) for _ in range(400)]
+    prints = {sum(1 << bit for bit in own) for own in set_bits}
     table = spark.createDataFrame([(bits,) for bits in prints], "bits long")
     roots = dict(connected_components(simhash.link_fingerprints(table, max_bucket=16)).collect())
     expected = {bits: min(group) for bits, group in chained(prints).items() if min(group) != bits}

@@ -54,7 +54,8 @@ def test_the_sample_corpus_is_read_back_in_order(spark, out_dir):
 def test_odd_rows_lie_end_to_end_across_shards(spark, out_dir, rows):
     token_store.write_tokens(documents(spark, rows), out_dir, shards=4)
     found = token_store.read_tokens(spark, out_dir).orderBy("start").collect()
-    assert [row.start for row in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
+    ends = np.cumsum([row.n_tokens for row in found]).tolist()
+    assert [row.start + row.n_tokens for row in found] == ends
     order = [-99 if row.doc_id is None else row.doc_id for row in found]
     assert order == sorted(order)
     stored = Counter((row.doc_id, *row.token_ids) for row in found)

@@ -34,7 +34,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's language from its text alone. A fifth are held out of training."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
     model = language.fit_languages(docs.where(~F.col("held_out")))
-    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    texts = docs.select("doc_id", "held_out", "text")
+    return language.identify_languages(texts, model).drop("text")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def entities(text: Column, policy: Policy = Policy()) -> Column:
-    """Return the protected entities in a text, as ``start``, ``rank``, ``end``, ``kind``, ``value``.
+    """Return a text's protected entities as ``start``, ``rank``, ``end``, ``kind``, ``value``.
 
     Matches are leftmost and do not overlap within a kind. One that fails its check is dropped
     without a retry. ``rank`` orders the kinds.
@@ -152,7 +152,9 @@ def _stem(term: Column, policy: Policy) -> Column:
 def _forms(terms: Column, policy: Policy) -> Column:
     """The distinct terms in lower case, and their stems, which end in a star."""
     lowered = F.transform(F.array_distinct(terms), lambda term: F.lower(term))
-    return bind(lowered, lambda own: F.array_union(own, F.transform(own, lambda t: _stem(t, policy))))
+    return bind(
+        lowered, lambda own: F.array_union(own, F.transform(own, lambda term: _stem(term, policy)))
+    )
 
 
 def _entity_name(mention: Column) -> Column:

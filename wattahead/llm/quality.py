@@ -69,7 +69,9 @@ class QualityModel(NamedTuple):
     layers: dict[str, np.ndarray]
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
     """Learn ``labels.quality`` from a repeatable sample of the labelled texts.
 
     Copies of a text count once, with the mean of their labels. Null labels and labels without a
@@ -198,7 +200,7 @@ def _word_buckets(words: pa.Array) -> np.ndarray:
 
 
 def _train(passages: np.ndarray, bags: np.ndarray, targets: np.ndarray, training: Training) -> dict:
-    """Run Adam with a falling rate. The penalty on weights keeps wrong labels from being learned."""
+    """Run Adam with a falling rate. The penalty keeps wrong labels from being learned."""
     random = np.random.default_rng(training.seed)
     hidden, attention = training.hidden, training.attention
     shapes = {

@@ -148,7 +148,9 @@ def fit_secrets(
     return SecretModel(dictionary, [_tree_sql(lines) for lines in listings])
 
 
-def judge_candidates(candidates: DataFrame, model: SecretModel, min_score: float = 0.5) -> DataFrame:
+def judge_candidates(
+    candidates: DataFrame, model: SecretModel, min_score: float = 0.5
+) -> DataFrame:
     """Add ``score``, the share of trees that call a candidate secret, and ``is_secret``."""
     features = F.array(*candidate_features(model.dictionary).values())
     votes = F.expr(f"transform(array(score), features -> {' + '.join(model.trees)})[0]")

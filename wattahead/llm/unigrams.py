@@ -59,10 +59,11 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, common_tokens: int = 300_
         count = np.fromiter(map(shared.value.get, as_list(words.distinct), repeat(0)), np.int64)
         is_rare = (count == 0)[words.codes]
         rare = words.distinct.take(words.codes[is_rare])
+        mass = run_sums(np.log10(count + 1)[words.codes], words.offsets)
         return {
             "n_tokens": np.diff(words.offsets) + 1,
             "n_known": run_sums(~is_rare, words.offsets) + (ends > 0),
-            "mass": run_sums(np.log10(count + 1)[words.codes], words.offsets) + math.log10(ends + 1),
+            "mass": mass + math.log10(ends + 1),
             "rare": pa.ListArray.from_arrays(bounds(is_rare)[words.offsets], rare),
         }
 
