@@ -25,6 +25,9 @@ def test_responses_can_be_loaded_twice_and_in_any_order(spark, odd_dir, out_dir)
     expected = run_sql(odd_dir, ingestion_sql.INGEST_RESPONSES)
     assert_same(store.readings.read().drop("fetched_at"), expected)
     assert reasons(store.quarantine.read()) == {"failed": 3, "ragged": 3, "capped": 2}
+    written = sorted(Path(out_dir).rglob("*"))
+    store.load(responses)
+    assert sorted(Path(out_dir).rglob("*")) == written
 
 
 def test_no_export_is_loaded_twice(spark, odd_dir, out_dir):
@@ -35,10 +38,33 @@ def test_no_export_is_loaded_twice(spark, odd_dir, out_dir):
     for _ in range(2):
         result = ingestion.ingest_region_csv(spark, odd_dir, out_dir)
         assert_same(result, run_sql(odd_dir, ingestion_sql.INGEST_REGION_CSV))
-    assert len(list(Path(out_dir, "inbox").rglob("part-*"))) == files.count()
+    folders = {file.parent.name for file in Path(out_dir, "inbox").rglob("part-*")}
+    assert folders == {"feed=electricity", "feed=weather"}
+    assert spark.read.parquet(f"{out_dir}/files").count() == files.count()
     assert reasons(inbox.quarantine()) == {"unknown_file": 4, "field_count": 3, "invalid_time": 3}
 
 
+def test_names_are_checked_and_quarantined_as_they_came(spark, out_dir):
+    # Names and broken lines made up for the test.
+    long = f"electricity-{'A' * 300}.csv"
+    unknown = [f"electricity-{'A' * 184}.csv.bak", "électricity-SA.csv", "a/b=c"]
+    body = 'h\r\n9/11/2019 11:00,"1, 2\r\n9/11/2019 11:00,1,2,\nnever,,2\n\n9/11/2019 12:00,3\r4,'
+    files = [(number, 1, name, body) for number, name in enumerate([long, *unknown])]
+    inbox = region_csv.CsvInbox(spark, out_dir)
+    inbox.deliver(spark.createDataFrame(files, ["file_id", "market_id", "file_name", "body"]))
+    inbox.load()
+    assert rows(inbox.readings(), "ts", "region", "price", "scheduled_generation") == [
+        (datetime(2019, 11, 9, 11), "A" * 300, None, 2),
+        (datetime(2019, 11, 9, 12), "A" * 300, None, None),
+    ]
+    assert rows(inbox.quarantine(), "file_id", "line_no", "file_name", "line", "reason") == [
+        (0, 3, long, "9/11/2019 11:00,1,2,", "field_count"),
+        (0, 4, long, "never,,2", "invalid_time"),
+        (0, 5, long, "", "field_count"),
+        *[(number, None, name, None, "unknown_file") for number, name in enumerate(unknown, 1)],
+    ]
+
+
 def test_exports_can_be_read_from_a_plain_folder(spark, tmp_path):
     (tmp_path / "electricity-SA.csv").write_text("any,header\n9/11/2019 11:00,80.5,1200\n")
     parsed = region_csv.parse_files(region_csv.read_folder(spark, str(tmp_path)))
@@ -48,14 +74,19 @@ def test_exports_can_be_read_from_a_plain_folder(spark, tmp_path):
 
 
 def test_stitched_histories_are_written_in_time_order(spark, odd_dir, out_dir):
-    ingestion.stitch_snapshots(spark, odd_dir, out_dir)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ingestion.stitch_snapshots(session, odd_dir, out_dir)
     quarantine = spark.read.parquet(f"{out_dir}/quarantine")
     assert reasons(quarantine) == {"field_count": 1, "invalid_time": 2}
     files = list(Path(out_dir, "stitched").rglob("part-*"))
     assert {file.parent.name for file in files} == {"kind=features", "kind=targets"}
-    for file in files:
-        written = [(row["market_id"], row["ts"]) for row in pq.ParquetFile(file).read().to_pylist()]
-        assert written == sorted(written)
+    written = [
+        (file.parent.name, row["market_id"], row["ts"])
+        for file in sorted(files)
+        for row in pq.ParquetFile(file).read().to_pylist()
+    ]
+    assert len(files) > 2 and written == sorted(written)
 
 
 def test_weekly_loads_resume_and_are_applied_once(spark, odd_dir, out_dir):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from wattahead.session import SHARED_DIR_SETTING, output_dir, shared_dir
+from wattahead.session import OUTPUT_DIR_SETTING, SHARED_DIR_SETTING, output_dir, shared_dir
 from wattahead.sources.batches import BatchTable, KeyedTable, save_edition, save_once
 
 SCHEMA = "k int, version int, v string"
@@ -47,6 +47,16 @@ def test_upserts_go_by_precedence_then_by_order_and_survive_compaction(spark, ou
     assert rows(table.read(), "k", "v") == [(1, "newest"), (2, "later")]
 
 
+def test_the_folders_that_a_read_opens_do_not_grow(spark, out_dir):
+    table, opened = BatchTable(spark, out_dir, "id bigint", compact_by=["id"], compact_after=8), []
+    for number in range(30):
+        table.write(spark.range(number, number + 1, 1, 1), str(number))
+        opened.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    table.write(spark.range(99), "3")
+    assert max(opened) == 9 and rows(table.read()) == [(number,) for number in range(30)]
+    assert rows(table.read_batch("29")) == [(29,)] and len(table.names()) == 30
+
+
 def test_saving_once_keeps_the_first_and_editions_return_the_last(spark, out_dir):
     assert [save_once(spark.range(n), f"{out_dir}/once").count() for n in (1, 2)] == [1, 1]
     assert [save_edition(spark.range(n), f"{out_dir}/each").count() for n in (1, 2)] == [1, 2]
@@ -57,6 +67,8 @@ def test_jobs_write_into_the_folder_that_the_session_names():
     first, second = output_dir(session, None), output_dir(session, None)
     assert first.startswith("hdfs://cluster/shared/wattahead-") and first != second
     assert output_dir(session, Path("/named")) == "/named"
+    session.conf[OUTPUT_DIR_SETTING] = "hdfs://cluster/results"
+    assert output_dir(session, None).startswith("hdfs://cluster/results/wattahead-")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -2,12 +2,15 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, rows, run_sql, stop_at_write
 from wattahead.domain import WEATHER_SIGNALS
 from wattahead.operators.features import stack_feeds
+from wattahead.plans import ingestion, ingestion_sql
 from wattahead.sources.tables import SCHEMAS, locate, read_feed, read_table
 from wattahead.streaming import feeds, jobs, jobs_sql, tables
 from wattahead.streaming.state import HourlyMeans
@@ -34,6 +37,41 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, odd_dir, out_dir, job
     assert len(list(Path(out_dir, table).glob("*/_SUCCESS"))) == 3
 
 
+@pytest.mark.parametrize(
+    "job, sql, single_file",
+    [
+        (ingestion.refresh_hourly_table, ingestion_sql.REFRESH_HOURLY_TABLE, False),
+        (jobs.stream_ingest_readings, jobs_sql.STREAM_INGEST_READINGS, False),
+        (jobs.stream_hourly_means, jobs_sql.STREAM_HOURLY_MEANS, False),
+        (jobs.stream_hourly_means, jobs_sql.STREAM_HOURLY_MEANS, True),
+        (jobs.stream_join_feeds, jobs_sql.STREAM_JOIN_FEEDS, False),
+        (jobs.stream_price_changes, jobs_sql.STREAM_PRICE_CHANGES, False),
+        (jobs.stream_forecast_errors, jobs_sql.STREAM_FORECAST_ERRORS, False),
+        (jobs.stream_latest_forecast, jobs_sql.STREAM_LATEST_FORECAST, False),
+        (jobs.stream_live_forecast, jobs_sql.STREAM_LIVE_FORECAST, False),
+    ],
+    ids=lambda value: getattr(value, "__name__", "single_file" * (value is True)),
+)
+def test_rows_that_land_after_a_run_are_taken_in(spark, odd_dir, tmp_path, job, sql, single_file):
+    def land(part: int) -> None:
+        for path in Path(odd_dir).iterdir():
+            table, target = pq.read_table(path), tmp_path / path.name
+            # The two parts interleave, so the second adds to weeks and hours that are stored.
+            early = np.arange(len(table)) % 3 > 0
+            if path.stem not in feeds.ARRIVAL:
+                pq.write_table(table, target)
+            elif single_file:
+                pq.write_table(table if part else table.filter(early), target)
+            else:
+                target.mkdir(exist_ok=True)
+                pq.write_table(table.filter(early != part), target / f"{part}.parquet")
+
+    for part in (0, 1):
+        land(part)
+        result = job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same(result, run_sql(odd_dir, sql))
+
+
 @pytest.mark.parametrize(
     "live_table, source, sql",
     [
@@ -102,7 +140,7 @@ def test_a_running_query_picks_up_files_as_they_land(spark, odd_dir, out_dir, tm
     first, second = weather.randomSplit([1.0, 1.0], seed=5)
     first.write.parquet(landing)
     hourly = HourlyMeans(spark, out_dir, "dataset_id bigint", WEATHER_SIGNALS)
-    stream = feeds.read_stream(spark, landing, "weather_readings", files_per_batch=10)
+    stream = feeds.read_stream(spark, landing, "weather_readings")
     query = feeds.start(stream, hourly.apply, out_dir, every="200 milliseconds")
     try:
         query.processAllAvailable()

@@ -1,15 +1,18 @@
 """From irregular, repeated readings to a regular grid of means."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattahead.functions.names import column, quoted
-from wattahead.functions.times import HOUR, bucket_start
-from wattahead.operators.clean import coerce_numeric
+from wattahead.functions.times import HOUR, bucket_start, wall_clock
+from wattahead.operators.clean import coerce_numeric, filter_time_range
 from wattahead.operators.windows import by_time
+from wattahead.session import materialize
+
+_STEPS_AT_ONCE = 1024
 
 
 def average_per_time(readings: DataFrame, keys: Sequence[str], signals: Sequence[str]) -> DataFrame:
@@ -38,12 +41,54 @@ def resample_mean(
     )
 
 
+def resample_as_of(
+    readings: DataFrame, keys: Sequence[str], signals: Sequence[str], moments: DataFrame, at: str
+) -> DataFrame:
+    """The hourly means that were known at each moment, from the readings received by then.
+
+    ``moments`` has some of ``keys`` and the time ``at``. Raw readings are not copied per moment:
+    an hour that was complete by then takes its final mean, and only the few hours whose readings
+    were still arriving are averaged again.
+    """
+    moment, shared = F.col(at), [key for key in keys if key in moments.columns]
+    first, last = F.col("first_received_at"), F.col("last_received_at")
+    arrivals = [F.min(first).alias("first_received_at"), F.max(last).alias("last_received_at")]
+    hours = (
+        coerce_numeric(readings, signals)
+        .selectExpr("*", "received_at AS first_received_at", "received_at AS last_received_at")
+        .groupBy(*keys, "ts")
+        .agg(*_means(signals), *arrivals)
+        .withColumn("ts", bucket_start(F.col("ts")))
+        .groupBy(*keys, "ts")
+        .agg(*_means(signals), *arrivals)
+    )
+    begun = materialize(hours).join(moments, shared).where(first <= moment)
+    arriving = begun.where(last > moment).select(*keys, at, F.col("ts").alias("_hour"))
+    early = readings.withColumn("_hour", bucket_start(F.col("ts"))).join(arriving, [*keys, "_hour"])
+    partial = resample_mean(early.where(F.col("received_at") <= moment), [*keys, at], signals)
+    columns = [*keys, at, "ts", *map(column, signals)]
+    return begun.where(last <= moment).select(*columns).union(partial.select(*columns))
+
+
 def known_means(readings: DataFrame, keys: Sequence[str], signal: str) -> DataFrame:
     """One signal's hourly means, for the hours that have one."""
     known = coerce_numeric(readings, [signal]).where(column(signal).isNotNull())
     return resample_mean(known, keys, [signal]).drop("n_rows")
 
 
+def each_step(
+    rows: DataFrame, name: str, first: Column, last: Column, step: timedelta = HOUR
+) -> DataFrame:
+    """Repeat each row for every time from ``first`` to ``last``, which becomes the column ``name``.
+
+    Long spans are cut into stretches first, so that a stray date builds no huge array.
+    """
+    stretch, start = step * _STEPS_AT_ONCE, F.col(name)
+    rows = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(stretch))))
+    end = F.least(last, start + F.lit(stretch - step))
+    return rows.withColumn(name, F.explode(F.sequence(start, end, F.lit(step))))
+
+
 def densify(buckets: DataFrame, keys: Sequence[str], step: timedelta = HOUR) -> DataFrame:
     """Add a row of nulls for every empty bucket between a series' first and last.
 
@@ -52,9 +97,7 @@ def densify(buckets: DataFrame, keys: Sequence[str], step: timedelta = HOUR) ->
     """
     ts, width = F.col("ts"), F.lit(step)
     until = F.coalesce(F.lead(ts).over(by_time(keys)) - width, ts)
-    spread = buckets.withColumn("_until", until).withColumn(
-        "_bucket", F.explode(F.sequence(ts, F.col("_until"), width))
-    )
+    spread = each_step(buckets.withColumn("_until", until), "_bucket", ts, F.col("_until"), step)
     values = [quoted(name) for name in buckets.columns if name not in (*keys, "ts")]
     return spread.selectExpr(
         *map(quoted, keys),
@@ -71,5 +114,25 @@ def resample(
     return grid.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
 
 
+def resample_between(
+    readings: DataFrame, keys: Sequence[str], signal: str, start: datetime, end: datetime
+) -> DataFrame:
+    """The hours from ``start`` to ``end``, both included, of each series' gap-free grid of means.
+
+    Only those hours' readings are averaged. The others just show where a series begins and ends,
+    since an empty hour inside the range may owe its row to them.
+    """
+    known = coerce_numeric(readings, [signal]).where(column(signal).isNotNull())
+    near = known.where((F.col("ts") >= wall_clock(start)) & (F.col("ts") < wall_clock(end + HOUR)))
+    spans = known.groupBy(*keys).agg(
+        F.greatest(F.min("ts"), wall_clock(start)).alias("_first"),
+        F.least(F.max("ts"), wall_clock(end)).alias("_last"),
+    )
+    spans = spans.where("_first <= _last").withColumn("_first", bucket_start(F.col("_first")))
+    grid = each_step(spans, "ts", F.col("_first"), F.col("_last")).select(*keys, "ts")
+    means = known_means(near, keys, signal)
+    return filter_time_range(grid, start, end).join(means, [*keys, "ts"], "left")
+
+
 def _means(signals: Sequence[str]) -> list[Column]:
     return [F.expr(f"avg({signal}) AS {signal}") for signal in map(quoted, signals)]

@@ -15,7 +15,7 @@ from wattahead.operators.resample import known_means, resample_mean
 from wattahead.operators.windows import newest
 from wattahead.session import materialize, output_dir
 from wattahead.sources import region_csv, responses, snapshots
-from wattahead.sources.batches import KeyedTable, save_edition
+from wattahead.sources.batches import BatchTable, KeyedTable, save_edition
 from wattahead.sources.tables import locate, read_feed, read_table
 from wattahead.streaming.state import HourlyMeans
 
@@ -45,12 +45,9 @@ def stitch_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     files = read_table(spark, data_dir, "snapshot_files")
     lines = materialize(snapshots.parse_snapshots(files))
     save_edition(lines.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
-    # A market's rows are split by week, so that no task has to write a whole history.
-    ordered = (
-        snapshots.stitch(files, lines)
-        .repartition(*snapshots.HISTORY, _monday(F.col("ts")))
-        .sortWithinPartitions("kind", "market_id", "ts")
-    )
+    # Ranges keep a history in order across files, and no task has to write a whole one.
+    order = ("kind", "market_id", "ts")
+    ordered = snapshots.stitch(files, lines).repartitionByRange(*order).sortWithinPartitions(*order)
     return save_edition(ordered, f"{out_dir}/stitched", partition_by=["kind"])
 
 
@@ -70,20 +67,28 @@ def refresh_hourly_table(
 ) -> DataFrame:
     """Merge each week's arrivals into the hourly electricity table, correcting earlier hours.
 
-    A week is loaded once and then skipped. While the feed is live, pass today's date as ``until``
-    so that the week in progress is left for a later run.
+    Each row is loaded once. If a week has gained rows since it was loaded, those are applied as a
+    further part of its load. Weeks that end after ``until`` are left for a later run.
     """
     out_dir = output_dir(spark, out_dir)
     hourly = HourlyMeans(spark, out_dir, "dataset_id bigint, period_type string", MARKET_SIGNALS)
     readings = filter_period_type(read_table(spark, data_dir, "market_readings"), ACTUAL, FORECAST)
-    load, done = F.col("load"), [date.fromisoformat(name) for name in hourly.table.names()]
-    pending = readings.withColumn("load", _monday(F.col("received_at"))).where(
-        ~load.isin(done) & (load <= until - _WEEK)
-    )
-    # One pass sorts the pending rows into a folder per load, so that no load scans the whole feed.
-    loads = save_edition(pending, f"{out_dir}/loads", partition_by=["load"])
-    for monday in sorted(loads.agg(F.collect_set(load)).first()[0]):
-        hourly.apply(loads.where(load == monday), monday.isoformat())
+    load = F.col("load")
+    due = readings.withColumn("load", _monday(F.col("received_at"))).where(load <= until - _WEEK)
+    # New rows are sorted into a folder per load, so that no load scans the whole feed.
+    staged = BatchTable(spark, f"{out_dir}/loads", due.schema, partition_by=["load"])
+
+    def apply_last_staged() -> None:
+        for part in staged.names()[-1:]:
+            loads = staged.read_batch(part)
+            for monday in sorted(loads.agg(F.collect_set(load)).first()[0]):
+                if not hourly.table.has(f"{monday}.{part}"):
+                    hourly.apply(loads.where(load == monday), f"{monday}.{part}")
+
+    apply_last_staged()
+    if (pending := _unstaged(due, staged)) is not None:
+        staged.write(pending, str(len(staged.names())))
+        apply_last_staged()
     return hourly.table.read().select(
         *hourly.table.key,
         *MARKET_SIGNALS,
@@ -141,5 +146,17 @@ def _hourly_weather_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def _unstaged(due: DataFrame, staged: BatchTable) -> DataFrame | None:
+    """The rows that are not staged yet, if any. Only weeks whose row count grew are compared."""
+    if not staged.names():
+        return due
+    known = staged.read()
+    changes = due.selectExpr("load", "1 AS change").union(known.selectExpr("load", "-1"))
+    grown = changes.groupBy("load").agg(F.sum("change").alias("change")).where("change > 0")
+    mondays = [row.load for row in grown.collect()]
+    in_question = F.col("load").isin(mondays)
+    return due.where(in_question).exceptAll(known.where(in_question)) if mondays else None
+
+
 def _monday(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "week")

@@ -1,5 +1,6 @@
 """Sessions, and the shared folder where jobs keep what must outlive an executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -8,7 +9,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+OUTPUT_DIR_SETTING = "spark.wattahead.output.dir"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,10 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
-    """Return ``out_dir``, or a fresh folder in the shared one if the caller named none."""
+    """Return ``out_dir``, or log and return a fresh folder if the caller named none.
+
+    That lies in ``spark.wattahead.output.dir``, or in the shared folder if the setting is missing.
+    """
     if out_dir:
         return str(out_dir).rstrip("/")
-    return f"{shared_dir(spark)}/wattahead-{uuid.uuid4().hex}"
+    parent = spark.conf.get(OUTPUT_DIR_SETTING, None) or shared_dir(spark)
+    folder = f"{parent.rstrip('/')}/wattahead-{uuid.uuid4().hex}"
+    log.info("Writing this job's tables to %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

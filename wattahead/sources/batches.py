@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 # The folder column. Its values sort in the order in which the batches were written.
 BATCH = "batch"
 _COMPACTED = "compacted."
+# A compaction's number is the next multiple of this, so the batches since share a prefix.
+_GENERATION = 10**6
 
 
 class _Batch(NamedTuple):
@@ -33,7 +35,10 @@ class _Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table that grows by named, all-or-nothing batches."""
+    """A table that grows by named, all-or-nothing batches.
+
+    Given ``compact_by``, it is compacted in that order after every ``compact_after`` batches.
+    """
 
     spark: SparkSession
     path: str
@@ -41,6 +46,8 @@ class BatchTable:
     file_format: str = field(default="parquet", kw_only=True)
     options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
     partition_by: Sequence[str] = field(default=(), kw_only=True)
+    compact_by: Sequence[str] = field(default=(), kw_only=True)
+    compact_after: int = field(default=16, kw_only=True)
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -48,20 +55,29 @@ class BatchTable:
 
     def names(self) -> list[str]:
         """The finished batches, oldest first."""
-        return list(self._finished())
+        return [name for name in self._finished() if not name.startswith(_COMPACTED)]
+
+    def has(self, name: str) -> bool:
+        """Whether the batch of this name is finished."""
+        return name in self._finished(f"*-{name}")
 
     def write(self, rows: DataFrame, name: str | None = None) -> str:
         """Add ``rows`` as one batch unless ``name`` is already finished, and return the name."""
         name = name or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
             raise ValueError(f"A batch name must be usable as a folder name, not {name!r}")
-        finished = self._finished()
-        if name in finished:
+        if self.has(name):
             log.info("Skipping batch %s of %s, which is finished", name, self.path)
             return name
-        number = max((batch.number + 1 for batch in finished.values()), default=0)
+        live = self._live()
+        number = live[-1].number + 1 if live else 0
+        if name.startswith(_COMPACTED):
+            number = (number // _GENERATION + 1) * _GENERATION
+        elif self.compact_by and len(live) > self.compact_after:
+            self.compact(self.compact_by)
+            return self.write(rows, name)
         # Each attempt has its own folder, so the remains of a failed one are never read.
-        folder = f"{self.path}/{BATCH}={number:09d}-{uuid.uuid4().hex[:8]}-{name}"
+        folder = f"{self.path}/{BATCH}={number:012d}-{uuid.uuid4().hex[:8]}-{name}"
         log.info("Writing %s", folder)
         (
             rows.select(*self.schema.names)
@@ -83,22 +99,25 @@ class BatchTable:
 
     def folder_of(self, name: str) -> str:
         """Where a finished batch lies."""
-        return self._finished()[name].folder
+        return self._finished(f"*-{name}")[name].folder
 
     def history(self) -> DataFrame:
         """Every row since the last compaction, with the ``batch`` that wrote it."""
-        finished = self._finished()
-        bases = [batch.number for name, batch in finished.items() if name.startswith(_COMPACTED)]
-        first = max(bases, default=0)
-        return self._load([batch.folder for batch in finished.values() if batch.number >= first])
+        return self._load([batch.folder for batch in self._live()])
 
     def compact(self, cluster_by: Sequence[str]) -> None:
         """Rewrite the table as one sorted batch. Later reads skip the data files before it."""
         rows = self.read().repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         self.write(rows, _COMPACTED + uuid.uuid4().hex)
 
-    def _finished(self) -> dict[str, _Batch]:
-        markers = self._glob(f"{self.path}/{BATCH}=*/_SUCCESS")
+    def _live(self) -> list[_Batch]:
+        """The last compaction and the batches since. No older batch's marker is looked at."""
+        bases = self._finished(f"*-{_COMPACTED}*").values()
+        generation = max((batch.number // _GENERATION for batch in bases), default=0)
+        return list(self._finished(f"{generation:06d}*").values())
+
+    def _finished(self, pattern: str = "*") -> dict[str, _Batch]:
+        markers = self._glob(f"{self.path}/{BATCH}={pattern}/_SUCCESS")
         finished = {}
         for folder in sorted(marker.getPath().toString().split("/")[-2] for marker in markers):
             number, _, name = folder.removeprefix(f"{BATCH}=").split("-", 2)

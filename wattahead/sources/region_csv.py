@@ -4,16 +4,16 @@ Headers cannot be trusted, so the first line is skipped and fields are taken by
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
 
 from wattahead.domain import MARKET_SIGNALS, WEATHER_SIGNALS
 from wattahead.functions.numbers import parse_number
 from wattahead.functions.times import parse_timestamp
-from wattahead.operators.groups import spread
-from wattahead.sources.batches import BatchTable, folder_name
+from wattahead.sources.batches import BatchTable
 from wattahead.sources.text import fields_of, lines_of
 
 
@@ -36,8 +36,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     A rejected line has a ``reason`` and keeps its text. An unknown file gives one such row.
     """
-    name, feed, fields = F.col("file_name"), F.col("feed"), F.col("fields")
-    known = name.rlike(_FILE_NAME)
+    feed, fields = F.col("feed"), F.col("fields")
+    known = feed.isNotNull()
     width = F.coalesce(*[F.when(feed == f, len(schema)) for f, schema in FEED_SCHEMAS.items()])
     signals = [
         F.when(feed == f, parse_number(F.get(fields, position))).alias(signal)
@@ -51,8 +51,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     carried = files.drop("file_name", "body").columns
     return (
-        files.withColumn("feed", F.when(known, F.regexp_extract(name, _FILE_NAME, 1)))
-        .withColumn("region", F.when(known, F.regexp_extract(name, _FILE_NAME, 2)))
+        _identify(files)
         .select("*", F.posexplode_outer(F.when(known, lines_of(F.col("body")))).alias("at", "line"))
         .where(~F.col("at").eqNullSafe(0))
         .withColumn("fields", fields_of(F.col("line")))
@@ -83,47 +82,95 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class CsvInbox:
-    """A folder where exports land, one file each, and the table of their parsed lines."""
+    """A folder where exports land by feed, a ledger of them, and the table of their parsed lines.
+
+    Each landed line starts with its file's id, market and region and its own number, so that many
+    small exports can share one CSV file.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.files = BatchTable(
+        self._inbox = BatchTable(
             spark,
             f"{path}/inbox",
-            "body string, market_id bigint, file_name string, file_id bigint",
+            "line string, feed string",
             file_format="text",
-            options={"wholetext": "true"},
-            partition_by=("market_id", "file_name", "file_id"),
+            partition_by=("feed",),
         )
+        entry = "file_id bigint, market_id bigint, file_name string, feed string"
+        self._ledger = BatchTable(spark, f"{path}/files", entry)
         # Accepted and rejected lines are written together, so a file is loaded whole or not at all.
         self._lines = BatchTable(
             spark,
             f"{path}/lines",
             "file_id bigint, market_id bigint, feed string, region string, ts timestamp_ntz, "
             + "".join(f"{signal} double, " for signal in _SIGNALS)
-            + "file_name string, line_no int, line string, reason string, status string",
+            + "line_no int, line string, reason string, status string",
             partition_by=("status",),
         )
 
     def deliver(self, files: DataFrame) -> None:
-        """Write out the bodies that are not in the folder yet."""
-        new = files.join(self.files.read().select("file_id"), "file_id", "left_anti")
-        named = new.withColumn("file_name", folder_name(F.col("file_name")))
-        self.files.write(spread(named, ["file_id"]))
+        """Write out the bodies that the ledger lacks. A delivery counts once entered there."""
+        new = _identify(files.join(self._ledger.read().select("file_id"), "file_id", "left_anti"))
+        if new.select("file_id").isEmpty():
+            return
+        lines = new.where(F.col("feed").isNotNull()).select(
+            "*", F.posexplode(lines_of(F.col("body"))).alias("at", "text")
+        )
+        stamp = [F.concat_ws("", name) for name in ("file_id", "market_id", "region")]
+        stamped = lines.withColumn("line", F.concat_ws(",", *stamp, F.col("at") + 1, "text"))
+        self._ledger.write(new, self._inbox.write(stamped))
 
     def load(self) -> None:
-        """Parse the files that have not been loaded yet."""
-        loaded = self._lines.read().select("file_id").distinct()
-        new = self.files.read().join(loaded, "file_id", "left_anti")
-        # The text writer ended each body with a line break of its own.
-        parsed = parse_files(new.withColumn("body", F.expr("left(body, length(body) - 1)")))
-        status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-        self._lines.write(parsed.withColumn("status", status))
+        """Parse the deliveries that have not been loaded yet. No earlier one is read again."""
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        for delivery in set(self._ledger.names()) - set(self._lines.names()):
+            folder = self._inbox.folder_of(delivery)
+            feeds = self._ledger.read_batch(delivery).agg(F.collect_set("feed")).first()[0]
+            parts = [self._read_feed(f"{folder}/feed={feed}", feed) for feed in feeds]
+            self._lines.write(reduce(stack, parts, self._lines.read().limit(0)), delivery)
 
     def readings(self) -> DataFrame:
         """The accepted lines of all loaded files."""
         return self._lines.read().where(F.col("status") == "accepted").drop("status", *_DIAGNOSIS)
 
     def quarantine(self) -> DataFrame:
-        """The rejected lines and unknown files, each with its reason."""
+        """The rejected lines and unknown files, each with its reason and its file's own name."""
+        files = self._ledger.read()
         rejected = self._lines.read().where(F.col("status") == "quarantined")
-        return rejected.select("file_id", "market_id", *_DIAGNOSIS)
+        unknown = files.where(F.col("feed").isNull()).withColumn("reason", F.lit("unknown_file"))
+        return (
+            rejected.join(files.select("file_id", "file_name"), "file_id")
+            .unionByName(unknown, allowMissingColumns=True)
+            .select("file_id", "market_id", *_DIAGNOSIS)
+        )
+
+    def _read_feed(self, folder: str, feed: str) -> DataFrame:
+        """Read a feed's fields as text, since Spark's own parsers also take ``1d`` for a number."""
+        time, *signals = fields = FEED_SCHEMAS[feed].names
+        schema = "file_id bigint, market_id bigint, region string, line_no int, "
+        schema += "".join(f"{name} string, " for name in fields) + "malformed string"
+        options = {"quote": "", "lineSep": "\n", "columnNameOfCorruptRecord": "malformed"}
+        rows = self._inbox.spark.read.schema(schema).options(**options).csv(folder)
+        text = F.coalesce(
+            F.get(F.split("malformed", ",", 5), 4),
+            F.array_join(F.array(*fields), ",", null_replacement=""),
+        )
+        ts = parse_timestamp(F.trim(time))
+        reason = F.when(F.col("malformed").isNotNull(), "field_count")
+        typed = rows.where(F.col("line_no") > 1).withColumns(
+            {"feed": F.lit(feed), "line": text, "reason": reason.when(ts.isNull(), "invalid_time")}
+            | {time: ts}
+            | {signal: parse_number(F.col(signal)) for signal in signals}
+        )
+        accepted = F.col("reason").isNull()
+        status = F.when(accepted, "accepted").otherwise("quarantined")
+        return typed.withColumns({"line": F.when(~accepted, F.col("line")), "status": status})
+
+
+def _identify(files: DataFrame) -> DataFrame:
+    """Add the ``feed`` and ``region`` that a file's name gives, or nulls for any other name."""
+
+    def part(group: int) -> Column:
+        return F.nullif(F.regexp_extract("file_name", _FILE_NAME, group), F.lit(""))
+
+    return files.withColumns({"feed": part(1), "region": part(2)})

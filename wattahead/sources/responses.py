@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattahead.domain import RESPONSE_ROW_CAP
 from wattahead.functions.arrays import length
 from wattahead.functions.numbers import parse_number
-from wattahead.sources.batches import KeyedTable
+from wattahead.sources.batches import BatchTable, KeyedTable
 
 # Signals that hold text rather than measurements.
 TEXT_SIGNALS = ("periodType", "description")
@@ -112,6 +112,7 @@ class ResponseStore:
             "reading double, response_id bigint, fetched_at timestamp_ntz",
             key=READING_KEY,
             precedence=FETCH_ORDER,
+            compact_by=READING_KEY,
         )
         self.quarantine = KeyedTable(
             spark,
@@ -120,12 +121,19 @@ class ResponseStore:
             "refetch_from timestamp_ntz, refetch_to timestamp_ntz",
             key=["response_id"],
         )
+        self._ledger = BatchTable(
+            spark, f"{path}/loaded", "response_id bigint", compact_by=["response_id"]
+        )
 
     def load(self, responses: DataFrame) -> None:
-        """Upsert the usable responses and quarantine the others."""
+        """Of the responses not loaded before, upsert the usable ones and quarantine the others."""
+        responses = responses.join(self._ledger.read(), "response_id", "left_anti")
+        if responses.select("response_id").isEmpty():
+            return
         rejected = audit_responses(responses).where(F.col("verdict").isin(*_REJECTED))
         self.quarantine.write(rejected.withColumnRenamed("verdict", "reason"))
         self.readings.write(decode_responses(responses))
+        self._ledger.write(responses)
 
 
 def _after_first(properties: Column) -> Column:

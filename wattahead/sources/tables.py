@@ -48,6 +48,7 @@ SCHEMAS = {
     "public_holidays": "country string, state_code string, holiday_date date, title string",
     "orders": "o_orderkey bigint, o_orderdate timestamp_ntz",
 }
+DAY_FOLDERS = ("day", "date", "ts_date")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,17 +56,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all files there. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).drop("content")
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A name that changes whenever a file of these tables is added, removed or rewritten."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    files = list_files(spark, *[f"{data_dir}/{name}.parquet" for name in names])
+    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
+
+
 def scan_readings(
     readings: DataFrame,
     start: datetime | str | None = None,
     end: datetime | str | None = None,
     dataset_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Narrow a feed to ``[start, end)`` and to some datasets."""
+    """Narrow a feed to ``[start, end)`` and to some datasets.
+
+    Parquet's statistics do not serve times without a zone. To have other days skipped, lay the
+    feed out in folders named ``day=``, ``date=`` or ``ts_date=`` after the date of ``ts``.
+    """
+    days = [name for name, kind in readings.dtypes if name in DAY_FOLDERS and kind == "date"]
     if start is not None:
         readings = readings.where(F.col("ts") >= wall_clock(start))
+        for day in days:
+            readings = readings.where(F.col(day) >= wall_clock(start).cast("date"))
     if end is not None:
         readings = readings.where(F.col("ts") < wall_clock(end))
+        for day in days:
+            readings = readings.where(F.col(day) <= wall_clock(end).cast("date"))
     if dataset_ids is not None:
         readings = readings.where(F.col("dataset_id").isin(list(dataset_ids)))
     return readings

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattahead.sources.batches import BatchTable
-from wattahead.sources.tables import SCHEMAS, read_table
+from wattahead.sources.tables import SCHEMAS, fingerprint, list_files, read_table
 
 # The column that says when a row of each streamed table arrived.
 ARRIVAL = {
@@ -17,29 +17,48 @@ ARRIVAL = {
     "forecast_log": "run_at",
 }
 
+MAX_BATCH_BYTES = 64 << 30
+_LANDED_FILE_BYTES = 128 << 20
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow a folder where Parquet files of an input table keep landing."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+
+def read_stream(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Follow a folder where Parquet files of an input table keep landing, however old they are."""
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, out_dir: str, n_batches: int = 3
+def follow(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    out_dir: str,
+    min_batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream a stored table, unchanged, in batches of files that each cover a span of arrivals.
+    """Stream a stored table in batches of bounded size. A later call sees what has been added.
 
-    The files are laid out under ``out_dir`` once, so a restart sees the same ones.
+    A folder of files is streamed where it lies. A single file cannot be, so its rows are laid out
+    under ``out_dir`` in spans of arrival; if it is replaced, only its new rows are added there.
     """
+    source = f"{data_dir}/{table}.parquet"
     landing = BatchTable(spark, f"{out_dir}/arrivals/{table}", SCHEMAS[table])
-    rows = read_table(spark, data_dir, table)
-    n_files = n_batches * max(rows.rdd.getNumPartitions(), 1)
-    # The position lets a burst of rows with one arrival time, even of copies, fill several files.
-    numbered = rows.withColumn("position", F.col("_metadata.row_index"))
-    spans = numbered.repartitionByRange(n_files, ARRIVAL[table], "position")
-    files = landing.read_batch(landing.write(spans, "replay")).inputFiles()
-    folder = landing.folder_of("replay")
-    return read_stream(spark, folder, table, max(math.ceil(len(files) / n_batches), 1))
+
+    def measure(path: str) -> tuple[int, bool]:
+        is_single = F.bool_and(F.col("path").endswith(f"/{table}.parquet"))
+        return list_files(spark, path).agg(F.zeroifnull(F.sum("length")), is_single).first()
+
+    n_bytes, is_single = measure(source)
+    if is_single or landing.names():
+        n_files = max(min_batches, math.ceil(n_bytes / _LANDED_FILE_BYTES))
+        spans = _in_spans(read_table(spark, data_dir, table), landing, table, n_files)
+        landing.write(spans, fingerprint(spark, data_dir, [table]))
+        folders = [landing.folder_of(name).rpartition("/")[2] for name in landing.names()]
+        source = f"{landing.path}/{{{','.join(folders)}}}"
+        n_bytes, _ = measure(source)
+    return read_stream(spark, source, table, min(n_bytes // min_batches + 1, max_batch_bytes))
 
 
 def start(
@@ -64,3 +83,13 @@ def start(
 def catch_up(stream: DataFrame, apply: Callable[[DataFrame, str], None], out_dir: str) -> None:
     """Apply everything that has arrived since the last checkpoint, and wait for it."""
     start(stream, apply, out_dir).awaitTermination()
+
+
+def _in_spans(rows: DataFrame, landing: BatchTable, table: str, n_files: int) -> DataFrame:
+    # The position lets a burst of rows with one arrival time, even of copies, fill several files.
+    if landing.names():
+        new = rows.select(landing.schema.names).exceptAll(landing.read())
+        rows = new.withColumn("position", F.xxhash64(*new.columns))
+    else:
+        rows = rows.withColumn("position", F.col("_metadata.row_index"))
+    return rows.repartitionByRange(n_files, ARRIVAL[table], "position")

@@ -1,7 +1,7 @@
-"""Bring each live table up to date by replaying the stored feeds, and return it.
+"""Bring each live table up to date with the stored feeds, and return it.
 
-Calling a job again with the same ``out_dir`` resumes from its checkpoint. To follow feeds that are
-still arriving, give ``feeds.start`` a ``feeds.read_stream`` and the same table's ``apply``.
+Calling a job again with the same ``out_dir`` resumes from its checkpoint, and takes in whatever has
+landed since. To keep running instead, give ``feeds.start`` an interval and the table's ``apply``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from wattahead.operators.features import FEED_SIGNALS, MARKET_REGION, REPORTED,
 from wattahead.session import output_dir
 from wattahead.sources.tables import locate, read_table
 from wattahead.streaming import tables
-from wattahead.streaming.feeds import catch_up, replay
+from wattahead.streaming.feeds import catch_up, follow
 from wattahead.streaming.state import HourlyMeans
 
 
@@ -22,7 +22,7 @@ def stream_ingest_readings(
     """Clean electricity readings: repeats counted, unusable rows quarantined, late ones flagged."""
     out_dir = output_dir(spark, out_dir)
     clean = tables.CleanReadings(spark, out_dir)
-    catch_up(replay(spark, data_dir, "market_readings", out_dir), clean.apply, out_dir)
+    catch_up(follow(spark, data_dir, "market_readings", out_dir), clean.apply, out_dir)
     return clean.table.read().drop("day", "month")
 
 
@@ -32,7 +32,7 @@ def stream_hourly_means(
     """Hourly weather means, corrected whenever late rows come in."""
     out_dir = output_dir(spark, out_dir)
     hourly = HourlyMeans(spark, out_dir, "dataset_id bigint", WEATHER_SIGNALS)
-    catch_up(replay(spark, data_dir, "weather_readings", out_dir), hourly.apply, out_dir)
+    catch_up(follow(spark, data_dir, "weather_readings", out_dir), hourly.apply, out_dir)
     return hourly.table.read().drop("first_received_at", "day", "month")
 
 
@@ -51,7 +51,7 @@ def stream_price_changes(
     """Hourly prices and their changes, where a late reading corrects its own hour and the next."""
     out_dir = output_dir(spark, out_dir)
     changes = tables.PriceChanges(spark, out_dir)
-    catch_up(replay(spark, data_dir, "market_readings", out_dir), changes.apply, out_dir)
+    catch_up(follow(spark, data_dir, "market_readings", out_dir), changes.apply, out_dir)
     return changes.table.read()
 
 
@@ -61,7 +61,7 @@ def stream_forecast_errors(
     """Daily errors per model, from logged forecasts and actual prices as both arrive."""
     out_dir = output_dir(spark, out_dir)
     errors = tables.DailyErrors(spark, out_dir)
-    arrivals = replay(spark, data_dir, "forecast_log", out_dir).unionByName(
+    arrivals = follow(spark, data_dir, "forecast_log", out_dir).unionByName(
         _located(spark, data_dir, "market_readings", out_dir), allowMissingColumns=True
     )
     catch_up(arrivals, errors.apply, out_dir)
@@ -74,7 +74,7 @@ def stream_latest_forecast(
     """The serving table: the newest prediction for every hour that any run has forecast."""
     out_dir = output_dir(spark, out_dir)
     latest = tables.LatestForecasts(spark, out_dir)
-    catch_up(replay(spark, data_dir, "forecast_log", out_dir), latest.apply, out_dir)
+    catch_up(follow(spark, data_dir, "forecast_log", out_dir), latest.apply, out_dir)
     return latest.table.read()
 
 
@@ -89,7 +89,7 @@ def stream_live_forecast(
 
 
 def _located(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
-    return locate(replay(spark, data_dir, table, out_dir), read_table(spark, data_dir, "datasets"))
+    return locate(follow(spark, data_dir, table, out_dir), read_table(spark, data_dir, "datasets"))
 
 
 def _both_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -16,7 +16,11 @@ from wattahead.sources.tables import SCHEMAS
 
 # State is laid out in a folder per month and sorted by day, so that a read can skip to its days.
 DATED_COLUMNS = "day date, month date"
-BY_MONTH = ("month",)
+
+
+def by_day(*keys: str) -> dict:
+    """The layout of a table with ``DATED_COLUMNS``, compacted by day and then by ``keys``."""
+    return {"partition_by": ("month",), "compact_by": ("month", "day", *keys)}
 
 
 def dated(rows: DataFrame, ts: str = "ts") -> DataFrame:
@@ -62,7 +66,7 @@ class ReadingSums:
             "first_received_at timestamp_ntz, last_received_at timestamp_ntz, "
             + "".join(f"sum_{s} double, count_{s} bigint, " for s in signals)
             + DATED_COLUMNS,
-            partition_by=BY_MONTH,
+            **by_day(*self.keys, "ts"),
         )
 
     def add(self, readings: DataFrame, batch: str) -> DataFrame:
@@ -114,7 +118,7 @@ class HourlyMeans:
             + "n_rows bigint, first_received_at timestamp_ntz, last_received_at timestamp_ntz, "
             + DATED_COLUMNS,
             key=[*self.sums.keys, "ts"],
-            partition_by=BY_MONTH,
+            **by_day(*self.sums.keys),
         )
 
     def apply(self, readings: DataFrame, batch: str) -> None:
@@ -129,7 +133,7 @@ class ForecastHistory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SCHEMAS['forecast_log']}, forecast_ts timestamp_ntz, {DATED_COLUMNS}"
-        self.table = BatchTable(spark, path, schema, partition_by=BY_MONTH)
+        self.table = BatchTable(spark, path, schema, **by_day("market_id", "forecast_ts"))
 
     def add(self, log: DataFrame, batch: str) -> DataFrame:
         """Store a batch of the forecast log, and return its stored rows."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS, MEASURED_FEATURES, TARGETS
 from wattahead.functions import metrics
 from wattahead.functions.numbers import is_finite
-from wattahead.functions.times import HOUR, steps_after
+from wattahead.functions.times import steps_after
 from wattahead.models.saved import apply_linear
 from wattahead.models.vetting import vet_models
 from wattahead.operators.clean import coerce_numeric, drop_incomplete, filter_period_type
@@ -20,18 +20,19 @@ from wattahead.operators.features import (
     snapshot_of_hours,
 )
 from wattahead.operators.quality import is_late
+from wattahead.operators.resample import each_step
 from wattahead.operators.windows import by_time, difference, latest_row
 from wattahead.session import materialize
 from wattahead.sources.batches import BatchTable, KeyedTable
 from wattahead.sources.model_store import current_models
 from wattahead.sources.tables import SCHEMAS
 from wattahead.streaming.state import (
-    BY_MONTH,
     DATED_COLUMNS,
     ForecastHistory,
     HourlyMeans,
     ReadingSums,
     among,
+    by_day,
     dated,
     days_of,
 )
@@ -53,7 +54,7 @@ class CleanReadings:
             "scheduled_generation double, n_deliveries bigint, first_received_at timestamp_ntz, "
             f"is_late boolean, {DATED_COLUMNS}",
             key=["dataset_id", "ts", "period_type", *MARKET_SIGNALS],
-            partition_by=BY_MONTH,
+            **by_day("dataset_id", "ts"),
         )
 
     def apply(self, readings: DataFrame, batch: str) -> None:
@@ -93,12 +94,14 @@ class PriceChanges:
             f"{path}/spans",
             "dataset_id bigint, first timestamp_ntz, last timestamp_ntz",
             key=["dataset_id"],
+            compact_by=["dataset_id"],
         )
         self.table = KeyedTable(
             spark,
             f"{path}/changes",
             "dataset_id bigint, ts timestamp_ntz, price double, d_price double",
             key=["dataset_id", "ts"],
+            compact_by=["dataset_id", "ts"],
         )
 
     def apply(self, readings: DataFrame, batch: str) -> None:
@@ -114,14 +117,16 @@ class PriceChanges:
             .withColumn("last", F.greatest(F.array_max("hours"), "old_last"))
         )
         first, last = F.col("first"), F.col("last")
-        stale_hours = F.concat(
-            F.col("hours"),
-            F.transform("hours", lambda hour: F.least(steps_after(hour, 1), last)),
-            _hours_between(first, F.coalesce("old_first", last)),
-            _hours_between(F.coalesce("old_last", last), last),
-        )
-        stale_ts = F.explode(F.array_distinct(stale_hours)).alias("ts")
-        stale = materialize(spans.select(*dataset, stale_ts))
+        stale_spans = F.concat(
+            F.transform("hours", lambda hour: _span(hour, F.least(steps_after(hour, 1), last))),
+            F.array(
+                _span(first, steps_after(F.coalesce("old_first", last), -1)),
+                _span(steps_after(F.coalesce("old_last", last), 1), last),
+            ),
+        )
+        listed = spans.select(*dataset, F.inline(stale_spans)).where("opening <= closing")
+        hours = each_step(listed, "ts", F.col("opening"), F.col("closing"))
+        stale = materialize(hours.select(*dataset, "ts").distinct())
         # A change needs the hour before it, too.
         needed = stale.withColumn("ts", F.explode(F.array(ts, steps_after(ts, -1))))
         prices = self._sums.hourly_means(needed, days_of(needed.selectExpr("date(ts) AS day")))
@@ -149,6 +154,7 @@ class LatestForecasts:
             "run_id bigint, run_at timestamp_ntz, origin_ts timestamp_ntz, horizon int, "
             "prediction double, n_versions bigint",
             key=[*MODEL_SERIES, "forecast_ts"],
+            compact_by=[*MODEL_SERIES, "forecast_ts"],
         )
 
     def apply(self, log: DataFrame, batch: str) -> None:
@@ -175,6 +181,7 @@ class DailyErrors:
             "market_id bigint, model_name string, region string, forecast_date date, "
             "n_pairs bigint, mse double, mae double",
             key=[*MODEL_SERIES, "forecast_date"],
+            compact_by=[*MODEL_SERIES, "forecast_date"],
         )
 
     def apply(self, arrivals: DataFrame, batch: str) -> None:
@@ -205,7 +212,11 @@ class LiveForecasts:
         self._models = materialize(vetted.where(F.col("reason").isNull()))
         self._hourly = HourlyMeans(spark, path, REGION_KEYS, FEED_SIGNALS)
         self._starts = KeyedTable(
-            spark, f"{path}/starts", "market_id bigint, needed_from timestamp_ntz", key=MARKET
+            spark,
+            f"{path}/starts",
+            "market_id bigint, needed_from timestamp_ntz",
+            key=MARKET,
+            compact_by=MARKET,
         )
         self.table = KeyedTable(
             spark,
@@ -213,6 +224,7 @@ class LiveForecasts:
             "market_id bigint, region string, horizon int, model_id bigint, "
             "origin_ts timestamp_ntz, forecast_ts timestamp_ntz, prediction double",
             key=[*MARKET_REGION, "horizon"],
+            compact_by=[*MARKET_REGION, "horizon"],
         )
 
     def apply(self, feeds: DataFrame, batch: str) -> None:
@@ -247,5 +259,5 @@ def _actual_prices(readings: DataFrame) -> DataFrame:
     return filter_period_type(readings, ACTUAL).where(is_finite(F.col("price")))
 
 
-def _hours_between(start: Column, end: Column) -> Column:
-    return F.array_except(F.sequence(start, end, F.lit(HOUR)), F.array(start, end))
+def _span(opening: Column, closing: Column) -> Column:
+    return F.struct(opening.alias("opening"), closing.alias("closing"))
