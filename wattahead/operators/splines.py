@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattahead.functions.arrays import pack
 from wattahead.functions.names import quoted
 from wattahead.functions.times import epoch_hours
-from wattahead.operators.groups import Result, apply_per_group, matrix
+from wattahead.operators.groups import Result, apply_per_group
 from wattahead.operators.windows import by_time
 
 _MIN_KNOTS = 4
@@ -51,23 +51,39 @@ def fill_by_spline(grid: DataFrame, keys: Sequence[str], block_knots: int = 8192
 
 
 def fill_by_smoothing(
-    table: DataFrame, keys: Sequence[str], columns: Sequence[str], tolerance: float = 1.0
+    table: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    tolerance: float = 1.0,
+    bundle_columns: int = 20,
 ) -> DataFrame:
     """Fill columns of an hourly table from their smoothing splines (Reinsch, 1967).
 
     Each column gets the least curved spline whose mean squared distance from its observations is
     ``tolerance``; it runs straight on past the last one. That budget ties a column's whole history
-    together, so a task holds one series' hourly grid: 70 kB per column and year.
+    together, 70 kB a year, but not the columns. Spark picks those that have a gap to fill, and a
+    task solves at most ``bundle_columns`` of them.
     """
-    rows = table.select(*keys, "ts", epoch_hours(F.col("ts")).alias("t"), pack(columns).alias("y"))
-    patches = apply_per_group(
-        rows,
-        keys,
+    ts, known = F.col("ts"), F.col("y").isNotNull()
+    cells = table.select(*keys, "ts", F.posexplode(pack(columns)).alias("position", "y"))
+    gappy = (
+        cells.groupBy(*keys, "position")
+        .agg((F.max(F.when(~known, ts)) > F.min(F.when(known, ts))).alias("has_gap"))
+        .where("has_gap")
+    )
+    wanted = cells.join(gappy, [*keys, "position"], "left_semi").withColumns(
+        {"t": epoch_hours(ts), "bundle": F.floor(F.col("position") / bundle_columns)}
+    )
+    fills = apply_per_group(
+        wanted,
+        [*keys, "bundle"],
         partial(_smooth_series, tolerance=tolerance),
-        "ts timestamp_ntz, _patch array<double>",
+        "ts timestamp_ntz, position int, y double",
     )
-    filled = {c: F.expr(f"coalesce({quoted(c)}, get(_patch, {i}))") for i, c in enumerate(columns)}
+    patch = F.map_from_entries(F.collect_list(F.struct("position", "y")))
+    patches = fills.groupBy(*keys, "ts").agg(patch.alias("_patch"))
     joined = table.join(patches, [*keys, "ts"], "left")
+    filled = {c: F.expr(f"coalesce({quoted(c)}, _patch[{i}])") for i, c in enumerate(columns)}
     return joined.withColumns(filled).selectExpr(*map(quoted, table.columns))
 
 
@@ -86,8 +102,9 @@ def _interpolate_block(group: pa.Table) -> Result:
 
 
 def _smooth_series(group: pa.Table, tolerance: float) -> Result:
-    group = group.sort_by("ts")
-    t, values = group["t"].to_numpy(), matrix(group["y"])
+    group = group.sort_by([("ts", "ascending"), ("position", "ascending")])
+    width = len(group["position"].unique())
+    t, values = group["t"].to_numpy()[::width], group["y"].to_numpy().reshape(-1, width)
     known, gaps = _known_and_fillable(values)
     wanted = np.flatnonzero(gaps.any(axis=0))
     if not len(wanted):
@@ -100,11 +117,8 @@ def _smooth_series(group: pa.Table, tolerance: float) -> Result:
         beyond = 2 * fitted[-1] - fitted[-2] + curvature[-2] * step**2 / 6
         extended = np.r_[knots, knots[-1] + step], np.r_[fitted, beyond], np.r_[curvature, 0.0]
         patches[gaps[:, c], c] = _evaluate(t[gaps[:, c]], *extended)
-    patched = gaps.any(axis=1)
-    return {
-        "ts": group["ts"].filter(patched),
-        "_patch": pa.array(list(patches[patched]), from_pandas=True),
-    }
+    filled = group.filter(gaps.ravel())
+    return {"ts": filled["ts"], "position": filled["position"], "y": patches[gaps]}
 
 
 def _known_and_fillable(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +193,8 @@ def _smooth(series: Sequence[tuple], tolerance: float) -> list[tuple[np.ndarray,
         slope = np.maximum((tu * (u - tension * solve(tu))).sum(axis=0), np.finfo(float).tiny)
         proposal = np.where(spent > 0, tension + spent * excess / slope, 0)
         tension = np.maximum(np.maximum(proposal, tension / 1000), _MIN_TENSION)
+    else:
+        raise ArithmeticError(f"A smoothing spline did not converge in {_MAX_TENSION_STEPS} steps")
     return [(y[:n, c] - residual[:n, c], curvature[:n, c]) for c, n in enumerate(counts)]
 
 

@@ -2,26 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS, WEATHER_SIGNALS
+from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS, SIGNALS, WEATHER_SIGNALS
 from wattahead.functions.times import HOUR
 from wattahead.operators import calendar, gaps, regions, splits
-from wattahead.operators.clean import (
-    coerce_numeric,
-    filter_period_type,
-    filter_time_range,
-    separate_periods,
-    to_long,
-)
+from wattahead.operators.clean import coerce_numeric, filter_period_type, separate_periods, to_long
 from wattahead.operators.features import MARKET, MARKET_REGION
 from wattahead.operators.resample import (
     average_per_time,
-    densify,
     known_means,
     resample,
+    resample_between,
     resample_mean,
 )
 from wattahead.operators.splines import fill_by_spline
@@ -133,18 +128,24 @@ def compare_series(
     data_dir: str,
     start: datetime = datetime(2019, 11, 10),
     end: datetime = datetime(2019, 11, 25),
+    signals: Sequence[str] = ("price", "temperature"),
 ) -> DataFrame:
-    """Each region's hourly price and temperature within a range, as levels and as changes."""
-    temperatures = known_means(
-        read_feed(spark, data_dir, "weather_readings"), MARKET_REGION, "temperature"
-    )
-    both = to_long(regional_prices(spark, data_dir), MARKET_REGION, ["price"]).union(
-        to_long(temperatures, MARKET_REGION, ["temperature"])
-    )
+    """Some hourly signals of each region within a range, as levels and as changes.
+
+    Any electricity, outlook or weather signals can be compared, by default price and temperature.
+    """
+    if not signals or not set(signals) <= set(SIGNALS):
+        raise ValueError(f"The signals must be among {SIGNALS}, not {list(signals)}")
+    electricity = separate_periods(read_feed(spark, data_dir, "market_readings"))
+    weather = read_feed(spark, data_dir, "weather_readings")
+
+    def hours_of(signal: str) -> DataFrame:
+        feed = weather if signal in WEATHER_SIGNALS else electricity
+        grid = resample_between(feed, MARKET_REGION, signal, start, end)
+        return grid.select(*MARKET_REGION, F.lit(signal), "ts", signal)
+
     series = [*MARKET_REGION, "series_name"]
-    # The grid comes first: an empty hour inside the range may owe its row to readings outside it.
-    grid = densify(both.withColumnRenamed("signal_name", "series_name"), series)
-    shown = filter_time_range(grid, start, end)
+    shown = reduce(DataFrame.union, map(hours_of, signals)).toDF(*series, "ts", "reading")
     return shown.withColumn("difference", difference(F.col("reading"), series))
 
 
