@@ -85,10 +85,10 @@ def correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (x - x.mean(axis=0)).T @ (y - y.mean()) / len(y) / spread
 
 
-def best_features(x: np.ndarray, y: np.ndarray, count: int) -> list[int]:
+def best_features(x: np.ndarray, y: np.ndarray, count: int, names=FEATURES) -> list[int]:
     """The positions of the best-correlated features."""
     scores = np.nan_to_num(correlations(x, y).round(9), nan=-9)
-    return sorted(range(len(FEATURES)), key=lambda j: (-scores[j], FEATURES[j]))[:count]
+    return sorted(range(len(names)), key=lambda j: (-scores[j], names[j]))[:count]
 
 
 def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
@@ -97,6 +97,42 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     return y.mean() - x.mean(axis=0) @ coefficients, coefficients
 
 
+def linear_fit(table: pd.DataFrame, region: str, horizon: int, names=FEATURES, same_time=False):
+    """One market's number of training pairs, and a function that predicts from its feature rows."""
+    table = table.sort_values("ts")
+    x, y = table[list(names)].to_numpy(float), table[f"price_{region.lower()}"].to_numpy(float)
+    train = starts(range(math.floor(0.95 * (len(x) - 2))), horizon)
+    ranked = np.arange(horizon, len(x) - horizon) if same_time else train
+    if not len(train) or not len(ranked):
+        return 0, lambda rows: [None] * len(rows)
+    chosen = best_features(x[ranked], y[ranked + horizon * (not same_time)], 19, names)
+    intercept, slopes = least_squares(x[train][:, chosen], y[train + horizon])
+    used = [names[j] for j in chosen]
+    return len(train), lambda rows: intercept + rows[used].to_numpy(float) @ slopes
+
+
+def known_features(data_dir: str, market_id: int, received: str) -> pd.DataFrame:
+    """A market's feature table from the readings whose ``received_at`` meets a condition."""
+    feeds = ", ".join(
+        f"{feed} AS (FROM '{data_dir}/{feed}.parquet' WHERE received_at {received})"
+        for feed in ("market_readings", "weather_readings")
+    )
+    sql = f"WITH {feeds} FROM ({FEATURE_TABLE}) WHERE market_id = {market_id} ORDER BY ts"
+    return run_sql(data_dir, sql).to_pandas()
+
+
+def filled(series: pd.Series) -> pd.Series:
+    """Fill a series, indexed by time, by the polynomial through the nearest observations."""
+    hours = ((series.index - series.index[0]) / timedelta(hours=1)).to_numpy()
+    values, known = series.to_numpy(float, copy=True), np.flatnonzero(series.notna())
+    for gap in np.flatnonzero(series.isna()):
+        before, after = known[known < gap][-2:], known[known > gap][:2]
+        if len(before):
+            near = [*before, *after] if len(before) == len(after) else [before[-1], *after[:1]]
+            values[gap] = np.polyfit(hours[near] - hours[gap], values[near], len(near) - 1)[-1]
+    return pd.Series(values, series.index)
+
+
 class Unusable(Exception):
     """A saved model, or one path through it, is broken."""
 

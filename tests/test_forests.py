@@ -1,5 +1,6 @@
 """Forests: exact splits, held-out accuracy, repeatability and restarts."""
 
+import inspect
 from dataclasses import replace
 
 import numpy as np
@@ -9,10 +10,14 @@ from pyspark.ml.regression import RandomForestRegressionModel
 
 from tests import brute_force
 from tests.support import assert_same, batch_folders, error_ratio, frame, stop_at_write
+from wattahead.cli import find_jobs
 from wattahead.domain import FEATURES, REGIONS
+from wattahead.models import forests, networks
 from wattahead.models.sizes import COMPACT, FULL
 from wattahead.models.trees import Forest, ForestSize, grow_forest
+from wattahead.operators.groups import apply_per_cogroup
 from wattahead.plans import forecasting, pooled
+from wattahead.plans.runs import Run
 
 
 def tree_by_hand(x, y, weights, depth, min_leaf):
@@ -56,7 +61,8 @@ def test_a_full_size_forest_of_constant_labels_has_only_roots(n_rows):
 
 def test_forests_predict_every_test_pair_within_the_training_range(spark, data_dir, out_dir):
     horizons, markets = (1, 2, 24), brute_force.markets(data_dir)
-    result = frame(forecasting.forest_forecast(spark, data_dir, horizons=horizons, out_dir=out_dir))
+    run = dict(horizons=horizons, out_dir=out_dir)
+    result = frame(forecasting.forest_forecast(spark, data_dir, COMPACT, **run))
     expected = brute_force.backtest_rows(markets, REGIONS, horizons, "fit")
     paired = brute_force.assert_backtest_rows(result, expected)
     assert paired.prediction.between(paired.lowest - 1e-9, paired.highest + 1e-9).all()
@@ -69,8 +75,42 @@ def test_forests_predict_every_test_pair_within_the_training_range(spark, data_d
         assert model.feature_names == [FEATURES[j] for j in chosen]
 
 
-def test_forests_beat_the_mean_on_held_out_hours(spark, sample_dir):
-    assert error_ratio(frame(forecasting.forest_forecast(spark, sample_dir))) < 0.9
+def test_forests_beat_the_mean_and_their_bands_hold_most_prices(spark, sample_dir, out_dir):
+    tested, bands = (
+        frame(job(spark, sample_dir, COMPACT, out_dir=out_dir))
+        for job in (forecasting.forest_forecast, forecasting.forest_band_coverage)
+    )
+    assert error_ratio(tested) < 0.9
+    assert 0.7 * tested.label.count() < bands.n_covered.sum() < bands.n_test.sum()
+    both = bands.merge(tested[tested.label.isna()], on=["market_id", "region", "horizon"])
+    assert len(both) == len(bands) and list(both.prediction_x) == list(both.prediction_y)
+    ordered = bands[["label_min", "lower_bound", "upper_bound", "label_max"]]
+    assert (np.diff(ordered) >= 0).all() and bands.n_test.sum() == tested.label.count()
+    width = (bands.mean_width / (bands.label_max - bands.label_min)).dropna()
+    assert width.between(0, 0.5, "neither").mean() > 0.5
+
+
+def test_forests_are_full_size_and_uncapped_unless_asked_otherwise():
+    assert FULL.forest == ForestSize(n_trees=1000, max_depth=None, min_leaf=1, seed=42)
+    assert FULL.pooled_forest.n_trees == 1000 and COMPACT.forest == replace(FULL.forest, n_trees=10)
+    sized = [inspect.signature(job).parameters.get("sizes") for job in find_jobs().values()]
+    assert [parameter.default for parameter in sized if parameter] == [FULL] * 12
+
+
+def test_training_shuffles_one_copy_of_the_rows_per_bundle(spark, odd_dir, monkeypatch):
+    sent = []
+
+    def counting(rows, *others):
+        sent.append(rows.count())
+        return apply_per_cogroup(rows, *others)
+
+    for module in (forests, networks):
+        monkeypatch.setattr(module, "apply_per_cogroup", counting)
+    run = Run(spark, odd_dir, horizons=range(1, 7))
+    sizes = replace(COMPACT.resized(epochs=1), forest=ForestSize(4, grove_trees=2), bundles=2)
+    forecasting.forest_models(run, sizes)
+    forecasting.network_models(run, "dense", sizes)
+    assert sent == [2 * run.timeline.rows.count()] * 2
 
 
 def test_a_restart_keeps_finished_forests_and_ends_the_same(spark, odd_dir, out_dir):
@@ -80,12 +120,14 @@ def test_a_restart_keeps_finished_forests_and_ends_the_same(spark, odd_dir, out_
     (finished,) = batch_folders(out_dir, "models")
     resumed = forecasting.forest_forecast(spark, odd_dir, out_dir=out_dir, **settings)
     assert batch_folders(out_dir, "models")[:-1] == [finished]
-    assert_same(resumed, forecasting.forest_forecast(spark, odd_dir, horizons=(1, 2)), tolerance=0)
+    whole = forecasting.forest_forecast(spark, odd_dir, COMPACT, horizons=(1, 2))
+    assert_same(resumed, whole, tolerance=0)
 
 
 def test_groves_average_to_the_mean_of_all_stored_trees(spark, odd_dir, out_dir):
     sizes = replace(COMPACT, forest=ForestSize(n_trees=7, grove_trees=3))
-    result = forecasting.forest_forecast(spark, odd_dir, sizes, out_dir=out_dir, horizons=[1])
+    run = dict(out_dir=out_dir, horizons=[1])
+    result = forecasting.forest_forecast(spark, odd_dir, sizes, **run)
     one_model = "market_id = 1 AND region = 'SA'"
     stored = spark.read.parquet(f"{out_dir}/runs/*/forest-*/models/*").where(one_model).collect()
     last_row, outputs = brute_force.markets(odd_dir)[1].features[-1:].round(9), []
@@ -96,14 +138,17 @@ def test_groves_average_to_the_mean_of_all_stored_trees(spark, odd_dir, out_dir)
     assert len({tuple(grove.value[:3]) for grove in stored}) == 3
     forecast = result.where(f"{one_model} AND label IS NULL").first()
     assert (forecast.n_trees, forecast.prediction) == (7, pytest.approx(np.mean(outputs)))
+    bands = forecasting.forest_band_coverage(spark, odd_dir, sizes, 80, **run)
+    band = bands.where(one_model).select("lower_bound", "upper_bound").first()
+    assert band == pytest.approx(np.percentile(outputs, [10, 90]))
 
 
 def test_pooled_forests(spark, sample_dir, out_dir):
     markets = brute_force.markets(sample_dir)
     x, y = brute_force.pooled_pairs(markets, "features", "fit", 1)
-    importance = frame(pooled.forest_importance(spark, sample_dir, out_dir=out_dir))
+    importance = frame(pooled.forest_importance(spark, sample_dir, COMPACT, out_dir=out_dir))
     # This finds the forests of the call above finished, and so predicts with reloaded ones.
-    result = frame(pooled.forest_backtest_pooled(spark, sample_dir, out_dir=out_dir))
+    result = frame(pooled.forest_backtest_pooled(spark, sample_dir, COMPACT, out_dir=out_dir))
     assert len(result) == 4 * len(brute_force.pooled_pairs(markets, "features", "test", 1)[0])
     assert (result.lower_bound < result.upper_bound).mean() > 0.5
     coverage = frame(spark.read.parquet(f"{out_dir}/runs/*/*/coverage-95/*")).set_index("region")
@@ -136,6 +181,6 @@ def test_pooled_forests(spark, sample_dir, out_dir):
 
 
 def test_reloaded_pooled_forests_predict_as_fresh_ones(spark, odd_dir, out_dir):
-    pooled.forest_importance(spark, odd_dir, out_dir=out_dir)
-    reloaded = pooled.forest_backtest_pooled(spark, odd_dir, out_dir=out_dir)
-    assert_same(reloaded, pooled.forest_backtest_pooled(spark, odd_dir))
+    pooled.forest_importance(spark, odd_dir, COMPACT, out_dir=out_dir)
+    reloaded = pooled.forest_backtest_pooled(spark, odd_dir, COMPACT, out_dir=out_dir)
+    assert_same(reloaded, pooled.forest_backtest_pooled(spark, odd_dir, COMPACT))

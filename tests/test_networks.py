@@ -12,8 +12,8 @@ from tests.support import assert_same, batch_folders, error_ratio, frame, stop_a
 from wattahead.domain import NETWORK_INPUTS, REGIONS
 from wattahead.models.designs import CONV_SINGLE, DESIGNS, StepDecay
 from wattahead.models.networks import fit_networks
-from wattahead.models.pooled_network import train_pooled
-from wattahead.models.sizes import COMPACT, FULL
+from wattahead.models.pooled_network import Averaging, train_pooled
+from wattahead.models.sizes import COMPACT, EIGHTH, FULL
 from wattahead.models.training import Network, Scaling
 from wattahead.plans import forecasting, pooled
 from wattahead.plans.runs import Run
@@ -72,6 +72,15 @@ def test_full_size_networks_train(name, n_weights):
     assert np.isfinite(network.predict(scaling.inputs(x))).all()
 
 
+def test_a_large_spike_is_not_mistaken_for_a_smaller_one():
+    design, rng = COMPACT.networks["dense"], np.random.default_rng(8)
+    scaling = Scaling.of(rng.normal(size=(100, 36)), rng.normal(80, 20, size=(100, 4)), design)
+    spikes = scaling.inputs(scaling.input_mean + np.outer([4, 10], scaling.input_std))
+    smaller, larger = Network(design, 36).initialise(scaling).predict(spikes)
+    np.testing.assert_allclose(2 * np.sinh(spikes[:, 0] / 2), [4, 10], rtol=1e-5)
+    assert not np.allclose(smaller, larger, rtol=1e-6)
+
+
 def test_five_pools_need_enough_inputs():
     with pytest.raises(ValueError, match="too few"):
         Network(CONV_SINGLE, 31)
@@ -85,7 +94,8 @@ def test_step_decay_halves_the_rate_every_fifteen_epochs():
 @pytest.mark.parametrize("name", DESIGNS)
 def test_networks_beat_the_mean_in_every_region_they_forecast(spark, sample_dir, name):
     horizons, design = (1, 6, 12, 18, 24), COMPACT.networks[name]
-    result = frame(getattr(forecasting, f"{name}_forecast")(spark, sample_dir, horizons=horizons))
+    job = getattr(forecasting, f"{name}_forecast")
+    result = frame(job(spark, sample_dir, COMPACT, horizons=horizons))
     markets = brute_force.markets(sample_dir)
     expected = brute_force.backtest_rows(markets, design.regions, horizons, "train")
     brute_force.assert_backtest_rows(result, expected)
@@ -116,7 +126,7 @@ def test_warm_starts_chain_the_horizons_and_resume(spark, odd_dir, out_dir):
         assert history.notna().all(axis=None)
         return history[history.epoch == 0].groupby("horizon").train_mse.sum()
 
-    warm, cold = dict(horizons=(3, 4), warm_start=True), f"{out_dir}-cold"
+    warm, cold = dict(sizes=COMPACT, horizons=(3, 4), warm_start=True), f"{out_dir}-cold"
     with stop_at_write("models", "4"):
         forecasting.dense_forecast(spark, odd_dir, out_dir=out_dir, **warm)
     (finished,) = batch_folders(out_dir, "models")
@@ -124,13 +134,17 @@ def test_warm_starts_chain_the_horizons_and_resume(spark, odd_dir, out_dir):
     assert batch_folders(out_dir, "models")[:-1] == [finished]
     assert_same(resumed, forecasting.dense_forecast(spark, odd_dir, **warm), tolerance=0)
 
-    forecasting.dense_forecast(spark, odd_dir, out_dir=cold, horizons=(3, 4))
+    forecasting.dense_forecast(spark, odd_dir, COMPACT, out_dir=cold, horizons=(3, 4))
     chained, apart = first_losses(out_dir), first_losses(cold)
     assert chained[3] == apart[3] and chained[4] != apart[4]
 
 
 def test_every_design_is_compared(spark, sample_dir):
-    result = frame(forecasting.network_preset_comparison(spark, sample_dir))
+    compared = forecasting.network_preset_comparison(spark, sample_dir, EIGHTH, horizons=(1, 24))
+    result = frame(compared)
+    n_weights = dict(zip(result.design, result.n_weights))
+    assert n_weights["conv_wide"] > 10 * n_weights["conv"]
+    assert [EIGHTH.networks[name].trunk[0].units for name in ("conv", "conv_wide")] == [16, 32]
     assert set(result.design) == set(FULL.networks)
     assert set(result.design[result.in_use]) == set(DESIGNS)
     assert np.isfinite(result.test_mse).all()
@@ -140,7 +154,7 @@ def test_every_design_is_compared(spark, sample_dir):
 
 
 def test_the_pooled_network_learns(spark, sample_dir):
-    history = frame(pooled.training_history(spark, sample_dir))
+    history = frame(pooled.training_history(spark, sample_dir, COMPACT))
     markets = brute_force.markets(sample_dir)
     train, validation = (
         brute_force.pooled_pairs(markets, "inputs", part, 24)[1] for part in ("train", "validation")
@@ -156,7 +170,7 @@ def test_the_pooled_network_learns(spark, sample_dir):
 def test_pooled_training_resumes_after_its_last_epoch(odd_inputs, out_dir):
     def train(folder, **changes):
         design = replace(COMPACT.networks["dense"], epochs=3, **changes)
-        return train_pooled(odd_inputs, design, folder, shard_rows=50)
+        return train_pooled(odd_inputs, design, folder, Averaging(shard_rows=50, turn_shards=2))
 
     with stop_at_write("weights", "epoch-2"):
         train(out_dir)

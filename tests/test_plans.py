@@ -2,12 +2,15 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support import at
+from tests.support import assert_same, at
+from wattahead.models.pooled_forest import PooledForests
 from wattahead.operators.joins import join_summary
 from wattahead.plans import accuracy, audits, features, prices, scoring, series
+from wattahead.plans.runs import Run
 from wattahead.sources.records import RecordStore
 from wattahead.sources.tables import locate, read_table
 from wattahead.streaming.state import ReadingSums
@@ -98,7 +101,37 @@ def test_stored_state_is_read_only_for_the_days_in_question(spark, odd_dir, out_
     assert re.search(r"PushedFilters: .*EqualTo\(day,2020-01-02\)", plan)
 
 
-def test_finding_one_upload_reads_one_folder(spark, out_dir, plan_of):
+def test_finding_one_upload_reads_one_file_and_adding_reads_none(spark, out_dir):
     store = RecordStore(spark, out_dir, "upload_id bigint")
+    for count in (20, 50):
+        store.add(spark.range(count).selectExpr("id AS upload_id", "'{}' AS record"))
+    assert len(store.read(7).inputFiles()) == 1 < len(store.read().inputFiles())
+    assert (store.read(7).count(), store.read(99).count(), store.read().count()) == (1, 0, 50)
+    # With the JSON emptied, only the ledger can tell that these records are stored.
+    for file in Path(out_dir).rglob("part-*"):
+        file.write_text("")
     store.add(spark.range(50).selectExpr("id AS upload_id", "'{}' AS record"))
-    assert re.search(r"PartitionFilters: .*folder#\d+ = \d", plan_of(store.read(7), "formatted"))
+    assert store.read().isEmpty()
+
+
+def test_a_feed_in_day_folders_is_pruned_to_the_range(spark, odd_dir, tmp_path, plan_of):
+    readings = read_table(spark, odd_dir, "market_readings").selectExpr("*", "date(ts) AS day")
+    readings.write.partitionBy("day").parquet(f"{tmp_path}/market_readings.parquet")
+    scan = series.scan_series(spark, str(tmp_path), at(0), at(5))
+    assert re.search(r"PartitionFilters: .*day#\d+ <= 2019-11-11", plan_of(scan, "formatted"))
+    assert_same(scan, series.scan_series(spark, odd_dir, at(0), at(5)))
+
+
+def test_a_comparison_averages_only_the_readings_in_its_range(spark, odd_dir, plan_of):
+    plan = plan_of(series.compare_series(spark, odd_dir), "formatted")
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan)) == 2
+
+
+def test_smoothing_sends_bundles_of_the_columns_with_gaps(spark, odd_dir, plan_of):
+    plan = plan_of(features.fill_gaps_smoothing(spark, odd_dir))
+    assert re.search(r"(?s)FlatMapGroupsInArrow \[market_id#\d+L, bundle#.*LeftSemi", plan)
+
+
+def test_pooled_correlations_do_not_explode_the_features(spark, odd_dir, out_dir, plan_of):
+    forests = PooledForests(Run(spark, odd_dir, horizons=[1]).timeline, out_dir)
+    assert "posexplode" not in plan_of(forests.importances())

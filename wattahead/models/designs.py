@@ -48,9 +48,11 @@ class Design:
     decay: StepDecay | None = None
     # How many standard deviations of the price one unit of output stands for.
     output_spread: float = 1.0
+    # Beyond about this many standard deviations, an input is scaled logarithmically.
+    input_knee: float = 2.0
     seed: int = 42
 
-    def sized(self, width: float = 1.0, epochs: int | None = None, min_units: int = 8) -> "Design":
+    def sized(self, width: float = 1.0, epochs: int | None = None, min_units: int = 1) -> "Design":
         """The same layers with hidden units scaled by ``width``, trained for other ``epochs``."""
 
         def scale(layers: tuple[Layer, ...]) -> tuple[Layer, ...]:

@@ -1,12 +1,14 @@
 """One network trained on the pairs of all series.
 
-The pairs are hashed into shards of a fixed size. In each epoch every shard runs Adam from the
-current weights, and Spark averages the results by shard size (McMahan et al., 2017). Only the
-weights are ever broadcast or collected, and the design fixes their size.
+The pairs are hashed into shards of a fixed size, and an epoch takes the shards in several turns. In
+a turn, each of its shards runs Adam from the current weights and moments, and Spark averages all
+three by shard size (McMahan et al., 2017). Only that one state is ever broadcast or collected, and
+the design fixes its size.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,18 +24,32 @@ from wattahead.operators.timeline import Timeline
 from wattahead.session import materialize
 from wattahead.sources.batches import BatchTable, save_once
 
-SHARD_ROWS = 2048
 # Weights are summed as integers of this scale, so the order of the sum cannot change the result.
 _FIXED_POINT = 2.0**40
+_PARTITION_BYTES = 64 << 20
+_STATE = ("weight", "mean", "spread")
 _LOSS_SCHEMA = "split_name string, region string, epoch int, n bigint, squared double"
 
 
+@dataclass(frozen=True)
+class Averaging:
+    """How an epoch is shared out. These settings are part of the method, and affect the result.
+
+    An epoch has at least ``turns`` turns, and more if one would hold over ``turn_shards`` shards
+    of ``shard_rows`` pairs. So the steps that an epoch takes grow with the data.
+    """
+
+    shard_rows: int = 2048
+    turns: int = 2
+    turn_shards: int = 4096
+
+
 def train_pooled(
-    timeline: Timeline, design: Design, path: str, shard_rows: int = SHARD_ROWS
+    timeline: Timeline, design: Design, path: str, averaging: Averaging = Averaging()
 ) -> DataFrame:
     """Train on the timeline's one horizon, and return each region's losses after each epoch.
 
-    The scaling and every epoch's weights are saved under ``path``; a restart resumes from them.
+    The scaling and every epoch's state and losses are saved under ``path``, for a restart.
     """
     spark = timeline.rows.sparkSession
     pairs = timeline.pairs("train", "validation", validation=True)
@@ -45,7 +61,8 @@ def train_pooled(
     n_train, n_inputs = columns[0].n, len(timeline.feature_names)
     mean, std = np.array([(column.mean, column.std) for column in columns]).T
     scaling = Scaling.from_moments(mean, std, design)
-    n_shards = math.ceil(n_train / shard_rows)
+    n_shards = max(math.ceil(n_train / averaging.shard_rows), averaging.turns)
+    turns = max(math.ceil(n_shards / averaging.turn_shards), averaging.turns)
     shard = F.pmod(F.xxhash64(*timeline.keys, "ts"), F.lit(n_shards))
     packed = apply_per_group(
         pairs.withColumn("shard", shard),
@@ -53,26 +70,49 @@ def train_pooled(
         partial(_pack, scaling=scaling, order=["ts", *timeline.keys]),
         "n bigint, inputs binary, prices binary",
     )
-    shards = materialize(packed.repartition(min(n_shards, spark.sparkContext.defaultParallelism)))
-
-    store = BatchTable(spark, f"{path}/weights", "position int, weight float")
-    after_epoch = [Network(design, n_inputs).initialise(scaling).weights]
-    for epoch in range(design.epochs):
-        current = spark.sparkContext.broadcast(after_epoch[-1])
-        step = partial(_train_shards, design=design, start=current, epoch=epoch, n_train=n_train)
+    by_size = math.ceil(n_train * len(columns) * 4 / _PARTITION_BYTES)
+    partitions = min(n_shards, max(spark.sparkContext.defaultParallelism, by_size))
+    shards = materialize(packed.repartition(partitions)).withColumn("turn", F.col("shard") % turns)
+    training = shards.where(F.col("split_name") == "train")
+    turn_rows = sorted(training.groupBy("turn").agg(F.sum("n")).collect())
+    turn_steps = math.ceil(n_train / n_shards / design.batch_size)
+
+    def take_turn(state: np.ndarray, epoch: int, turn: int, n_rows: int) -> pa.Table:
+        current = spark.sparkContext.broadcast(state)
+        steps = (epoch * turns + turn) * turn_steps
+        step = partial(_train_shards, design, current, epoch, steps, n_rows)
         averaged = (
-            shards.where(F.col("split_name") == "train")
-            .mapInArrow(step, "position int, share bigint")
+            training.where(F.col("turn") == turn)
+            .mapInArrow(step, "position int, " + ", ".join(f"{name} bigint" for name in _STATE))
             .groupBy("position")
-            .agg((F.sum("share") / _FIXED_POINT).cast("float").alias("weight"))
+            .agg(*[(F.sum(name) / _FIXED_POINT).cast("float").alias(name) for name in _STATE])
+            .toArrow()
         )
-        saved = store.read_batch(store.write(averaged, f"epoch-{epoch}"))
-        after_epoch.append(saved.toArrow().sort_by("position")["weight"].to_numpy())
         current.destroy()
-
-    every_epoch = spark.sparkContext.broadcast(after_epoch[1:])
-    measure = partial(_measure_shards, design=design, epochs=every_epoch, scaling=scaling)
-    return _history(shards.mapInArrow(measure, _LOSS_SCHEMA), moments)
+        return averaged
+
+    schema = "position int, " + ", ".join(f"{name} float" for name in _STATE)
+    store = BatchTable(spark, f"{path}/weights", schema)
+    losses = BatchTable(spark, f"{path}/shard_losses", _LOSS_SCHEMA)
+    fresh, finished = Network(design, n_inputs).initialise(scaling), store.names()
+    state = np.vstack([fresh.weights, fresh.moments])
+    if finished:
+        state = _as_state(store.read_batch(finished[-1]).toArrow())
+    for epoch in range(len(finished), design.epochs):
+        for turn, n_rows in turn_rows:
+            averaged = take_turn(state, epoch, turn, n_rows)
+            state = _as_state(averaged)
+        weights = spark.sparkContext.broadcast(state[0])
+        measure = partial(_measure_shards, design, weights, epoch, scaling)
+        losses.write(shards.mapInArrow(measure, _LOSS_SCHEMA), f"epoch-{epoch}")
+        store.write(spark.createDataFrame(averaged).coalesce(1), f"epoch-{epoch}")
+        weights.destroy()
+    return _history(losses.read().where(F.col("epoch") < design.epochs), moments)
+
+
+def _as_state(saved: pa.Table) -> np.ndarray:
+    saved = saved.sort_by("position")
+    return np.stack([saved[name].to_numpy() for name in _STATE])
 
 
 def _moments(pairs: DataFrame, timeline: Timeline) -> DataFrame:
@@ -126,33 +166,45 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarra
 
 
 def _train_shards(
-    batches: Iterator[pa.RecordBatch], design: Design, start: Broadcast, epoch: int, n_train: int
+    design: Design,
+    start: Broadcast,
+    epoch: int,
+    steps: int,
+    n_rows: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Train on each shard of a partition, and emit their share of the average just once."""
-    shares = 0
+    """Train on each shard of a partition, and emit their share of the average just once.
+
+    The second moment travels as its root, which fixed-point numbers can hold.
+    """
+    shares, (weights, mean, spread) = 0, start.value
     for shard, inputs, prices in _unpack(batches):
-        network = Network(design, inputs.shape[1]).load(start.value)
+        network = Network(design, inputs.shape[1]).load(weights)
+        network.moments[:], network.steps = (mean, spread**2), steps
         network.train_epoch(inputs, prices, epoch, shard["shard"])
-        share = network.weights.astype(np.float64) * (shard["n"] / n_train * _FIXED_POINT)
-        shares = shares + share.round().astype(np.int64)
+        state = np.array([network.weights, network.moments[0], np.sqrt(network.moments[1])], float)
+        shares = shares + (state * (shard["n"] / n_rows * _FIXED_POINT)).round().astype(np.int64)
     if np.ndim(shares):
-        yield pa.record_batch({"position": np.arange(len(shares), dtype=np.int32), "share": shares})
+        position = np.arange(len(weights), dtype=np.int32)
+        yield pa.record_batch([position, *shares], ["position", *_STATE])
 
 
 def _measure_shards(
-    batches: Iterator[pa.RecordBatch], design: Design, epochs: Broadcast, scaling: Scaling
+    design: Design,
+    weights: Broadcast,
+    epoch: int,
+    scaling: Scaling,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for shard, inputs, prices in _unpack(batches):
-        network = Network(design, inputs.shape[1])
-        errors = [network.load(weights).predict(inputs) - prices for weights in epochs.value]
-        squared = ((np.array(errors) * scaling.price_unit) ** 2).sum(axis=1)
-        epoch, region = np.indices(squared.shape, dtype=np.int32).reshape(2, -1)
+        errors = Network(design, inputs.shape[1]).load(weights.value).predict(inputs) - prices
+        squared = ((errors * scaling.price_unit) ** 2).sum(axis=0)
         yield pa.record_batch(
             {
-                "split_name": [shard["split_name"]] * squared.size,
-                "region": np.array(design.regions)[region],
-                "epoch": epoch,
-                "n": [shard["n"]] * squared.size,
-                "squared": squared.ravel(),
+                "split_name": [shard["split_name"]] * len(squared),
+                "region": design.regions,
+                "epoch": np.full(len(squared), epoch, np.int32),
+                "n": [shard["n"]] * len(squared),
+                "squared": squared,
             }
         )

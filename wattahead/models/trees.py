@@ -11,6 +11,9 @@ DECIMALS = 9
 # About how many (tree, row) pairs are worked on at once.
 _WORKING_SET = 16_384
 
+FOREST_COLUMNS = """
+    roots array<int>, feature array<int>, value array<double>, left array<int>, right array<int>"""
+
 
 @dataclass(frozen=True)
 class ForestSize:

@@ -26,7 +26,7 @@ from wattahead.operators.clean import drop_incomplete, filter_period_type, separ
 from wattahead.operators.gaps import fill_columns
 from wattahead.operators.joins import join_summary
 from wattahead.operators.regions import join_regions
-from wattahead.operators.resample import resample_mean
+from wattahead.operators.resample import resample_as_of, resample_mean
 from wattahead.operators.windows import add_differences, by_time_sql
 
 MARKET = ("market_id",)
@@ -55,6 +55,17 @@ def hourly_feeds(
     )
 
 
+def hourly_feeds_as_of(
+    market: DataFrame, weather: DataFrame, moments: DataFrame, at: str
+) -> DataFrame:
+    """``hourly_feeds`` as they stood at each of a market's ``moments``, in the column ``at``."""
+    electricity = _electricity(market, ACTUAL)
+    return resample_as_of(electricity, MARKET_REGION, _POWER_SIGNALS, moments, at).unionByName(
+        resample_as_of(weather, MARKET_REGION, WEATHER_SIGNALS, moments, at),
+        allowMissingColumns=True,
+    )
+
+
 def stack_feeds(
     market: DataFrame, weather: DataFrame, period_type: str | None = ACTUAL
 ) -> DataFrame:
@@ -64,11 +75,14 @@ def stack_feeds(
 
 
 def snapshot_of_hours(
-    hourly: DataFrame, regions: Sequence[str] = REGIONS, anchor: str = ANCHOR_REGION
+    hourly: DataFrame,
+    regions: Sequence[str] = REGIONS,
+    anchor: str = ANCHOR_REGION,
+    keys: Sequence[str] = MARKET,
 ) -> DataFrame:
     """Widen the feeds' hourly means into the unfilled table of features and targets."""
-    wide = join_regions(hourly, MARKET, SIGNALS, regions, anchor, F.col(REPORTED).isNotNull())
-    return add_calendar_features(add_differences(wide, MARKET, _value_columns(wide)))
+    wide = join_regions(hourly, keys, SIGNALS, regions, anchor, F.col(REPORTED).isNotNull())
+    return add_calendar_features(add_differences(wide, keys, _value_columns(wide, keys)))
 
 
 def build_snapshot(
@@ -120,13 +134,14 @@ def complete_rows(
     fill: Filler = fill_columns,
     features: Sequence[str] = MEASURED_FEATURES,
     targets: Sequence[str] = TARGETS,
+    keys: Sequence[str] = MARKET,
 ) -> DataFrame:
     """Fill the features' gaps, then keep the hours that have every feature and every target.
 
     Targets are never filled, and a change is filled as a series of its own. Features and targets
     share a row throughout, so they cannot fall out of step.
     """
-    return drop_incomplete(fill(snapshot, MARKET, features), [*features, *targets])
+    return drop_incomplete(fill(snapshot, keys, features), [*features, *targets])
 
 
 def split_targets(
@@ -190,5 +205,5 @@ def _electricity(market: DataFrame, period_type: str | None) -> DataFrame:
     return separate_periods(market, period_type).withColumn(REPORTED, reported)
 
 
-def _value_columns(wide: DataFrame) -> list[str]:
-    return [name for name in wide.columns if name not in (*MARKET, "ts")]
+def _value_columns(wide: DataFrame, keys: Sequence[str] = MARKET) -> list[str]:
+    return [name for name in wide.columns if name not in (*keys, "ts")]

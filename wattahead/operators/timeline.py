@@ -101,6 +101,14 @@ class Timeline:
             F.lit(None).cast("array<double>").alias("label"),
         )
 
+    def held_out(self) -> "Timeline":
+        """Only the test rows and each series' last row."""
+        return replace(self, rows=self.rows.where(self.split.label().isin("test", "origin")))
+
+    def bundled(self, count: int) -> DataFrame:
+        """The rows once for each ``bundle``: a task that fits or applies several models to them."""
+        return self.rows.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
     def blocks(self) -> DataFrame:
         """Rows by ``block``. Each block also gets the later rows that its last pairs reach."""
         row_no = F.col("row_no")

@@ -28,7 +28,7 @@ from wattahead.sources.tables import read_feed
 
 def snapshot(spark: SparkSession, data_dir: str, period_type: str | None = ACTUAL) -> DataFrame:
     """Every market's hourly targets and features before any gap is filled."""
-    wide = features.build_snapshot(*_feeds(spark, data_dir), period_type)
+    wide = features.build_snapshot(*read_feeds(spark, data_dir), period_type)
     return wide.selectExpr(*MARKET, "ts", *TARGETS, *FEATURES)
 
 
@@ -46,7 +46,7 @@ def feature_table(
 
 def join_feeds(spark: SparkSession, data_dir: str, period_type: str | None = None) -> DataFrame:
     """The unfilled table with each feed on its own anchor's timeline, and prices of all periods."""
-    wide = features.join_feeds(*_feeds(spark, data_dir), period_type)
+    wide = features.join_feeds(*read_feeds(spark, data_dir), period_type)
     return wide.selectExpr(*MARKET, "ts", *TARGETS, *FEATURES)
 
 
@@ -98,7 +98,8 @@ def top_correlated_same_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_correlated(spark, data_dir, same_time=True)
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The electricity and the weather readings, each tagged with its market and region."""
     return (
         read_feed(spark, data_dir, "market_readings"),
         read_feed(spark, data_dir, "weather_readings"),

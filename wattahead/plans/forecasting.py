@@ -1,7 +1,7 @@
 """Backtest and forecast with one model per market, region and horizon.
 
 Each job takes the keyword arguments of ``Run``, and leaves its models, its forecast and its
-test errors in the run's folder. ``sizes`` is compact here, and full in the production run.
+test errors in the run's folder. Models have their full size unless ``sizes`` says otherwise.
 """
 
 from functools import reduce
@@ -15,7 +15,7 @@ from wattahead.functions import metrics
 from wattahead.models.forests import backtest_forests, fit_forests
 from wattahead.models.linear import fit_linear, linear_prediction
 from wattahead.models.networks import backtest_networks, fit_networks
-from wattahead.models.sizes import COMPACT, ModelSizes
+from wattahead.models.sizes import FULL, ModelSizes
 from wattahead.models.training import Network
 from wattahead.operators.correlation import feature_lists, top_correlated
 from wattahead.operators.features import MARKET
@@ -26,6 +26,7 @@ from wattahead.plans.runs import Run
 from wattahead.session import materialize, side_by_side
 
 MODEL = ("market_id", "region", "horizon")
+_BAND = ("lower_bound", "upper_bound", "label_min", "label_max")
 
 
 class Outcome(NamedTuple):
@@ -46,37 +47,68 @@ def linear_forecast_same_time(spark: SparkSession, data_dir: str, **run) -> Data
 
 
 def forest_forecast(
-    spark: SparkSession, data_dir: str, sizes: ModelSizes = COMPACT, **run
+    spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL, **run
 ) -> DataFrame:
     """Random forests on the 21 best-correlated features: test predictions and forecasts."""
     return run_forests(Run(spark, data_dir, **run), sizes).detail
 
 
-def dense_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def forest_band_coverage(
+    spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL, percent: float = 95, **run
+) -> DataFrame:
+    """Each forest's forecast with a band from its trees, and how often its test bands held."""
+    opened = Run(spark, data_dir, **run)
+    tested = backtest_forests(opened.timeline, sizes.forest, forest_models(opened, sizes), percent)
+    label, lower, upper = F.col("label"), F.col("lower_bound"), F.col("upper_bound")
+    forecast = F.struct("ts", "target_ts", "prediction", *_BAND, "n_trees")
+    bands = tested.groupBy(*MODEL).agg(
+        F.max(F.when(label.isNull(), forecast)).alias("last"),
+        F.count(label).alias("n_test"),
+        F.count_if(label.between(lower, upper)).alias("n_covered"),
+        F.avg(F.when(label.isNotNull(), upper - lower)).alias("mean_width"),
+    )
+    bands = bands.selectExpr(
+        *MODEL,
+        *("last.ts AS origin_ts", "last.target_ts AS forecast_ts", "last.prediction"),
+        *[f"last.{name}" for name in _BAND],
+        *("n_test", "n_covered", "mean_width", "last.n_trees"),
+    )
+    return opened.save(bands, f"{opened.folder('forest', sizes.forest)}/bands-{percent}")
+
+
+def dense_forecast(
+    spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL, **settings
+) -> DataFrame:
     """Fully connected networks with a shared trunk and a head per region."""
-    return network_forecast(spark, data_dir, "dense", **settings)
+    return network_forecast(spark, data_dir, "dense", sizes, **settings)
 
 
-def conv_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def conv_forecast(
+    spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL, **settings
+) -> DataFrame:
     """Causal convolutional networks with a head per region."""
-    return network_forecast(spark, data_dir, "conv", **settings)
+    return network_forecast(spark, data_dir, "conv", sizes, **settings)
 
 
-def conv_single_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def conv_single_forecast(
+    spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL, **settings
+) -> DataFrame:
     """Deeper causal convolutional networks for the deciding region alone."""
-    return network_forecast(spark, data_dir, "conv_single", **settings)
+    return network_forecast(spark, data_dir, "conv_single", sizes, **settings)
 
 
-def gru_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def gru_forecast(
+    spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL, **settings
+) -> DataFrame:
     """Gated recurrent networks for the deciding region alone."""
-    return network_forecast(spark, data_dir, "gru", **settings)
+    return network_forecast(spark, data_dir, "gru", sizes, **settings)
 
 
 def network_forecast(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    sizes: ModelSizes = COMPACT,
+    sizes: ModelSizes = FULL,
     warm_start: bool = False,
     **run,
 ) -> DataFrame:
@@ -95,21 +127,16 @@ def rolling_origin_validation(
 
 
 def network_preset_comparison(
-    spark: SparkSession,
-    data_dir: str,
-    sizes: ModelSizes = COMPACT,
-    horizons: tuple[int, ...] = (1, 24),
-    **run,
+    spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL, **run
 ) -> DataFrame:
     """Backtest every design, spare or in use, in every market; rank them by region and horizon.
 
     ``skill`` is the share of the squared error of the mean training price that a design saves.
     """
-    opened = Run(spark, data_dir, horizons=horizons, **run)
+    opened = Run(spark, data_dir, **run)
 
     def backtest(name: str) -> DataFrame:
-        _, tested = _predict_with_networks(opened, name, sizes, warm_start=False)
-        return tested.withColumn("design", F.lit(name))
+        return _test_networks(opened, name, sizes, False).withColumn("design", F.lit(name))
 
     tests = side_by_side(spark, backtest, list(sizes.networks))
     error, rivals = F.col("prediction") - F.col("label"), Window.partitionBy("region", "horizon")
@@ -129,16 +156,37 @@ def network_preset_comparison(
     )
 
 
-def run_linear(run: Run) -> Outcome:
-    """Fit, save and apply the run's linear models."""
-    timeline, folder = run.timeline, run.folder("linear")
-    models = run.save(fit_linear(timeline, _choose(run, LINEAR_FEATURE_COUNT)), f"{folder}/models")
-    forecasts = materialize(
+def linear_models(run: Run) -> DataFrame:
+    """Fit and save the run's linear models, unless they are saved already."""
+    fitted = fit_linear(run.timeline, _choose(run, LINEAR_FEATURE_COUNT))
+    return run.save(fitted, f"{run.folder('linear')}/models")
+
+
+def forest_models(run: Run, sizes: ModelSizes) -> DataFrame:
+    """Grow and save the run's forests that are not finished yet, and return all their groves."""
+    folder, batch = run.folder("forest", sizes.forest), sizes.horizons_per_batch
+    choices = run.save(_choose(run, FOREST_FEATURE_COUNT), f"{folder}/features")
+    path = f"{folder}/models"
+    return fit_forests(run.timeline, choices, sizes.forest, path, batch, sizes.bundles)
+
+
+def network_models(run: Run, name: str, sizes: ModelSizes, warm_start: bool = False) -> DataFrame:
+    """Train and save the run's networks of one design that are not finished yet, and return all."""
+    design, batch = sizes.networks[name], sizes.horizons_per_batch
+    timeline = run.timeline.select(NETWORK_INPUTS, design.regions)
+    path = f"{run.folder(name, design, warm_start)}/models"
+    return fit_networks(timeline, design, path, batch, warm_start, sizes.bundles)
+
+
+def forecast_linear(timeline: Timeline, models: DataFrame) -> DataFrame:
+    """Apply linear models to their series' last row. A model without pairs gives a row of nulls."""
+    model = [*timeline.keys, "region", "horizon"]
+    return (
         _origins(timeline)
-        .join(models, list(MODEL), "left")
+        .join(models, model, "left")
         .withColumn("prediction", linear_prediction(timeline.feature_names))
         .select(
-            *MODEL,
+            *model,
             "origin_ts",
             "forecast_ts",
             F.zeroifnull("n_train").alias("n_train"),
@@ -148,37 +196,32 @@ def run_linear(run: Run) -> Outcome:
             "test_mse",
         )
     )
-    return Outcome(forecasts, _report(run, folder, forecasts))
+
+
+def run_linear(run: Run) -> Outcome:
+    """Fit, save and apply the run's linear models."""
+    forecasts = materialize(forecast_linear(run.timeline, linear_models(run)))
+    return Outcome(forecasts, _report(run, run.folder("linear"), forecasts))
 
 
 def run_forests(run: Run, sizes: ModelSizes) -> Outcome:
     """Grow, save and apply the run's forests."""
-    timeline, folder = run.timeline, run.folder("forest", sizes.forest)
-    choices = run.save(_choose(run, FOREST_FEATURE_COUNT), f"{folder}/features")
-    forests = fit_forests(
-        timeline, choices, sizes.forest, f"{folder}/models", sizes.horizons_per_batch
-    )
-    return _conclude(run, folder, timeline, backtest_forests(timeline, sizes.forest, forests))
+    tested = backtest_forests(run.timeline, sizes.forest, forest_models(run, sizes))
+    return _conclude(run, run.folder("forest", sizes.forest), run.timeline, tested.drop(*_BAND))
 
 
 def run_networks(run: Run, name: str, sizes: ModelSizes, warm_start: bool = False) -> Outcome:
     """Train, save and apply the run's networks of one design."""
-    folder, tested = _predict_with_networks(run, name, sizes, warm_start)
-    timeline = run.timeline.select(NETWORK_INPUTS, sizes.networks[name].regions)
-    return _conclude(run, folder, timeline, tested)
+    design, tested = sizes.networks[name], _test_networks(run, name, sizes, warm_start)
+    timeline = run.timeline.select(NETWORK_INPUTS, design.regions)
+    return _conclude(run, run.folder(name, design, warm_start), timeline, tested)
 
 
-def _predict_with_networks(
-    run: Run, name: str, sizes: ModelSizes, warm_start: bool
-) -> tuple[str, DataFrame]:
-    design = sizes.networks[name]
+def _test_networks(run: Run, name: str, sizes: ModelSizes, warm_start: bool) -> DataFrame:
+    design, networks = sizes.networks[name], network_models(run, name, sizes, warm_start)
     timeline = run.timeline.select(NETWORK_INPUTS, design.regions)
-    folder = run.folder(name, design, warm_start)
-    networks = fit_networks(
-        timeline, design, f"{folder}/models", sizes.horizons_per_batch, warm_start
-    )
     n_weights = Network(design, len(NETWORK_INPUTS)).weights.size
-    return folder, backtest_networks(timeline, design, networks).withColumns(
+    return backtest_networks(timeline, design, networks).withColumns(
         {"epochs": F.lit(design.epochs), "n_weights": F.lit(n_weights).cast("long")}
     )
 
@@ -192,7 +235,8 @@ def _origins(timeline: Timeline) -> DataFrame:
     return (
         timeline.origins()
         .withColumn("region", F.explode(F.lit(list(timeline.regions))))
-        .selectExpr(*MODEL, "ts AS origin_ts", "label_ts AS forecast_ts", "features")
+        .withColumnsRenamed({"ts": "origin_ts", "label_ts": "forecast_ts"})
+        .drop("split_name", "label")
     )
 
 

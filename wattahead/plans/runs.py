@@ -1,25 +1,55 @@
 """A training run: its time, its folder, and the feature table that all its models share."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattahead.domain import ACTUAL, HORIZONS
+from wattahead.domain import ACTUAL, FEATURES, HORIZONS
 from wattahead.functions.times import wall_clock
+from wattahead.operators.features import Filler, complete_rows
+from wattahead.operators.gaps import fill_columns
 from wattahead.operators.splits import Split
 from wattahead.operators.timeline import Timeline
-from wattahead.plans.features import feature_table
+from wattahead.plans.features import join_feeds, snapshot
 from wattahead.session import output_dir
 from wattahead.sources.batches import BatchTable, save_once
-from wattahead.sources.tables import read_table
+from wattahead.sources.tables import fingerprint, read_table
 
 _FEATURE_SCHEMA = """
     market_id bigint, ts timestamp_ntz, features array<double>, prices array<double>,
     row_no bigint, n_rows bigint"""
 
+FEED_TABLES = ("datasets", "market_readings", "weather_readings")
+
+
+class FeatureSource(NamedTuple):
+    """How a run gets its complete table of prices and ``feature_names``.
+
+    ``build`` takes the session and the input folder, and reads only ``tables``. A saved table is
+    reused while those and ``name`` stay the same.
+    """
+
+    name: str
+    build: Callable[[SparkSession, str], DataFrame]
+    feature_names: Sequence[str] = FEATURES
+    tables: Sequence[str] = FEED_TABLES
+
+
+def from_feeds(
+    period_type: str | None = ACTUAL, own_anchors: bool = False, fill: Filler = fill_columns
+) -> FeatureSource:
+    """The table of the raw feeds. With ``own_anchors``, each lies on its own anchor's timeline."""
+
+    def build(spark: SparkSession, data_dir: str) -> DataFrame:
+        unfilled = (join_feeds if own_anchors else snapshot)(spark, data_dir, period_type)
+        return complete_rows(unfilled, fill)
+
+    return FeatureSource(repr((period_type, own_anchors, fill.__name__)), build)
+
 
 def newest_arrival(spark: SparkSession, data_dir: str) -> datetime:
     """When the latest reading came in, which is the time that a run on this data speaks for."""
@@ -38,11 +68,12 @@ def run_folder(out_dir: str, run_at: datetime) -> str:
 class Run:
     """A run, started or resumed. Its features are built, validated and saved once, at the start.
 
-    ``run_at`` defaults to the newest arrival. So the same command resumes while the data is
-    unchanged, and starts a new run once more has come in.
+    ``run_at`` defaults to the newest arrival, and folders are also named by a fingerprint of the
+    input files. So the same command resumes while those are unchanged, and otherwise starts anew.
 
     ``period_type`` is that of the target prices, and None mixes all of them. ``same_time`` chooses
-    features by their correlation with the same hour's price instead of the later one.
+    features by their correlation with the same hour's price instead of the later one. A ``source``
+    replaces the usual feature table.
     """
 
     def __init__(
@@ -55,6 +86,7 @@ class Run:
         split: Split = Split(),
         period_type: str | None = ACTUAL,
         same_time: bool = False,
+        source: FeatureSource | None = None,
     ) -> None:
         if not horizons or min(horizons) < 1:
             raise ValueError(f"Horizons must be at least 1, not {list(horizons)}")
@@ -64,13 +96,15 @@ class Run:
         self.run_at = run_at or newest_arrival(spark, data_dir)
         self.same_time = same_time
         horizons = tuple(sorted(set(horizons)))
-        self._settings = horizons, split, period_type, same_time
+        source = source or from_feeds(period_type)
+        files = fingerprint(spark, data_dir, source.tables)
+        self._settings = horizons, split, same_time, source.name, files
 
+        settings = {"feature_names": source.feature_names, "horizons": horizons, "split": split}
         features = BatchTable(spark, self.folder("features"), _FEATURE_SCHEMA)
         if not features.names():
-            built = Timeline.of(feature_table(spark, data_dir, period_type))
-            features.write(built.validated().rows)
-        self.timeline = Timeline(features.read(), horizons=horizons, split=split)
+            features.write(Timeline.of(source.build(spark, data_dir), **settings).validated().rows)
+        self.timeline = Timeline(features.read(), **settings)
 
     def folder(self, name: str, *settings: object) -> str:
         """The folder of one of the run's results. Other settings give another folder."""

@@ -1,21 +1,31 @@
 """CSV snapshots of the feature table: a header of names, then one line per hour, time first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattahead.functions.names import quoted
+from wattahead.domain import REGIONS, TARGETS
+from wattahead.functions.arrays import positions_in
+from wattahead.functions.names import quoted, regional
 from wattahead.functions.numbers import parse_number
 from wattahead.functions.times import YEAR_FIRST, parse_timestamp
 from wattahead.operators.features import MARKET, split_targets
 from wattahead.operators.joins import join_summary
 from wattahead.operators.windows import running_totals
 from wattahead.sources.batches import save_edition
+from wattahead.sources.responses import WEATHER_SPELLINGS
 from wattahead.sources.text import fields_of, lines_of
 
 KINDS = ("features", "targets")
 HISTORY = ("market_id", "kind")
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
+# The features that older downloads hold: each one's spelling there, and its name here.
+_SAVED_SIGNALS = {"scheduledGeneration": "scheduled_generation", **WEATHER_SPELLINGS}
+SAVED_FEATURES = tuple(regional(name, r) for name in _SAVED_SIGNALS.values() for r in REGIONS)
+_SAVED_HEADERS = [f"targets:price_{region}" for region in REGIONS] + [
+    f"features:{spelling}_{region}" for spelling in _SAVED_SIGNALS for region in REGIONS
+]
+
 
 def write_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
     """Save features and targets as two CSV tables, and return them read back side by side."""
@@ -51,10 +61,7 @@ def stitch(files: DataFrame, lines: DataFrame) -> DataFrame:
     Every line gets every column that any header of its history names, null where its own file
     lacks it. Overlapping hours are all kept.
     """
-    header = fields_of(F.regexp_extract("body", r"\A([^\n]*?)(\r?\n|\z)", 1))
-    headers = files.select(
-        *HISTORY, "snapshot_id", F.slice(header, 2, F.array_size(header)).alias("own")
-    )
+    headers = files.select(*HISTORY, "snapshot_id", _header_names().alias("own"))
     # One list per history, as long as its stitched table is wide.
     known_names = (
         headers.select(*HISTORY, F.explode("own").alias("name"))
@@ -80,3 +87,37 @@ def stitch(files: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("reading", parse_number(F.get("fields", "position")))
         .select(*HISTORY, "snapshot_id", "ts", "ts_rank", "column_name", "reading")
     )
+
+
+def extend(current: DataFrame, files: DataFrame) -> DataFrame:
+    """Lay the ``current`` snapshot's prices and ``SAVED_FEATURES`` over those in older files.
+
+    A missing value takes the mean of its numbers in the latest file that has any for it.
+    ``is_restored`` marks the times that only the files know.
+    """
+    names = (*TARGETS, *SAVED_FEATURES)
+    labelled = F.transform(_header_names(), lambda name: F.concat_ws(":", "kind", name))
+    layouts = files.select(
+        "snapshot_id", "saved_at", positions_in(labelled, _SAVED_HEADERS).alias("positions")
+    )
+    lines = parse_snapshots(files).where(F.col("reason").isNull()).join(layouts, "snapshot_id")
+    cell = [*MARKET, "ts", "position"]
+    saved = (
+        lines.select("*", F.posexplode("positions").alias("field", "position"))
+        .withColumn("reading", parse_number(F.get("fields", F.col("field") + 1)))
+        .where("position IS NOT NULL AND reading IS NOT NULL")
+        .groupBy(*cell, "saved_at", "snapshot_id")
+        .agg(F.avg("reading").alias("reading"))
+        .groupBy(*cell)
+        .agg(F.max_by("reading", F.struct("saved_at", "snapshot_id")).alias("reading"))
+        .groupBy(*MARKET, "ts")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "reading"))).alias("saved"))
+    )
+    both = current.withColumn("is_current", F.lit(True)).join(saved, [*MARKET, "ts"], "full")
+    values = [f"coalesce({name}, saved[{i}]) AS {name}" for i, name in enumerate(names)]
+    return both.selectExpr(*MARKET, "ts", *values, "is_current IS NULL AS is_restored")
+
+
+def _header_names() -> Column:
+    header = fields_of(F.regexp_extract("body", r"\A([^\n]*?)(\r?\n|\z)", 1))
+    return F.slice(header, 2, F.array_size(header))
