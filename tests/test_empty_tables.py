@@ -2,7 +2,7 @@
 
 import pytest
 
-from wattahead.plans import ingestion, pooled, production, publishing, scoring
+from wattahead.plans import history, ingestion, pooled, production, publishing, scoring
 from wattahead.streaming import jobs
 
 
@@ -14,6 +14,7 @@ from wattahead.streaming import jobs
         ingestion.refresh_hourly_table,
         publishing.encode_records,
         publishing.write_forecasts,
+        history.point_in_time_backtest,
         pooled.training_history,
         pooled.forest_backtest_pooled,
         production.forecast_and_select,

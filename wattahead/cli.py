@@ -4,18 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from wattahead.domain import DECIDING_REGION, HORIZONS, REGIONS
-from wattahead.models.sizes import COMPACT, FULL, ModelSizes
+from wattahead.models.sizes import COMPACT, EIGHTH, FULL, ModelSizes
 from wattahead.plans import (
     accuracy,
     audits,
     features,
     forecasting,
+    history,
     ingestion,
     pooled,
     prices,
@@ -23,16 +23,17 @@ from wattahead.plans import (
     publishing,
     scoring,
     series,
+    serving,
 )
 from wattahead.plans.runs import Run
 from wattahead.session import build_session
 from wattahead.sources.batches import BatchTable
 from wattahead.streaming import jobs as streams
 
-PRESETS = {"full": FULL, "compact": COMPACT}
+PRESETS = {"full": FULL, "eighth": EIGHTH, "compact": COMPACT}
 _JOB_MODULES = (
     *(ingestion, audits, series, features, prices),
-    *(forecasting, pooled, production, scoring, accuracy, publishing, streams),
+    *(forecasting, history, pooled, production, serving, scoring, accuracy, publishing, streams),
 )
 
 
@@ -89,6 +90,8 @@ def _run_job(args: argparse.Namespace) -> None:
     spec = inspect.getfullargspec(job)
     out_dir = f"{args.output_dir}/{args.job}"
     options = {"out_dir": out_dir} if "out_dir" in spec.args or spec.varkw else {}
+    wanted = {"sizes": _sizes(args), "epochs": args.epochs, "until": args.until}
+    options |= {name: value for name, value in wanted.items() if value and name in spec.args}
     rows = job(spark, args.input_dir, **options)
     result = BatchTable(spark, f"{out_dir}/result", rows.schema)
     print(result.folder_of(result.write(rows)))
@@ -103,15 +106,18 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser.add_argument
 
+    def add_sizes(add: Callable) -> None:
+        add("--sizes", choices=PRESETS, default="full", help="model sizes to start from")
+        add("--trees", type=_positive, help="trees per forest")
+        add("--width", type=float, default=1.0, help="factor on the networks' hidden units")
+        add("--epochs", type=_positive, help="epochs of every network")
+
     add = command("forecast", _forecast, "backtest six models and publish the best forecast")
     add("input_dir", help="folder with datasets, market_readings and weather_readings")
     add("output_dir", help="folder for runs and published forecasts")
     add("--deciding-region", choices=REGIONS, default=DECIDING_REGION)
     add("--horizons", type=_positive, default=max(HORIZONS), help="hours to forecast")
-    add("--sizes", choices=PRESETS, default="full", help="model sizes to start from")
-    add("--trees", type=_positive, help="trees per forest")
-    add("--width", type=float, default=1.0, help="factor on the networks' hidden units")
-    add("--epochs", type=_positive, help="epochs of every network")
+    add_sizes(add)
     add("--warm-start", action="store_true", help="start each horizon from the one before")
     add("--run-at", type=datetime.fromisoformat, help="run time; by default the newest arrival")
 
@@ -121,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=find_jobs(), metavar="job", help="a name from the list of jobs")
     add("input_dir", help="folder of input tables")
     add("output_dir", help="the job's tables and result go to a subfolder named after it")
+    add_sizes(add)
+    add("--until", type=date.fromisoformat, help="load only the weeks that ended before this day")
     return parser
 
 
@@ -131,11 +139,4 @@ def _positive(text: str) -> int:
 
 
 def _sizes(args: argparse.Namespace) -> ModelSizes:
-    preset = PRESETS[args.sizes]
-    return replace(
-        preset,
-        forest=replace(preset.forest, n_trees=args.trees or preset.forest.n_trees),
-        networks={
-            name: design.sized(args.width, args.epochs) for name, design in preset.networks.items()
-        },
-    )
+    return PRESETS[args.sizes].resized(args.trees, args.width, args.epochs)
