@@ -78,7 +78,9 @@ def test_odd_rows(spark, model):
     assert secrets.scan_secrets(documents(spark, []), model).collect() == []
 
 
-def test_without_findings_nothing_is_removed(spark):
-    findings = secrets.find_candidates(documents(spark, [])).withColumn("is_secret", F.lit(True))
-    scan = secrets.scan_secrets(planted(spark, 0, 5), secrets.fit_secrets(findings, []))
-    assert [row.is_secret for row in scan.collect()] == [True] * 5
+@pytest.mark.parametrize("verdict, flagged", [(None, True), (True, True), (False, False)])
+def test_findings_with_no_verdicts_or_only_one(spark, verdict, flagged):
+    docs = planted(spark, 0, 5)
+    findings = secrets.find_candidates(docs).withColumn("is_secret", F.lit(verdict).cast("boolean"))
+    scan = secrets.scan_secrets(docs, secrets.fit_secrets(findings, [], trees=3))
+    assert [row.is_secret for row in scan.collect()] == [flagged] * 5

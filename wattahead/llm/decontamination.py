@@ -8,6 +8,7 @@ a query. Case, punctuation and line breaks are ignored throughout.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,8 @@ from wattahead.llm.batches import (
     text_function,
     utf8,
 )
-from wattahead.llm.columns import spare_name
+from wattahead.llm.columns import spare_name, unpack_row
+from wattahead.llm.tables import whole_text
 from wattahead.llm.wand import Postings, build_postings, retrieve
 from wattahead.operators.joins import join_summary
 from wattahead.session import materialize
@@ -103,23 +105,31 @@ def find_leaks(
     count once, and an item of under ``min_words`` words is too short to be told from chance. The
     overlap of a missing part is null. A null text leaks nothing.
 
-    Documents are never shuffled. The index is broadcast in parts of about ``index_bytes`` of item
-    text, scored by the statistics of all items. Each further part costs one pass over the texts.
+    The index is broadcast in parts of about ``index_bytes`` of item text, scored by the statistics
+    of all items. With one part, documents are not shuffled. Each further part costs a pass over the
+    texts, and what those passes find is joined back once.
     """
     items = materialize(_item_words(items))
     totals = items.agg(F.count("*"), F.avg(F.size("words") - 1), F.sum("bytes")).first()
     n_items, mean_terms, n_bytes = (total or 0 for total in totals)
-    n_parts = -(-n_bytes // index_bytes)
+    n_parts = n_bytes // index_bytes + 1
     weighted = _weigh(items, n_items, mean_terms, matching)
 
-    name = spare_name(docs, "leaks")
-    docs = docs.withColumn(name, F.array().cast(LEAKS))
-    for part in range(n_parts):
-        index = _load(weighted.where(F.pmod(F.xxhash64("item"), n_parts) == part).toArrow())
-        docs = materialize(docs) if part else docs
-        docs = docs.withColumn(name, F.concat(name, _search(docs, index, matching)))
-    docs = docs.withColumn(output, F.sort_array(name))
-    return docs if name == output else docs.drop(name)
+    def search(part: int) -> Column:
+        own = weighted.where(F.pmod(F.xxhash64("item"), n_parts) == part)
+        return _search(docs, _load(own.toArrow()), matching)
+
+    if n_parts == 1:
+        return docs.withColumn(output, F.sort_array(search(0)))
+    key, more = (spare_name(docs, f"{output}_{name}") for name in ("key", "more"))
+    keyed = docs.withColumn(key, F.md5(whole_text()))
+    passes = [keyed.select(key, F.explode(search(part)).alias(more)) for part in range(1, n_parts)]
+    found = reduce(DataFrame.union, map(materialize, passes))
+    gathered = found.groupBy(key).agg(F.collect_set(more).alias(more))
+    packed = keyed.select(key, "text", F.struct("*").alias("row"))
+    leaks = F.concat(search(0), F.coalesce(more, F.array().cast(LEAKS)))
+    joined = join_summary(packed, gathered, [key], "left")
+    return unpack_row(joined, **{output: F.sort_array(leaks)}).drop(key)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -62,9 +62,10 @@ def text_statistics() -> Column:
 def apply_rules(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Return ``doc_id``, the ``STATISTICS``, ``base_failed``, ``anomaly`` and ``kept`` per row.
 
-    A text fails the base rules if it is too short, as a null one is, or too repetitive. The others
-    are kept up to an ``anomaly_limit``: the one that agrees best with ``quality`` over all of
-    ``labels``. Without usable labels there is no limit. Null and repeated ids get results like any
+    A text fails the base rules if it is too short, as a null one is, or too repetitive. Of the
+    others, the forest sees a sample of those whose ``quality`` is 1 in ``labels``, so that common
+    junk cannot pass for normal. Texts are kept up to the ``anomaly_limit`` that agrees best with
+    all labels; without bad labels there is no limit. Null and repeated ids get results like any
     other, an id's repeated labels are averaged, and other columns are ignored.
     """
     counted = docs.select("doc_id", F.xxhash64(whole_text()).alias("draw"), text_statistics())
