@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattahead.domain import ACTUAL, FORECAST, MARKET_SIGNALS, MEASURED_FEATURES, TARGETS
+from wattahead.domain import (
+    ACTUAL,
+    FORECAST,
+    MARKET_SIGNALS,
+    MEASURED_FEATURES,
+    REGIONS,
+    SIGNALS,
+    TARGETS,
+)
 from wattahead.functions import metrics
 from wattahead.functions.numbers import is_finite
 from wattahead.functions.times import steps_after
@@ -38,6 +46,7 @@ from wattahead.streaming.state import (
 )
 
 REGION_KEYS = "market_id bigint, region string"
+_REGION_PLACES = {region: 1 << i * len(SIGNALS) for i, region in enumerate(REGIONS)}
 
 
 class CleanReadings:
@@ -214,7 +223,7 @@ class LiveForecasts:
         self._starts = KeyedTable(
             spark,
             f"{path}/starts",
-            "market_id bigint, needed_from timestamp_ntz",
+            "market_id bigint, first_ts timestamp_ntz, seen bigint, needed_from timestamp_ntz",
             key=MARKET,
             compact_by=MARKET,
         )
@@ -230,8 +239,8 @@ class LiveForecasts:
     def apply(self, feeds: DataFrame, batch: str) -> None:
         """Merge a batch of stacked feeds into the hourly means, and forecast its markets."""
         self._hourly.apply(feeds, batch)
-        touched = self._hourly.table.read_batch(batch).select(*MARKET).distinct()
-        snapshot = materialize(snapshot_of_hours(self._needed_hours(touched)))
+        markets = materialize(self._progress(self._hourly.table.read_batch(batch)))
+        snapshot = materialize(snapshot_of_hours(self._needed_hours(markets)))
         origins = latest_row(feature_vectors(complete_rows(snapshot)), MARKET)
         forecasts = apply_linear(self._models, origins).withColumnRenamed("ts", "origin_ts")
         self.table.write(forecasts, batch)
@@ -239,18 +248,40 @@ class LiveForecasts:
         # No fill looks back past two fully observed rows, and the first of those needs only the
         # hour before it. Readings never disappear, so nothing earlier will matter again.
         observed = drop_incomplete(snapshot, MEASURED_FEATURES + TARGETS)
-        needed_from = steps_after(F.lag("ts").over(by_time(MARKET)), -1).alias("needed_from")
-        self._starts.write(latest_row(observed.select(*MARKET, "ts", needed_from), MARKET), batch)
+        start = steps_after(F.lag("ts").over(by_time(MARKET)), -1).alias("start")
+        starts = latest_row(observed.select(*MARKET, "ts", start), MARKET)
+        moved = markets.join(starts, list(MARKET), "left")
+        self._starts.write(moved.withColumn("needed_from", F.nvl("start", "needed_from")), batch)
+
+    def _progress(self, hours: DataFrame) -> DataFrame:
+        """The state of the markets with new hours. ``seen`` has a bit per region and signal."""
+        known = sum(F.col(name).isNotNull().cast("long") * 2**i for i, name in enumerate(SIGNALS))
+        place = F.create_map(*[F.lit(x) for pair in _REGION_PLACES.items() for x in pair])
+        news = hours.select(*MARKET, F.col("ts").alias("first_ts"), known * place[F.col("region")])
+        earlier = self._starts.read(lambda stored: among(stored, hours.select(*MARKET)))
+        return (
+            earlier.union(news.withColumn("needed_from", F.lit(None)))
+            .groupBy(*MARKET)
+            .agg(
+                F.min("first_ts").alias("first_ts"),
+                F.bit_or("seen").alias("seen"),
+                F.max("needed_from").alias("needed_from"),
+            )
+        )
 
     def _needed_hours(self, markets: DataFrame) -> DataFrame:
-        """The markets' hourly means from ``needed_from`` on, or all where that is not known yet."""
-        starts = markets.join(self._starts.read(), list(MARKET), "left")
-        earliest = starts.orderBy(F.asc_nulls_first("needed_from")).first()
+        """The markets' hourly means from ``needed_from`` on, or from their first hour until then.
+
+        A market with a sensor that has never worked cannot have a complete hour, and is not read.
+        """
+        starts = markets.where(F.bit_count("seen") == len(REGIONS) * len(SIGNALS)).select(
+            *MARKET, F.coalesce("needed_from", "first_ts").alias("start")
+        )
+        month = starts.agg(F.trunc(F.min("start").cast("date"), "month")).first()[0]
 
         def narrow(stored: DataFrame) -> DataFrame:
-            if earliest and earliest.needed_from:
-                stored = stored.where(F.col("month") >= earliest.needed_from.date().replace(day=1))
-            return stored.join(starts, list(MARKET)).where("ts >= coalesce(needed_from, ts)")
+            recent = stored.where(F.col("month") >= month)
+            return recent.join(starts, list(MARKET)).where("ts >= start")
 
         return self._hourly.table.read(narrow)
 
