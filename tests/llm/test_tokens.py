@@ -21,7 +21,8 @@ from tests.llm.corpus import (
     sample_rows,
     tokenizer,
 )
-from wattahead.llm import jobs, token_store, tokens
+from wattahead.llm import __main__ as command_line
+from wattahead.llm import token_store, tokens
 
 PIECES = [*"  \n\n\t\r.,!'×é日😀7\x1c\x85\xa0\u2003\u3000\u1680", "the", "'s", "Éa", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".join), max_size=4)
@@ -41,13 +42,16 @@ def test_cached_words_give_the_ids_of_whole_texts(encoders, texts):
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-def test_the_sample_corpus_is_read_back_in_order(spark, out_dir):
+def test_the_sample_corpus_is_read_back_in_order(spark, out_dir, monkeypatch):
     expected, start = [], 0
     for doc_id, text in sorted(sample_rows()):
         ids = np.array([*ids_of(text), 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(map(tuple, jobs.stored_tokens(spark, SAMPLE_DIR, out_dir).collect())) == expected
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["stored_tokens", SAMPLE_DIR, out_dir])
+    result = spark.read.parquet(f"{out_dir}/stored_tokens/result")
+    assert sorted(map(tuple, result.collect())) == expected
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
