@@ -13,7 +13,7 @@ Everything here is Spark SQL.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattahead.llm.columns import unpack_row
@@ -71,15 +71,10 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     unsafe = _disclosures(docs, exposed, near, policy).where(
         F.col("disclosure") >= policy.max_disclosure
     )
-    forms = (
-        join_summary(near, unsafe, ["entity", "form"], "left_semi")
-        .groupBy("number")
-        .agg(F.collect_set("form").alias("forms"))
-    )
-    text = F.col("row.text")
-    marked = exposed.join(forms, "number", "left").select(
-        "row", _all_spans(text, F.col("found"), F.col("forms"), policy).alias("spans")
-    )
+    unsafe = join_summary(near, unsafe, ["entity", "form"], "left_semi")
+    terms = _term_spans(exposed, materialize(unsafe.select("number", "form").distinct()), policy)
+    text, spans = F.col("row.text"), _all_spans(F.col("found"), F.col("terms"))
+    marked = exposed.join(terms, "number", "left").select("row", spans.alias("spans"))
     changed = marked.withColumn("sanitized_text", replace_spans(text, F.col("spans")))
     clean = found.where(F.size("found") == 0).select("row", F.array().cast(SPANS), text)
     results = changed.union(clean)
@@ -209,21 +204,32 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, near: DataFrame, policy: P
     return counted.select("entity", "form", F.try_divide(shared, information).alias("disclosure"))
 
 
-def _all_spans(text: Column, found: Column, forms: Column, policy: Policy) -> Column:
-    """Merge the entities with the occurrences of unsafe ``forms`` that lie outside them."""
+def _term_spans(exposed: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFrame:
+    """List where each document's ``unsafe`` terms occur, with their replacements as ``value``."""
+    form, term = F.col("form"), F.col("value")
+    has_unsafe_stem = F.bool_or(form.endswith("*")).over(
+        Window.partitionBy("number", _stem(form, policy))
+    )
+    is_vague = (F.length(form) > policy.stem_chars) & ~has_unsafe_stem
+    span = F.struct(
+        "start",
+        F.lit(len(PATTERNS) + len(policy.more_patterns)).alias("rank"),
+        "end",
+        F.lit(TERM_KIND).alias("kind"),
+        F.when(F.col("is_vague"), _stem(term, policy)).otherwise("[REMOVED]").alias("value"),
+    )
+    return (
+        exposed.join(unsafe, "number", "left_semi")
+        .select("number", F.inline(find_spans(F.col("row.text"), _TERM)))
+        .withColumn("form", F.lower(term))
+        .join(unsafe.withColumn("is_vague", is_vague), ["number", "form"])
+        .groupBy("number")
+        .agg(F.collect_list(span).alias("terms"))
+    )
+
 
-    def as_term(span: Column) -> Column:
-        term = span["value"]
-        is_vague = (F.length(term) > policy.stem_chars) & ~F.array_contains(
-            forms, _stem(F.lower(term), policy)
-        )
-        return F.struct(
-            span["start"].alias("start"),
-            F.lit(len(PATTERNS) + len(policy.more_patterns)).alias("rank"),
-            span["end"].alias("end"),
-            F.lit(TERM_KIND).alias("kind"),
-            F.when(is_vague, _stem(term, policy)).otherwise("[REMOVED]").alias("value"),
-        )
+def _all_spans(found: Column, terms: Column) -> Column:
+    """Merge a document's entities with those of its unsafe terms that lie outside them."""
 
     def outside_entities(spans: Column) -> Column:
         return bind(
@@ -238,7 +244,5 @@ def _all_spans(text: Column, found: Column, forms: Column, policy: Policy) -> Co
         replacement = F.when(span["kind"] == TERM_KIND, span["value"]).otherwise(tag)
         return F.struct(span["kind"], span["start"], span["end"], replacement)
 
-    terms = find_spans(F.when(forms.isNotNull(), text).otherwise(""), _TERM)
-    unsafe = F.filter(terms, lambda span: F.array_contains(forms, F.lower(span["value"])))
-    merged = F.sort_array(F.concat(found, F.transform(unsafe, as_term)))
+    merged = F.coalesce(F.sort_array(F.concat(found, terms)), found)
     return F.transform(bind(merged, outside_entities), public).cast(SPANS)
