@@ -131,6 +131,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _grams(texts: pa.Array) -> _Grams:
     data, offsets = _letters(texts)
+    # Row and bucket share 32 bits, which leaves room for four times ``SLICE_ROWS``.
     row = owners(offsets).astype(np.uint32) << _HASH_BITS
     gram, keys = np.zeros(len(data) + 1, np.uint32), []
     for last in range(_LONGEST_GRAM):
@@ -167,7 +168,8 @@ def _train(texts: pa.Array, labels: list[str]) -> LanguageModel:
 
     weights = np.zeros((code.shape[1], 1 << _HASH_BITS), np.float32)
     squares = np.full_like(weights, 0.01)
-    for batch in np.array_split(training, len(training) // _BATCH + 1) * _EPOCHS * bool(labels):
+    batches = [training[start : start + _BATCH] for start in range(0, len(training), _BATCH)]
+    for batch in batches * _EPOCHS:
         grams, wanted = _grams(snippets.take(batch)), code[classes[batch]]
         pull = (wanted - np.tanh(_margins(weights, grams) / 2)) * balance[classes[batch], None]
         touched, slot = np.unique(grams.buckets, return_inverse=True)

@@ -68,8 +68,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> D
     all labels; without bad labels there is no limit. Null and repeated ids get results like any
     other, an id's repeated labels are averaged, and other columns are ignored.
     """
-    counted = docs.select("doc_id", F.xxhash64(whole_text()).alias("draw"), text_statistics())
-    counted = counted.toDF("doc_id", "draw", "counts").select("doc_id", "draw", "counts.*")
+    draw, counts = F.xxhash64(whole_text()).alias("draw"), text_statistics().alias("counts")
+    counted = docs.select("doc_id", draw, counts).select("doc_id", "draw", "counts.*")
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
