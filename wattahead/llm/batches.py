@@ -1,4 +1,4 @@
-"""Run NumPy over a column of texts, a few megabytes at a time."""
+"""Run NumPy over a column of texts, a bounded slice at a time."""
 
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
@@ -7,13 +7,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1_500_000
 SLICE_ROWS = 4096
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has a limit of its own.
+
+    Spark's default lets in 10,000 texts, and holds several copies of them outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, *beside: pa.Array) -> Iterator[slice]:
@@ -31,6 +47,7 @@ def text_function(kernel: Callable[[pa.Array], Mapping], fields: str) -> Column:
 
     The kernel sees bounded slices of ``text``, with nulls made empty.
     """
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattahead.llm.batches import bounds, number, slices, text_function, utf8
+from wattahead.llm.batches import bounds, map_texts, number, slices, text_function, utf8
 from wattahead.llm.columns import with_fields
 from wattahead.llm.tables import whole_text
 from wattahead.session import materialize
@@ -38,7 +38,7 @@ _ODDS_UNIT = np.float32(1 / 256)
 _BIT = np.arange(8)[:, None]
 _CHUNK_BITS = 14
 _GRAMS_AT_ONCE = 2000
-_GRAMS_HELD = 2_000_000
+_GRAMS_HELD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ def count_grams(docs: DataFrame, mixing: Mixing) -> DataFrame:
                     held = []
         yield from _merged(held) if held else ()
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "gram long, count long")
+    partial = map_texts(docs.select(whole_text().alias("text")), count, "gram long, count long")
     return partial.groupBy("gram").agg(F.sum("count").alias("count"))
 
 

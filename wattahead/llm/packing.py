@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattahead.llm.batches import owners, slices
+from wattahead.llm.batches import map_texts, owners, slices
 from wattahead.llm.tables import whole_text
 from wattahead.llm.tokens import ENCODED_BYTES, TOKEN, append_end, encode, share_tokenizer
 
@@ -97,7 +97,7 @@ def pack_examples(
         whole_text().alias("text"),
     ).sortWithinPartitions(F.xxhash64("doc_id", "prompt", "text"))
     first_sequence = F.shiftleft(F.spark_partition_id().cast("long"), _SEQUENCE_BITS)
-    return examples.withColumn("first_sequence", first_sequence).mapInArrow(pack_partition, PIECES)
+    return map_texts(examples.withColumn("first_sequence", first_sequence), pack_partition, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

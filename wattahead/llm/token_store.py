@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattahead.llm.batches import bounds, slices
+from wattahead.llm.batches import bounds, map_texts, slices
 from wattahead.llm.tables import whole_text
 from wattahead.llm.tokens import ENCODED_BYTES, TOKEN, append_end, encode, share_tokenizer
 
@@ -89,7 +89,7 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     ordered = ranged.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    ordered.mapInArrow(encode_shard, TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
+    map_texts(ordered, encode_shard, TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
 
     totals = (
         spark.read.schema(TOKENS)
@@ -135,4 +135,4 @@ def checksums(tokens: DataFrame) -> DataFrame:
             yield batch.drop_columns("token_ids").append_column("ids_crc32", sums)
 
     stored = tokens.select("doc_id", "start", "n_tokens", "token_ids")
-    return stored.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_texts(stored, digest, "doc_id long, start long, n_tokens long, ids_crc32 long")

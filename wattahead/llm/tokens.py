@@ -17,7 +17,7 @@ from wattahead.llm.batches import as_list, strings, utf8
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 # How much text to encode at once. The more, the fewer of its words are distinct.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 3 << 20
 
 _CACHED_WORDS = 600_000
 _CACHED_WORD_CHARS = 32

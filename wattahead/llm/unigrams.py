@@ -9,7 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattahead.llm.batches import as_list, bounds, run_sums, slices, split_words, text_function
+from wattahead.llm.batches import (
+    as_list,
+    bounds,
+    map_texts,
+    run_sums,
+    slices,
+    split_words,
+    text_function,
+)
 from wattahead.llm.columns import unpack_row, with_fields
 from wattahead.llm.tables import whole_text
 from wattahead.session import materialize
@@ -18,7 +26,7 @@ from wattahead.session import materialize
 END = " "
 
 _COMMON_TOKEN_BYTES = 40
-_COUNTED_AT_ONCE = 12 << 20
+_COUNTED_AT_ONCE = 6 << 20
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -32,7 +40,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                 counts = np.append(np.bincount(words.codes), len(words.offsets) - 1)
                 yield pa.record_batch({"token": tokens, "count": counts})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "token string, count long")
+    partial = map_texts(docs.select(whole_text().alias("text")), count, "token string, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
