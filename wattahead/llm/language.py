@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattahead.llm.batches import bounds, owners, run_sums, slices, text_function, utf8
 from wattahead.llm.columns import with_fields
 from wattahead.llm.sampling import fetch_sample, text_keys
+from wattahead.llm.top import may_be_lowest
 from wattahead.session import materialize
 
 UNDETERMINED = "und"
@@ -71,11 +72,9 @@ def fit_languages(
         raise ValueError(f"lang has {n_languages} values; at most {MAX_LANGUAGES} are supported")
 
     # Thinning by hash first leaves the window a few times the quota of even the largest language.
-    draw = F.shiftrightunsigned("text_key", 1) / 2.0**63
-    thinned = keys.join(F.broadcast(sizes), "label").where(
-        draw * F.col("count") <= 2 * texts_per_language + 50
-    )
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text_key"))
+    is_low = may_be_lowest(F.col("text_key"), texts_per_language, F.col("count"))
+    thinned = keys.join(F.broadcast(sizes), "label").where(is_low)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("text_key"))
     turns = thinned.withColumn("turn", turn).where(F.col("turn") <= texts_per_language)
     quota = n_languages * texts_per_language
     return _train(*fetch_sample(usable, turns.orderBy("turn", "label"), quota, max_bytes))

@@ -29,6 +29,7 @@ from wattahead.llm.columns import with_fields
 from wattahead.llm.rules import SYMBOLS, repeated_words
 from wattahead.llm.sampling import fetch_sample, text_keys
 from wattahead.llm.tables import quality_labels
+from wattahead.llm.top import lowest_hashes
 from wattahead.operators.joins import join_summary
 
 # A passage is described by the share of its words that hold a character of each of these groups.
@@ -79,7 +80,7 @@ def fit_quality(
     """
     labelled = join_summary(text_keys(docs, "doc_id"), quality_labels(labels), ["doc_id"])
     distinct = labelled.groupBy("text_key", "size").agg(F.round(F.avg("label"), 6).alias("label"))
-    ordered = distinct.orderBy("text_key")
+    ordered = lowest_hashes(distinct, "text_key", training.max_texts)
     texts, targets = fetch_sample(docs, ordered, training.max_texts, training.max_bytes)
     described = [describe_passages(texts[part], training.passage_words) for part in slices(texts)]
     if not described:

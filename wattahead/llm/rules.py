@@ -19,6 +19,7 @@ from wattahead.llm.batches import (
 )
 from wattahead.llm.isolation import grow_forest
 from wattahead.llm.tables import quality_labels, whole_text
+from wattahead.llm.top import lowest_hashes
 from wattahead.operators.joins import join_summary
 from wattahead.session import materialize
 
@@ -77,8 +78,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, rules: Rules = Rules()) -> D
     labelled = join_summary(counted.where(~failed), quality_labels(labels), ["doc_id"])
 
     distinct = labelled.groupBy("draw", *STATISTICS).agg(F.avg("label").alias("label"))
-    sample = distinct.where(F.col("label") >= 0.5).orderBy("draw")
-    sample = sample.limit(rules.trees * rules.rows_per_tree).select(_ratios()).toArrow()
+    good = distinct.where(F.col("label") >= 0.5)
+    sample = lowest_hashes(good, "draw", rules.trees * rules.rows_per_tree)
+    sample = sample.select(_ratios()).toArrow()
     forest = grow_forest(_matrix(sample.columns), rules.trees, rules.rows_per_tree, rules.seed)
 
     @F.arrow_udf("double")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wattahead.llm.spans import bind, find_spans, with_slicer
 from wattahead.llm.tables import whole_text
+from wattahead.llm.top import lowest_hashes, most_frequent
 from wattahead.session import materialize
 
 # Words that introduce a credential, and words that introduce a harmless string of the same look.
@@ -52,7 +53,7 @@ def common_words(docs: DataFrame, size: int = 5000) -> list[str]:
     spelled = docs.select(F.explode(words).alias("word")).groupBy("word").count()
     plain = spelled.where(F.col("word").rlike("^[A-Za-z]{3,12}$"))
     counted = plain.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").take(size)]
+    return [row.word for row in most_frequent(materialize(counted), "word", size).collect()]
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -137,7 +138,7 @@ def fit_secrets(
     """
     columns = ["candidate", "before", "after", "path", "is_secret"]
     reviewed = findings.select(columns).where(F.col("is_secret").isNotNull()).distinct()
-    sample = reviewed.orderBy(F.xxhash64(*columns)).limit(max_findings)
+    sample = lowest_hashes(reviewed.withColumn("draw", F.xxhash64(*columns)), "draw", max_findings)
     features = array_to_vector(F.array(*candidate_features(dictionary).values()))
     label = F.col("is_secret").cast("double")
     sample = materialize(sample.select(features.alias("features"), label.alias("label")))
