@@ -81,12 +81,15 @@ def test_rows_that_land_after_a_run_are_taken_in(spark, odd_dir, tmp_path, job,
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_arrival_order_does_not_matter(spark, odd_dir, out_dir, live_table, source, sql):
+def test_order_and_compaction_do_not_matter(spark, odd_dir, out_dir, live_table, source, sql):
     live = live_table(spark, out_dir)
+    for part in vars(live).values():
+        object.__setattr__(getattr(part, "table", part), "compact_after", 2)
     batches = read_table(spark, odd_dir, source).randomSplit([0.01, 0.69, 0.29, 0.01], seed=5)
     for number, batch in enumerate([*batches, batches[0].limit(0)]):
         live.apply(batch, str(number))
     assert_same(live.table.read().drop("day", "month"), run_sql(odd_dir, sql))
+    assert any(Path(live.table.path).glob("*compacted*/_SUCCESS"))
 
 
 @pytest.mark.parametrize("order", [1, -1])

@@ -77,41 +77,40 @@ def train_pooled(
     turn_rows = sorted(training.groupBy("turn").agg(F.sum("n")).collect())
     turn_steps = math.ceil(n_train / n_shards / design.batch_size)
 
-    def take_turn(state: np.ndarray, epoch: int, turn: int, n_rows: int) -> pa.Table:
-        current = spark.sparkContext.broadcast(state)
+    def take_turn(current: Broadcast, epoch: int, turn: int, n_rows: int) -> DataFrame:
         steps = (epoch * turns + turn) * turn_steps
         step = partial(_train_shards, design, current, epoch, steps, n_rows)
-        averaged = (
+        return (
             training.where(F.col("turn") == turn)
             .mapInArrow(step, "position int, " + ", ".join(f"{name} bigint" for name in _STATE))
             .groupBy("position")
             .agg(*[(F.sum(name) / _FIXED_POINT).cast("float").alias(name) for name in _STATE])
-            .toArrow()
         )
-        current.destroy()
-        return averaged
 
     schema = "position int, " + ", ".join(f"{name} float" for name in _STATE)
     store = BatchTable(spark, f"{path}/weights", schema)
     losses = BatchTable(spark, f"{path}/shard_losses", _LOSS_SCHEMA)
-    fresh, finished = Network(design, n_inputs).initialise(scaling), store.names()
+    fresh, finished = Network(design, n_inputs).initialise(scaling), losses.names()
     state = np.vstack([fresh.weights, fresh.moments])
     if finished:
-        state = _as_state(store.read_batch(finished[-1]).toArrow())
+        state = _as_state(store.read_batch(finished[-1]))
     for epoch in range(len(finished), design.epochs):
         for turn, n_rows in turn_rows:
-            averaged = take_turn(state, epoch, turn, n_rows)
+            current = spark.sparkContext.broadcast(state)
+            averaged = take_turn(current, epoch, turn, n_rows)
+            if turn == turn_rows[-1].turn:
+                averaged = store.read_batch(store.write(averaged, f"epoch-{epoch}"))
             state = _as_state(averaged)
+            current.destroy()
         weights = spark.sparkContext.broadcast(state[0])
         measure = partial(_measure_shards, design, weights, epoch, scaling)
         losses.write(shards.mapInArrow(measure, _LOSS_SCHEMA), f"epoch-{epoch}")
-        store.write(spark.createDataFrame(averaged).coalesce(1), f"epoch-{epoch}")
         weights.destroy()
     return _history(losses.read().where(F.col("epoch") < design.epochs), moments)
 
 
-def _as_state(saved: pa.Table) -> np.ndarray:
-    saved = saved.sort_by("position")
+def _as_state(rows: DataFrame) -> np.ndarray:
+    saved = rows.toArrow().sort_by("position")
     return np.stack([saved[name].to_numpy() for name in _STATE])
 
 
