@@ -7,7 +7,7 @@ probability map refines the result. A last mixer belongs to the text and keeps l
 is read. Every bit is predicted before it is learned from, so a score is a true code length.
 
 Training reduces the corpus to counts of byte n-grams, which hold all that the predictors and the
-shared mixer can see. All training text is used, and only tables of a fixed size reach the driver.
+shared mixer can see. All training text is used, and only tables of a fixed size are collected.
 """
 
 import math
