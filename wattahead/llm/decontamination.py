@@ -48,10 +48,10 @@ _AFTER_LAST_QUESTION = r"(?<=\?)\s+(?=[^?]*+$)"
 class Matching:
     """When a text leaks an item.
 
-    A passage retrieves an item if it scores ``min_score`` of what the item itself would, or what
-    any ``run_words`` consecutive words of it would. The item has leaked if such a run is there, or
-    if runs of ``match_words`` cover ``min_overlap`` of its question or its answer and
-    ``min_words`` in all. ``k1`` and ``b`` are those of BM25.
+    An item has leaked if ``run_words`` consecutive words of it are there, or if runs of
+    ``match_words`` cover ``min_overlap`` of its question or its answer and ``min_words`` in all. So
+    a passage retrieves it with the score of its weakest such run, ``min_overlap`` of either part's
+    score, or ``min_score`` of the whole item's. ``k1`` and ``b`` are those of BM25.
     """
 
     passage_words: int = 96
@@ -178,7 +178,9 @@ def _weigh(items: DataFrame, n_items: int, mean_terms: float, matching: Matching
     """Give each item its retrieval ``threshold`` and the BM25 ``impacts`` of its terms in order."""
     n_terms = F.size("words") - 1
     pairs = F.arrays_zip(F.slice("words", 1, n_terms), F.slice("words", 2, n_terms))
-    terms = items.select("item", n_terms.alias("n_terms"), F.posexplode(pairs).alias("at", "term"))
+    terms = items.select(
+        "item", "question_words", n_terms.alias("n_terms"), F.posexplode(pairs).alias("at", "term")
+    )
     spread = terms.groupBy("term").agg(F.count_distinct("item").alias("n_holders"))
     terms = join_summary(terms, spread, ["term"]).repartition("item")
     terms = terms.withColumn("repeats", F.count("*").over(Window.partitionBy("item", "term")))
@@ -190,11 +192,16 @@ def _weigh(items: DataFrame, n_items: int, mean_terms: float, matching: Matching
     share = impact / F.col("repeats")
     run = Window.partitionBy("item").orderBy("at").rowsBetween(2 - matching.run_words, 0)
     run_score = F.when(F.col("at") >= matching.run_words - 2, F.sum(share).over(run))
-    scored = terms.select(
-        "item", "at", impact.alias("impact"), share.alias("share"), run_score.alias("run_score")
-    )
+    scored = terms.withColumns({"impact": impact, "share": share, "run_score": run_score})
+    asked = F.col("question_words")
+    parts = [(F.col("at") < asked - 1, asked), (F.col("at") >= asked, F.col("n_terms") + 1 - asked)]
+    part_scores = [
+        matching.min_overlap * F.sum(F.when(within & (size >= matching.min_words), F.col("share")))
+        for within, size in parts
+    ]
+    threshold = F.least(matching.min_score * F.sum("share"), F.min("run_score"), *part_scores)
     summary = scored.groupBy("item").agg(
-        F.least(matching.min_score * F.sum("share"), F.min("run_score")).alias("threshold"),
+        threshold.alias("threshold"),
         F.sort_array(F.collect_list(F.struct("at", "impact")))["impact"].alias("impacts"),
     )
     return items.join(summary, "item")
