@@ -132,10 +132,10 @@ def test_groves_average_to_the_mean_of_all_stored_trees(spark, odd_dir, out_dir)
     stored = spark.read.parquet(f"{out_dir}/runs/*/forest-*/models/*").where(one_model).collect()
     last_row, outputs = brute_force.markets(odd_dir)[1].features[-1:].round(9), []
     for grove in stored:
-        trees = Forest(*[np.array(grove[name]) for name in Forest._fields])
+        trees = Forest.from_stored(grove)
         inputs = last_row[:, [FEATURES.index(name) for name in grove.feature_names]]
         outputs += list(trees.outputs(inputs))
-    assert len({tuple(grove.value[:3]) for grove in stored}) == 3
+    assert len({tuple(Forest.from_stored(grove).value[:3]) for grove in stored}) == 3
     forecast = result.where(f"{one_model} AND label IS NULL").first()
     assert (forecast.n_trees, forecast.prediction) == (7, pytest.approx(np.mean(outputs)))
     bands = forecasting.forest_band_coverage(spark, odd_dir, sizes, 80, **run)

@@ -1,5 +1,6 @@
 """Grow and walk the regression trees of one forest, as run inside a task."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,8 +12,9 @@ DECIMALS = 9
 # About how many (tree, row) pairs are worked on at once.
 _WORKING_SET = 16_384
 
-FOREST_COLUMNS = """
-    roots array<int>, feature array<int>, value array<double>, left array<int>, right array<int>"""
+# Nodes are stored as bytes. As lists, writing and shuffling them costs more than growing them.
+FOREST_COLUMNS = "roots array<int>, feature binary, value binary, left binary"
+_NODE_TYPES = {"feature": "<i2", "value": "<f8", "left": "<i4"}
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,17 @@ class Forest(NamedTuple):
     left: np.ndarray
     right: np.ndarray
 
+    def stored(self) -> dict:
+        """The ``FOREST_COLUMNS`` of a grown forest, where each right child follows the left."""
+        nodes = {n: getattr(self, n).astype(kind).tobytes() for n, kind in _NODE_TYPES.items()}
+        return {"roots": self.roots} | nodes
+
+    @classmethod
+    def from_stored(cls, row: Mapping) -> "Forest":
+        """The reverse of ``stored``."""
+        feature, value, left = (np.frombuffer(row[n], kind) for n, kind in _NODE_TYPES.items())
+        return cls(np.array(row["roots"]), feature, value, left, left + (feature >= 0))
+
     def outputs(self, inputs: np.ndarray) -> np.ndarray:
         """Every tree's prediction for every row, shaped ``(tree, row)``."""
         node = np.repeat(self.roots, len(inputs))
