@@ -20,6 +20,7 @@ from wattahead.llm.batches import (
 )
 from wattahead.llm.columns import unpack_row, with_fields
 from wattahead.llm.tables import whole_text
+from wattahead.llm.top import most_frequent
 from wattahead.session import materialize
 
 # Closes every text. No word can equal it.
@@ -58,7 +59,7 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, common_tokens: int = 300_
     totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
     total, distinct, ends = (value or 0 for value in totals)
     short = counts.where(F.octet_length("token") <= _COMMON_TOKEN_BYTES)
-    common = short.orderBy(F.desc("count"), "token").limit(common_tokens).toArrow()
+    common = most_frequent(short, "token", common_tokens).toArrow()
     common = dict(zip(as_list(common["token"]), common["count"].to_numpy().tolist()))
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
