@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -68,67 +69,120 @@ class Forest(NamedTuple):
 def grow_forest(inputs: np.ndarray, labels: np.ndarray, size: ForestSize) -> Forest:
     """Breiman's forest with exact least-squares splits."""
     rng, n = np.random.default_rng(size.seed), len(labels)
-    columns = np.ascontiguousarray(inputs.T)
-    ranked = np.argsort(columns, axis=1, kind="stable")
-    roots, levels, n_nodes = [], [], 0
+    roots, parts, n_nodes = [], [], 0
     while len(roots) < size.n_trees:
         n_trees = min(max(_WORKING_SET // n, 1), size.n_trees - len(roots))
         samples = [rng.integers(n, size=n) for _ in range(n_trees)]
         draws = np.array([np.bincount(sample, minlength=n) for sample in samples])
+        feature, value, left = _grow_trees(inputs, labels, draws, size)
+        parts.append((feature, value, (feature >= 0) * (left + n_nodes)))
         roots += range(n_nodes, n_nodes + n_trees)
-        for feature, value in _levels(columns, ranked, labels, draws, size):
-            n_nodes += len(feature)
-            splits = feature >= 0
-            levels.append((feature, value, splits * (n_nodes + 2 * splits.cumsum() - 2)))
-    feature, value, left = map(np.concatenate, zip(*levels))
+        n_nodes += len(feature)
+    feature, value, left = map(np.concatenate, zip(*parts))
     return Forest(np.array(roots), feature, value, left, left + (feature >= 0))
 
 
-def _levels(
-    columns: np.ndarray, ranked: np.ndarray, labels: np.ndarray, draws: np.ndarray, size: ForestSize
-):
-    """Yield the ``feature`` and ``value`` of several trees' nodes, one depth at a time.
+def _grow_trees(
+    inputs: np.ndarray, labels: np.ndarray, draws: np.ndarray, size: ForestSize
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the ``feature``, ``value`` and ``left`` of several trees, grown a depth at a time.
 
-    An entry is a row drawn into a tree. Each line of ``order`` lists the entries still in play by
-    node, and within a node by one feature, so that running sums score all splits at once.
+    An entry is a row drawn into a tree. Each line of ``order`` lists the entries of the nodes that
+    can still split, within a node by one feature, so that running sums score all splits at once.
     """
+    n_nodes, n = draws.shape
+    weight, y = draws.ravel(), np.tile(labels, n_nodes)
+    order, ranks = _sorted_entries(inputs, draws)
+    feature, value, left = (np.full(2 * order.shape[1], blank) for blank in (-1, 0.0, 0))
+    nodes, sizes, entries = np.arange(n_nodes), np.count_nonzero(draws, axis=1), order[0]
+    side, residual = np.empty(len(y), np.int8), np.zeros(len(y))
+    for depth in count():
+        starts, own_weight, own_y = sizes.cumsum() - sizes, weight[entries], y[entries]
+        total, lowest = np.add.reduceat(own_weight, starts), np.minimum.reduceat(own_y, starts)
+        excess = own_y - lowest.repeat(sizes)
+        mean = np.add.reduceat(own_weight * excess, starts) / total
+        value[nodes], spread = lowest + mean, np.maximum.reduceat(excess, starts)
+        is_open = (spread > 0) & (sizes >= 2 * size.min_leaf)
+        if depth == size.max_depth or not is_open.any():
+            return feature[:n_nodes], value[:n_nodes], left[:n_nodes]
+        scale = total * np.where(is_open, spread, np.inf)
+        residual[entries] = own_weight * (excess - mean.repeat(sizes)) / scale.repeat(sizes)
+
+        # Siblings are still mixed in ``order``. Taking even nodes before odd ones parts them.
+        sides = np.where(is_open, nodes & 1, -1)
+        side[entries] = sides.repeat(sizes)
+        kept, moved = _even_then_odd(sides[None])[0], _even_then_odd(side.take(order))
+        nodes, sizes, total = nodes[kept], sizes[kept], total[kept]
+        order, ranks = order.take(moved), ranks.take(moved)
+
+        gains = _gains(order, ranks, residual, weight, total)
+        splits, line, n_left = _best_cuts(gains, sizes, size.min_leaf)
+        firsts = line * order.shape[1] + (sizes.cumsum() - sizes)[splits]
+        nodes, sizes = nodes[splits], sizes[splits]
+        below, above = (inputs[order.take(firsts + n_left + step) % n, line] for step in (-1, 0))
+        children = n_nodes + np.arange(2 * len(nodes))
+        feature[nodes], value[nodes], left[nodes] = line, (below + above) / 2, children[::2]
+        entries = order.take(firsts.repeat(sizes) + _places(sizes))
+        nodes, sizes = children, np.column_stack([n_left, sizes - n_left]).ravel()
+        n_nodes += len(children)
+
+
+def _sorted_entries(inputs: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature: the entries by tree and value, and ranks that equal values share."""
     n_trees, n = draws.shape
-    weight, y, x = draws.ravel().astype(float), np.tile(labels, n_trees), np.tile(columns, n_trees)
-    order = (ranked[:, None] + n * np.arange(n_trees)[:, None]).reshape(len(columns), -1)
-    order = order[weight[order] > 0].reshape(len(columns), -1)
-    sizes, depth = np.count_nonzero(draws, axis=1), 0
-    lines = np.arange(len(columns))[:, None]
-    while len(sizes):
-        starts, entries = sizes.cumsum() - sizes, order[0]
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        total = np.add.reduceat(weight[entries], starts)
-        mean = np.add.reduceat(weight[entries] * y[entries], starts) / total
-        if depth == size.max_depth:
-            yield np.full(len(sizes), -1), mean
-            return
-        # Residuals sum to zero in each node, so their running sum restarts by itself.
-        residual = np.zeros_like(y)
-        residual[entries] = weight[entries] * (y[entries] - mean[node])
-        on_left = weight.take(order).cumsum(axis=1) - (total.cumsum() - total)[node]
-        gain = residual.take(order).cumsum(axis=1) ** 2
-        gain /= np.maximum(on_left * (total[node] - on_left), 1)
-        sorted_x = x.take(order + lines * x.shape[1])
-        gain[:, :-1] *= sorted_x[:, :-1] < sorted_x[:, 1:]
-        n_left = np.arange(len(node)) - starts[node] + 1
-        best_here = gain.max(axis=0) * (np.minimum(n_left, sizes[node] - n_left) >= size.min_leaf)
-        best = np.maximum.reduceat(best_here, starts)
-        ties = np.flatnonzero(best_here == best[node])
-        cut = ties[np.searchsorted(ties, starts)]
-        varied = np.maximum.reduceat(y[entries], starts) > np.minimum.reduceat(y[entries], starts)
-        splits, feature = (best > 0) & varied, gain[:, cut].argmax(axis=0)
-        threshold = (sorted_x[feature, cut] + sorted_x[feature, cut + splits]) / 2
-        yield np.where(splits, feature, -1), np.where(splits, threshold, mean)
-
-        n_children, position = 2 * splits.sum(), np.arange(len(node))
-        child = np.empty(len(y), np.min_scalar_type(n_children))
-        child[order[feature[node], position]] = np.where(
-            splits[node], (2 * splits.cumsum() - 2)[node] + (position > cut[node]), n_children
-        )
-        sizes, depth = np.bincount(child[entries], minlength=n_children)[:n_children], depth + 1
-        regrouped = np.argsort(child.take(order), axis=1, kind="stable")[:, : sizes.sum()]
-        order = order.take(regrouped + lines * order.shape[1])
+    rows = np.argsort(inputs.T, axis=1)
+    values = np.take_along_axis(inputs.T, rows, axis=1)
+    ranks = (values != np.roll(values, 1, axis=1)).cumsum(axis=1, dtype=np.min_scalar_type(n))
+    order = rows[:, None] + n * np.arange(n_trees)[:, None]
+    drawn = np.flatnonzero((draws > 0).take(order)).reshape(len(rows), -1)
+    return order.take(drawn), np.tile(ranks, n_trees).take(drawn)
+
+
+def _even_then_odd(sides: np.ndarray) -> np.ndarray:
+    """The flat positions of each line's zeros and then of its ones, of which all have as many."""
+    found = [np.flatnonzero(sides == side).reshape(len(sides), -1) for side in (0, 1)]
+    return np.concatenate(found, axis=1)
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """Count from 0 within each of some consecutive runs."""
+    return np.arange(sizes.sum()) - (sizes.cumsum() - sizes).repeat(sizes)
+
+
+def _gains(
+    order: np.ndarray,
+    ranks: np.ndarray,
+    residual: np.ndarray,
+    weight: np.ndarray,
+    total: np.ndarray,
+) -> np.ndarray:
+    """Score the cut after each entry by the root of the squared error that it saves, up to scale.
+
+    One integer holds an entry's residual above its weight, so that one running sum adds up both,
+    whatever their order. Residuals cancel in each node, which restarts their sum.
+    """
+    bits, entries = int(total.sum()).bit_length(), order[0]
+    packed = np.empty(len(weight), np.int64)
+    steps = np.rint(residual[entries].cumsum() * 2.0 ** (62 - bits)).astype(np.int64)
+    packed[entries] = np.diff(steps, prepend=0) << bits | weight[entries]
+    on_left = _places(total)
+    balance = np.maximum(on_left * (total.repeat(total) - on_left), 1)
+    factors = np.append((on_left > 0) / np.sqrt(balance), 0)
+
+    sums = packed.take(order)
+    sums.cumsum(axis=1, out=sums)
+    weights = sums & (1 << bits) - 1
+    weights.ravel()[np.flatnonzero(ranks.ravel()[:-1] == ranks.ravel()[1:])] = 0
+    gains = factors.take(weights)
+    gains *= sums
+    return np.abs(gains, out=gains)
+
+
+def _best_cuts(gains: np.ndarray, sizes: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Return which nodes split, and for those the feature and the entries that go left."""
+    starts, n_left = sizes.cumsum() - sizes, _places(sizes) + 1
+    best_here = gains.max(axis=0) * (np.minimum(n_left, sizes.repeat(sizes) - n_left) >= min_leaf)
+    best = np.maximum.reduceat(best_here, starts)
+    ties = np.flatnonzero(best_here == best.repeat(sizes))
+    cuts = ties[np.searchsorted(ties, starts[best > 0])]
+    return best > 0, gains[:, cuts].argmax(axis=0), n_left[cuts]
