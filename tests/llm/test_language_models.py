@@ -74,6 +74,26 @@ def test_grams_are_counted_over_whole_texts(spark):
     assert found == Counter(gram for _, text in ODD_ROWS for gram in grams_of(text))
 
 
+def test_counters_hold_the_zeros_and_ones_of_all_texts(spark):
+    grams = np.array([gram for _, text in ODD_ROWS for gram in grams_of(text)], np.uint64)
+    expected = np.zeros((2**SMALL.table_bits, 2))
+    np.add.at(expected, context_mixing._slots(grams, SMALL), 1)
+    counted = context_mixing.count_grams(documents(spark, ODD_ROWS), SMALL).repartition(3)
+    found = context_mixing._COUNTS[context_mixing._fill_counters(counted, SMALL)]
+    np.testing.assert_array_equal(found[expected <= 32], expected[expected <= 32])
+    np.testing.assert_allclose(found, expected, rtol=0.07)
+
+
+def test_the_counters_grow_with_the_corpus_up_to_their_bound(spark, caplog):
+    few, many = (documents(spark, [(n, prose(n, 200)) for n in range(size)]) for size in (8, 80))
+    small, large = fit_mixing(few), fit_mixing(many)
+    assert len(large.opinions) >= 4 * len(small.opinions) and "crowd" not in caplog.text
+    crowded = fit_mixing(many, Mixing(max_table_bits=14))
+    assert crowded.opinions.nbytes == 2 * 2**14 and "crowd" in caplog.text
+    unseen = documents(spark, [(1, prose(999, 2000))])
+    assert score_mixing(unseen, large).first().score > score_mixing(unseen, crowded).first().score
+
+
 def test_scores_equal_those_of_a_bit_by_bit_coder(spark, model):
     rows = score_mixing(documents(spark, ODD_ROWS + TRAINING[:1]), model).collect()
     assert len(rows) == len(ODD_ROWS) + 1 and all(-math.inf < row.score < 0 for row in rows)

@@ -7,13 +7,16 @@ probability map refines the result. A last mixer belongs to the text and keeps l
 is read. Every bit is predicted before it is learned from, so a score is a true code length.
 
 Training reduces the corpus to counts of byte n-grams, which hold all that the predictors and the
-shared mixer can see. All training text is used, and only tables of a fixed size are collected.
+shared mixer can see. All training text is used. The table of counters grows with the number of
+distinct n-grams, up to a bound that keeps it small enough to broadcast.
 """
 
+import logging
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +29,14 @@ from wattahead.llm.columns import with_fields
 from wattahead.llm.tables import whole_text
 from wattahead.session import materialize
 
+log = logging.getLogger(__name__)
+
 # Never part of UTF-8, so it can stand for the bytes before a text and for its end.
 BOUNDARY = 0xFF
 
+# The counts that one byte can stand for: exact up to 32, and within 7% above.
+_COUNTS = np.append(np.arange(32), np.geomspace(32, 2**47, 224)).astype(np.float32)
+_MIN_TABLE_BITS = 16
 _PRIOR = np.float32(0.05)
 _EVIDENCE_EDGES = (0.5, 2.5, 8.5, 32.5, 256.5)
 _MAP_CELLS = 49
@@ -36,7 +44,8 @@ _MAX_STEP = 0.1
 _MAX_LOG_ODDS = 15
 _ODDS_UNIT = np.float32(1 / 256)
 _BIT = np.arange(8)[:, None]
-_CHUNK_BITS = 14
+_CHUNK_BITS = 15
+_BATCHES_TALLIED = 4
 _GRAMS_AT_ONCE = 2000
 _GRAMS_HELD = 1_000_000
 
@@ -46,13 +55,17 @@ class Mixing:
     """The model's shape.
 
     ``orders`` are the predictors' context lengths, ascending and at most 7 bytes. They share
-    ``2 ** table_bits`` counters of 8 bytes. The shared mixer learns on shards of about
-    ``shard_grams`` n-grams at ``shared_rate``. A text's own mixer takes a step of ``text_rate``
-    after every ``step_bytes``; at the rate 0 it stays neutral.
+    ``2 ** table_bits`` counters of 2 bytes. By default that is at least one for each bit of each
+    distinct n-gram, but at most ``2 ** max_table_bits``. Beyond that, every n-gram still counts,
+    and more of them share a counter.
+
+    The shared mixer learns on shards of about ``shard_grams`` n-grams at ``shared_rate``. A text's
+    own mixer takes a step of ``text_rate`` after every ``step_bytes``, and at 0 stays neutral.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 5)
-    table_bits: int = 22
+    table_bits: int | None = None
+    max_table_bits: int = 26
     shard_grams: int = 250_000
     shared_rate: float = 0.05
     text_rate: float = 0.002
@@ -79,9 +92,12 @@ def fit_mixing(docs: DataFrame, mixing: Mixing = Mixing()) -> MixingModel:
     """
     grams = materialize(count_grams(docs, mixing))
     n_grams = grams.count()
-    counters = _fill_counters(grams, n_grams, mixing)
+    mixing = replace(mixing, table_bits=mixing.table_bits or _table_bits(n_grams, mixing))
+    counters = _fill_counters(grams, mixing)
     mixer = _learn_mixer(grams, n_grams // mixing.shard_grams + 1, counters, mixing)
-    return MixingModel(mixing, _opinions(counters), *mixer)
+    every_counter = np.arange(1 << 16, dtype=np.uint16).view(np.uint8).reshape(-1, 2)
+    opinions = _opinions(_COUNTS[every_counter])[counters.view(np.uint16).ravel()]
+    return MixingModel(mixing, opinions, *mixer)
 
 
 def score_mixing(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -115,17 +131,24 @@ def count_grams(docs: DataFrame, mixing: Mixing) -> DataFrame:
                 counted = np.unique(grams.view(np.int64), return_counts=True)
                 held.append(pa.table(counted, ["gram", "count"]))
                 if sum(map(len, held)) > _GRAMS_HELD:
-                    yield from _merged(held)
+                    yield from _summed(pa.concat_tables(held), "gram").to_batches()
                     held = []
-        yield from _merged(held) if held else ()
+        yield from _summed(pa.concat_tables(held), "gram").to_batches() if held else ()
+
+    counted = map_texts(docs.select(whole_text().alias("text")), count, "gram long, count long")
+    return counted.groupBy("gram").agg(F.sum("count").alias("count"))
+
 
-    partial = map_texts(docs.select(whole_text().alias("text")), count, "gram long, count long")
-    return partial.groupBy("gram").agg(F.sum("count").alias("count"))
+def _summed(counts: pa.Table, key: str) -> pa.Table:
+    grouped = counts.group_by(key, use_threads=False)
+    return grouped.aggregate([("count", "sum")]).rename_columns([key, "count"])
 
 
-def _merged(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    grouped = pa.concat_tables(counts).group_by("gram", use_threads=False)
-    return grouped.aggregate([("count", "sum")]).rename_columns(["gram", "count"]).to_batches()
+def _table_bits(n_grams: int, mixing: Mixing) -> int:
+    wanted = max((8 * n_grams).bit_length(), _MIN_TABLE_BITS)
+    if wanted > mixing.max_table_bits:
+        log.warning("%d n-grams crowd the counters; max_table_bits=%d suits them", n_grams, wanted)
+    return min(wanted, mixing.max_table_bits)
 
 
 def _grams(texts: pa.Array, mixing: Mixing) -> tuple[np.ndarray, np.ndarray]:
@@ -175,41 +198,49 @@ def _mix(opinions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
     return odds, gate, weighted, cell * 8 + _BIT
 
 
-def _fill_counters(grams: DataFrame, n_grams: int, mixing: Mixing) -> np.ndarray:
-    """Add every gram's count to its bits' counters. Tasks' tables are summed chunk by chunk."""
+def _fill_counters(grams: DataFrame, mixing: Mixing) -> np.ndarray:
+    """Add every gram's count to its bits' counters, and return their places in ``_COUNTS``.
+
+    Tasks send only the cells that they touch, and those are summed one chunk at a time, so no task
+    holds the table. Sums are exact until they are rounded, once, for storing.
+    """
     cells = 2 << mixing.table_bits
     width = min(cells, 1 << _CHUNK_BITS)
+    schema = "chunk long, cells array<short>, counts array<long>"
+    # Grams with the same last bytes share most counters, so they are tallied together.
+    ordered = grams.sortWithinPartitions(F.col("gram").bitwiseAND(0xFFFFFF00))
+    tallied = map_texts(ordered, partial(_tally, mixing, width), schema)
+    by_chunk = tallied.repartition("chunk").sortWithinPartitions("chunk")
+    summed = map_texts(by_chunk, partial(_add_up, width), "chunk long, codes binary").toArrow()
+    table = np.zeros((cells // width, width), np.uint8)
+    for chunk, codes in zip(summed["chunk"].to_pylist(), summed["codes"]):
+        table[chunk] = np.frombuffer(codes.as_buffer(), np.uint8)
+    return table.reshape(-1, 2)
 
-    def as_batch(chunks: dict) -> pa.RecordBatch:
-        values = pa.array([counts.tobytes() for counts in chunks.values()], pa.binary())
-        return pa.record_batch({"chunk": pa.array(chunks, pa.int32()), "counts": values})
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(cells, np.int64)
-        for batch in batches:
-            slots, bits = _slots(batch["gram"].to_numpy().view(np.uint64), mixing)
-            counts = np.broadcast_to(batch["count"].to_numpy(), slots.shape)
-            np.add.at(table, (2 * slots + bits).ravel(), counts.ravel())
-        for chunk, counts in enumerate(table.reshape(-1, width)):
-            if counts.any():
-                yield as_batch({chunk: counts})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(int)
-        for batch in batches:
-            for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"]):
-                sums[chunk] += np.frombuffer(counts.as_buffer(), np.int64)
-        yield as_batch({chunk: counts.astype(np.float32) for chunk, counts in sums.items()})
-
-    # Each task ships a whole table, so it gets enough grams to touch every counter a few times.
-    tasks = n_grams * len(mixing.orders) * 8 // (2 * cells) + 1
-    schema = "chunk int, counts binary"
-    tallied = grams.repartition(tasks).mapInArrow(tally, schema)
-    summed = tallied.repartition("chunk").mapInArrow(add_up, schema).toArrow()
-    table = np.zeros((cells // width, width), np.float32)
-    for chunk, counts in zip(summed["chunk"].to_pylist(), summed["counts"]):
-        table[chunk] = np.frombuffer(counts.as_buffer(), np.float32)
-    return table.reshape(-1, 2)
+def _tally(
+    mixing: Mixing, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for held in map(pa.Table.from_batches, batched(batches, _BATCHES_TALLIED)):
+        slots, bits = _slots(held["gram"].to_numpy().view(np.uint64), mixing)
+        counts = np.broadcast_to(held["count"].to_numpy(), slots.shape)
+        touched = pa.table({"cell": (2 * slots + bits).ravel(), "count": counts.ravel()})
+        sums = _summed(touched, "cell").sort_by("cell")
+        chunk, cells = np.divmod(sums["cell"].to_numpy(), width)
+        chunks, sizes = np.unique(chunk, return_counts=True)
+        lists = {"cells": cells.astype(np.int16), "counts": sums["count"].to_numpy()}
+        lists = {name: pa.ListArray.from_arrays(bounds(sizes), own) for name, own in lists.items()}
+        yield pa.record_batch({"chunk": chunks} | lists)
+
+
+def _add_up(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(zip(*batch.columns) for batch in batches)
+    for chunk, tallies in groupby(rows, lambda row: row[0].as_py()):
+        sums = np.zeros(width, np.int64)
+        for _, cells, counts in tallies:
+            sums[cells.values.to_numpy()] += counts.values.to_numpy()
+        codes = np.searchsorted((_COUNTS[:-1] + _COUNTS[1:]) / 2, sums).astype(np.uint8)
+        yield pa.record_batch({"chunk": [chunk], "codes": [codes.tobytes()]})
 
 
 def _learn_mixer(
@@ -231,7 +262,7 @@ def _learn_mixer(
         weights, corrections = parts(values)
         for batch in shard.sort_by("draw").combine_chunks().to_batches(_GRAMS_AT_ONCE // 4):
             slots, bits = _slots(batch["gram"].to_numpy().view(np.uint64), mixing)
-            seen = shared.value.take(slots, axis=0) - np.eye(2, dtype=np.float32)[bits]
+            seen = _COUNTS[shared.value.take(slots, axis=0)] - np.eye(2, dtype=np.float32)[bits]
             odds, gate, weighted, cell = _mix(_opinions(seen), weights)
             mixed, count = weighted.sum(axis=0), batch["count"].to_numpy()
             # The mixer and the map each follow their own error.
