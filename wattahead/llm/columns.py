@@ -23,4 +23,6 @@ def unpack_row(packed: DataFrame, **results: Column) -> DataFrame:
     """Restore the columns that travelled in the struct ``row``, followed by ``results``."""
     name = spare_name(packed.select("row.*"), "results")
     struct = F.struct(*(column.alias(field) for field, column in results.items()))
-    return with_fields(packed.select("row.*", struct.alias(name)), F.col(name)).drop(name)
+    # Results are computed first, because a restored column may itself be called "row".
+    restored = packed.select(struct.alias(name), "row").select("row.*", name)
+    return with_fields(restored, F.col(name)).drop(name)
