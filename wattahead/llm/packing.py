@@ -5,6 +5,7 @@ open sequence takes the piece whose demand has the largest weighted dot product
 is left, so that examples of complementary shapes end up together.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ PIECES = """doc_id long, start long, length long, loss_tokens long, doc_tokens l
     sequence_id long, offset long, token_ids binary"""
 
 _SEQUENCE_BITS = 36
+_TIGHT = 1.02
 
 
 @dataclass(frozen=True)
@@ -121,23 +123,48 @@ def place(sizes: np.ndarray, prompts: np.ndarray, limits: Limits) -> np.ndarray:
     """Place examples of ``sizes`` tokens, whose first ``prompts`` tokens bear no loss.
 
     Returns a row per piece: example, start, length, loss-bearing tokens, sequence and offset.
+
+    The plain dot product favours large pieces, and strands the small ones where segments are
+    scarce. If it ends far from the fewest sequences that the limits allow, demands scaled to
+    length 1 are tried too, and the tighter packing is kept.
     """
+
+    def n_sequences(placed: np.ndarray) -> int:
+        return placed[:, 4].max(initial=-1) + 1
+
     example, start, length = _cut_oversized(sizes, prompts, limits)
     loss = np.clip(start + length - prompts[example], 0, length)
-    full = length == limits.tokens
-    sequence = int(full.sum())
-    placed = list(zip(*(x[full] for x in (example, start, length, loss)), range(sequence)))
-    placed = [(*piece, 0) for piece in placed]
-
-    example, start, length, loss = (x[~full] for x in (example, start, length, loss))
-    waiting = np.ones(len(example), bool)
-    # Each resource is measured in sequences and weighed by how many sequences it would fill alone.
-    # Every piece demands one segment, so that resource limits a sequence but sways no choice.
-    token_pull = length * (length.sum() / limits.tokens**3)
-    loss_pull = loss * (loss.sum() / limits.loss_tokens**3)
+    pieces = np.stack([example, start, length, loss])
+    fewest = _demands(length, loss, limits).sum(axis=1).max()
+    by_size = _fill(pieces, limits, by_shape=False)
+    if n_sequences(by_size) <= math.ceil(_TIGHT * fewest):
+        return by_size
+    return min(by_size, _fill(pieces, limits, by_shape=True), key=n_sequences)
+
+
+def _demands(length: np.ndarray, loss: np.ndarray, limits: Limits) -> np.ndarray:
+    """The shares of a sequence's tokens, segments and loss-bearing tokens that pieces take."""
+    segments = np.ones_like(length) / limits.segments
+    return np.array([length / limits.tokens, segments, loss / limits.loss_tokens])
+
+
+def _fill(pieces: np.ndarray, limits: Limits, by_shape: bool) -> np.ndarray:
+    """Fill one sequence after another with the piece that has the largest dot product."""
+    full = pieces[2] == limits.tokens
+    placed = [(*piece, sequence, 0) for sequence, piece in enumerate(pieces[:, full].T.tolist())]
+    example, start, length, loss = np.ascontiguousarray(pieces[:, ~full])
+    # Each resource is weighed by how many sequences it would fill alone.
+    weights = _demands(length, loss, limits).sum(axis=1)
+
+    def pull(which: int | slice) -> np.ndarray:
+        demand = _demands(length[which], loss[which], limits)
+        return demand / np.sqrt(weights @ demand**2) if by_shape else demand
+
+    pulls, waiting, sequence = pull(slice(None)), np.ones(len(example), bool), len(placed)
+    worth = weights / (limits.tokens, limits.segments, limits.loss_tokens)
     while waiting.any():
         room, loss_room = limits.tokens, limits.loss_tokens
-        for _ in range(limits.segments):
+        for segment_room in range(limits.segments, 0, -1):
             fitting = waiting & (length <= room) & (loss <= loss_room)
             taken = length
             if not fitting.any():
@@ -147,14 +174,15 @@ def place(sizes: np.ndarray, prompts: np.ndarray, limits: Limits) -> np.ndarray:
                 fitting = waiting & (taken > 0)
                 if not fitting.any():
                     break
-            best = np.where(fitting, token_pull * room + loss_pull * loss_room, -1).argmax()
+            free = worth * (room, segment_room, loss_room)
+            best = np.where(fitting, (free[:, None] * pulls).sum(axis=0), -1).argmax()
             size, rest = taken[best], length[best] - taken[best]
             borne = max(loss[best] - rest, 0)
             placed.append((example[best], start[best], size, borne, sequence, limits.tokens - room))
             room, loss_room = room - size, loss_room - borne
-            token_pull[best] *= rest / length[best]
-            loss_pull[best] *= 1 - borne / max(loss[best], 1)
             start[best], length[best], loss[best] = start[best] + size, rest, loss[best] - borne
+            if rest:
+                pulls[:, best] = pull(best)
             waiting[best] = rest > 0
         sequence += 1
     return np.array(placed, np.int64).reshape(-1, 6)
