@@ -7,7 +7,7 @@ pass of Spark's own functions without a shuffle.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,7 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattahead.llm.spans import bind, find_spans, with_slicer
+from wattahead.llm.columns import unpack_row
+from wattahead.llm.spans import bind, find_spans, replace_spans, with_slicer
 from wattahead.llm.tables import whole_text
 from wattahead.llm.top import lowest_hashes, most_frequent
 from wattahead.session import materialize
@@ -38,6 +39,7 @@ CANDIDATE = (
     r"|[A-Za-z0-9+/_-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+)*+={0,2})"
 )
 NEIGHBOUR_CHARS = 48
+REDACTED = "[SECRET]"
 
 
 class SecretModel(NamedTuple):
@@ -63,32 +65,18 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     exclusive. ``path`` names the column of file paths, if any. Reviewing some of these rows, in a
     column ``is_secret``, gives the findings for :func:`fit_secrets`.
     """
-    text = whole_text()
+    return docs.select("doc_id", F.inline(_candidates(path)))
 
-    def with_neighbours(spans: Column) -> Column:
-        def describe(cut, span: Column) -> Column:
-            start, end = span["start"], span["end"]
-            return F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                span["value"].alias("candidate"),
-                cut(start - NEIGHBOUR_CHARS, start).alias("before"),
-                cut(end, end + NEIGHBOUR_CHARS).alias("after"),
-            )
 
-        described = with_slicer(text, lambda cut: F.transform(spans, lambda s: describe(cut, s)))
-        return F.when(F.size(spans) > 0, described)
+def candidate_features(
+    dictionary: Sequence[str], field: Callable[[str], Column] = F.col
+) -> dict[str, Column]:
+    """Describe a ``candidate`` by its length, characters, words, ``path`` and neighbours.
 
-    location = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
-    return docs.select(
-        "doc_id", location, F.inline(bind(find_spans(text, CANDIDATE), with_neighbours))
-    )
-
-
-def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
-    """Describe a ``candidate`` by its length, characters, words, ``path`` and neighbours."""
+    ``field`` fetches those parts by name, by default from the columns of :func:`find_candidates`.
+    """
     value, before, after, path = (
-        F.coalesce(name, F.lit("")) for name in ("candidate", "before", "after", "path")
+        F.coalesce(field(name), F.lit("")) for name in ("candidate", "before", "after", "path")
     )
     length = F.greatest(F.length(value), F.lit(1))
 
@@ -154,8 +142,8 @@ def judge_candidates(
 ) -> DataFrame:
     """Add ``score``, the share of trees that call a candidate secret, and ``is_secret``."""
     features = F.array(*candidate_features(model.dictionary).values())
-    votes = F.expr(f"transform(array(score), features -> {' + '.join(model.trees)})[0]")
-    scored = candidates.withColumn("score", features).withColumn("score", votes / len(model.trees))
+    described = candidates.withColumn("score", F.array(features))
+    scored = described.withColumn("score", _scores("score", model)[0])
     return scored.withColumn("is_secret", F.col("score") >= min_score)
 
 
@@ -170,6 +158,57 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str | None = None) -
     return judged.select("doc_id", "path", "start", "end", "score", "is_secret")
 
 
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, path: str | None = None, min_score: float = 0.5
+) -> DataFrame:
+    """Add ``n_secrets``, and the ``redacted_text`` with ``REDACTED`` in place of each of them.
+
+    The secrets are those that :func:`scan_secrets` flags. Nothing is shuffled and every row stays,
+    whatever its id. A text without secrets, even a null one, is unchanged.
+    """
+
+    def features(found: Column) -> Column:
+        return F.array(*candidate_features(model.dictionary, found.getField).values())
+
+    def if_secret(found: Column, score: Column) -> Column:
+        return F.when(score >= min_score, found.withField("replacement", F.lit(REDACTED)))
+
+    rows = docs.select(_candidates(path).alias("found"), F.struct("*").alias("row"))
+    rows = rows.withColumn("described", F.transform("found", features))
+    flagged = F.array_compact(F.zip_with("found", _scores("described", model), if_secret))
+    text, count = F.col("row.text"), F.zeroifnull(F.array_size("flagged"))
+    redacted = F.when(count > 0, replace_spans(text, F.col("flagged"))).otherwise(text)
+    return unpack_row(rows.withColumn("flagged", flagged), n_secrets=count, redacted_text=redacted)
+
+
+def _candidates(path: str | None) -> Column:
+    """The candidates in ``text`` with their neighbours, or null if there are none."""
+    text, location = whole_text(), (F.col(path) if path else F.lit(None)).cast("string")
+
+    def with_neighbours(spans: Column) -> Column:
+        def describe(cut: Callable, span: Column) -> Column:
+            start, end = span["start"], span["end"]
+            return F.struct(
+                location.alias("path"),
+                start.alias("start"),
+                end.alias("end"),
+                span["value"].alias("candidate"),
+                cut(start - NEIGHBOUR_CHARS, start).alias("before"),
+                cut(end, end + NEIGHBOUR_CHARS).alias("after"),
+            )
+
+        described = with_slicer(text, lambda cut: F.transform(spans, lambda s: describe(cut, s)))
+        return F.when(F.size(spans) > 0, described)
+
+    return bind(find_spans(text, CANDIDATE), with_neighbours)
+
+
+def _scores(described: str, model: SecretModel) -> Column:
+    """The share of trees that vote secret, for each array of features in the SQL ``described``."""
+    votes = " + ".join(model.trees)
+    return F.expr(f"transform({described}, features -> ({votes}) / {len(model.trees)})")
+
+
 def _any_of(words: Sequence[str]) -> str:
     """Match the longest of some sorted words. Sharing their prefixes makes that a short walk."""
     branches = [
