@@ -8,15 +8,17 @@ ones included. A null text counts as empty and stays null, and no rows in give n
 """
 
 import sys
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattahead.llm import decontamination, packing, privacy, quality, simhash
 from wattahead.llm.jobs import PRETRAINING_LIMITS
-from wattahead.llm.tables import in_fold, read_table
+from wattahead.llm.tables import SCHEMAS, in_fold, read_table
 from wattahead.session import build_session, output_dir
-from wattahead.sources.batches import BatchTable, save_once
+from wattahead.sources.batches import BatchTable
+from wattahead.sources.tables import fingerprint
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,14 +67,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents, writing each as Parquet and reading it for the next.
 
-    Called again with the same ``out_dir``, it resumes after the last finished stage.
+    Called again with the same ``out_dir``, it resumes after the last finished stage. If any input
+    file has changed since, all stages run again, and are saved beside their earlier results.
     """
     folder, docs = output_dir(spark, out_dir), read_table(spark, sf_dir, "documents")
+    inputs = fingerprint(spark, sf_dir, list(SCHEMAS))
     for name, stage in STAGES:
         written = BatchTable(spark, f"{folder}/{name}", docs.schema)
-        if not written.names():
-            save_once(stage(spark, docs, sf_dir), written.path)
-        docs = spark.read.parquet(written.folder_of(written.names()[0]))
+        if not written.has(inputs):
+            result = stage(spark, docs, sf_dir)
+            replace(written, schema=result.schema).write(result, inputs)
+        docs = spark.read.parquet(written.folder_of(inputs))
     return docs
 
 
