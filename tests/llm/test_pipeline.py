@@ -1,5 +1,6 @@
 """Every stage takes effect on what the one before kept, and a run can be resumed."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -47,6 +48,16 @@ def test_a_run_packs_just_the_clean_texts_and_resumes(spark, tables, out_dir):
     assert sorted(Path(out_dir).rglob("*")) == written
 
 
+def test_a_rerun_takes_in_documents_that_arrived_since(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    grown, out_dir = shutil.copytree(tables, f"{tmp_path}/in"), f"{tmp_path}/out"
+    before = {piece.doc_id for piece in corpus_pipeline.run(spark, grown, out_dir).collect()}
+    late = documents(spark, [(400, prose(400, 200))]).select("doc_id", "text")
+    late.write.mode("append").parquet(f"{grown}/documents.parquet")
+    firsts = corpus_pipeline.run(spark, grown, out_dir).where("start = 0").collect()
+    assert sorted(piece.doc_id for piece in firsts) == sorted([*before, 400])
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_returns_odd_rows_whole(spark, tables, name, rows):
