@@ -30,6 +30,7 @@ def apply_per_cogroup(
     keys: Sequence[str],
     compute: Callable[[pa.Table, pa.Table], Result],
     schema: str,
+    tasks_per_core: int = 2,
 ) -> DataFrame:
     """Like ``apply_per_group``, also passing the matching ``others``, if there are any."""
     full_schema, finish = _output(rows, keys, schema)
@@ -38,18 +39,20 @@ def apply_per_cogroup(
         return finish(key, compute(group, partners) if group.num_rows else [])
 
     # Fresh column identities, since both sides often descend from one table.
-    partners = spread(others.toDF(*others.columns), keys).groupBy(*keys)
-    return spread(rows, keys).groupBy(*keys).cogroup(partners).applyInArrow(run, full_schema)
+    partners = spread(others.toDF(*others.columns), keys, tasks_per_core).groupBy(*keys)
+    groups = spread(rows, keys, tasks_per_core).groupBy(*keys)
+    return groups.cogroup(partners).applyInArrow(run, full_schema)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 2) -> DataFrame:
     """Partition by ``keys`` over all cores.
 
     Adaptive execution sizes partitions by bytes, and would put small but slow groups in one task.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, 2 * spark.sparkContext.defaultParallelism), *keys)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    return rows.repartition(max(configured, tasks), *keys)
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
