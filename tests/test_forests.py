@@ -51,6 +51,33 @@ def test_trees_take_the_best_split_at_every_node(max_depth, min_leaf):
         np.testing.assert_allclose(tree[drawn], expected)
 
 
+def test_a_huge_spike_does_not_blur_the_splits_among_close_prices():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(120, 3)).round(1)
+    y = 100 + 1e-5 * (x[:, 0] + rng.normal(size=120)) + 1e4 * (x[:, 1] > 1) * x[:, 2]
+    outputs = grow_forest(x, y, ForestSize(3, max_depth=5, min_leaf=3, seed=9)).outputs(x)
+    draws = np.random.default_rng(9)
+    for tree in outputs:
+        weights = np.bincount(draws.integers(120, size=120), minlength=120)
+        drawn = weights > 0
+        expected = tree_by_hand(x[drawn], y[drawn], weights[drawn], 5, 3)
+        np.testing.assert_allclose(tree[drawn], expected, rtol=0, atol=1e-9)
+
+
+def test_trees_grown_in_several_lots_each_fit_their_own_rows():
+    x, y = np.random.default_rng(8).normal(size=(2, 6000, 1))
+    outputs = grow_forest(x, y[:, 0], ForestSize(5, seed=9)).outputs(x)
+    draws = np.random.default_rng(9)
+    for tree in outputs:
+        drawn = draws.integers(6000, size=6000)
+        np.testing.assert_array_equal(tree[drawn], y[drawn, 0])
+
+
+def test_rows_that_no_feature_tells_apart_share_a_leaf():
+    forest = grow_forest(np.ones((30, 2)), np.arange(30.0), ForestSize(4))
+    assert len(forest.value) == 4 and (forest.feature == -1).all()
+
+
 @pytest.mark.parametrize("n_rows", [1, 2, 40])
 def test_a_full_size_forest_of_constant_labels_has_only_roots(n_rows):
     x = np.random.default_rng(5).normal(size=(n_rows, 2))

@@ -167,6 +167,20 @@ def test_the_pooled_network_learns(spark, sample_dir):
     assert last.train_mse.sum() < min(first.train_mse.sum(), last.baseline_mse.sum())
 
 
+def test_pooled_training_broadcasts_one_state_however_many_epochs(odd_inputs, out_dir, monkeypatch):
+    context, sent = odd_inputs.rows.sparkSession.sparkContext, []
+    broadcast = context.broadcast
+
+    def measuring(value):
+        sent.append(value.size)
+        return broadcast(value)
+
+    monkeypatch.setattr(context, "broadcast", measuring)
+    design = replace(COMPACT.networks["dense"], epochs=4)
+    train_pooled(odd_inputs, design, out_dir, Averaging(turns=1))
+    assert max(sent) == 3 * Network(design, len(NETWORK_INPUTS)).weights.size
+
+
 def test_pooled_training_resumes_after_its_last_epoch(odd_inputs, out_dir):
     def train(folder, **changes):
         design = replace(COMPACT.networks["dense"], epochs=3, **changes)
