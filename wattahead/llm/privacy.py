@@ -7,7 +7,9 @@ discloses the share ``PMI(c; t) / IC(c)`` of the information in a protected enti
 
 Of the corpus's ``N`` documents, ``n(c)`` mention the entity, ``n(t)`` hold the term, and
 ``n(c, t)`` hold the term close to the entity. The share is 1 for a term that occurs nowhere else.
-Everything here is Spark SQL.
+A pair seen in one text alone, or its copies, may have met by chance, so its ``n(t)`` is smoothed by
+adding one. That matters less the rarer the entity is: in a large corpus, a word found only with one
+address does single it out. Everything here is Spark SQL.
 """
 
 from collections.abc import Callable, Mapping
@@ -41,14 +43,12 @@ class Policy:
     """When a term gives an entity away.
 
     A term counts as close within ``window_chars`` of a mention. It is unsafe if it discloses at
-    least ``max_disclosure`` and was seen in ``min_contexts`` different surroundings of the entity,
-    so that copies of one text prove nothing. It is then generalised to its first ``stem_chars``
-    letters, or removed if those are unsafe too or are the whole term. ``more_patterns`` names
-    further kinds of protected entity, such as a list of people or diagnoses, as Java patterns.
+    least ``max_disclosure``. It is then generalised to its first ``stem_chars`` letters, or removed
+    if those are unsafe too or are the whole term. ``more_patterns`` names further kinds of
+    protected entity, such as a list of people or diagnoses, as Java patterns.
     """
 
     max_disclosure: float = 0.9
-    min_contexts: int = 2
     window_chars: int = 80
     stem_chars: int = 3
     more_patterns: Mapping[str, str] = field(default_factory=dict)
@@ -160,7 +160,7 @@ def _entity_name(mention: Column) -> Column:
 
 
 def _near_forms(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """List the forms of the whole terms around each mention, with a hash of those surroundings."""
+    """List the forms of the whole terms around each mention, with a hash of the whole text."""
     # One character more on each side shows whether the outermost term is cut short.
     reach = policy.window_chars + 1
 
@@ -175,21 +175,17 @@ def _near_forms(exposed: DataFrame, policy: Policy) -> DataFrame:
         return F.transform("found", around)
 
     padded = F.concat(F.lit(" "), "row.text", F.lit(" "))
-    mentions = exposed.select("number", F.inline(with_slicer(padded, surroundings)))
-    formed = mentions.select("number", "entity", _forms(F.col("terms"), policy).alias("forms"))
-    hashed = formed.withColumn("context", F.xxhash64("forms"))
-    return hashed.select("number", "entity", "context", F.explode("forms").alias("form"))
+    hashed = exposed.withColumn("text_hash", F.xxhash64("row.text"))
+    mentions = hashed.select("number", "text_hash", F.inline(with_slicer(padded, surroundings)))
+    forms = F.explode(_forms(F.col("terms"), policy))
+    return mentions.select("number", "text_hash", "entity", forms.alias("form"))
 
 
 def _disclosures(docs: DataFrame, exposed: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
     """Measure what each ``form`` discloses of each ``entity``, from counts over all documents."""
-    together = (
-        near.groupBy("entity", "form")
-        .agg(
-            F.count_distinct("number").alias("n_both"),
-            F.count_distinct("context").alias("n_contexts"),
-        )
-        .where(F.col("n_contexts") >= policy.min_contexts)
+    together = near.groupBy("entity", "form").agg(
+        F.count_distinct("number").alias("n_both"),
+        (F.min("text_hash") == F.max("text_hash")).cast("int").alias("n_unseen"),
     )
     names = F.array_distinct(F.transform("found", _entity_name))
     by_entity = exposed.select(F.explode(names).alias("entity")).groupBy("entity")
@@ -199,7 +195,7 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, near: DataFrame, policy: P
     counted = join_summary(counted, by_form.agg(F.count("*").alias("n_form")), ["form"])
 
     information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    shared = information + F.log(F.col("n_both") / F.col("n_form"))
+    shared = information + F.log(F.col("n_both") / (F.col("n_form") + F.col("n_unseen")))
     # An entity that every document mentions holds no information, and its share is null.
     return counted.select("entity", "form", F.try_divide(shared, information).alias("disclosure"))
 
