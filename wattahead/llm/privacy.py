@@ -6,20 +6,20 @@ discloses the share ``PMI(c; t) / IC(c)`` of the information in a protected enti
     PMI(c; t) = log(N * n(c, t) / (n(c) * n(t)))        IC(c) = log(N / n(c))
 
 Of the corpus's ``N`` documents, ``n(c)`` mention the entity, ``n(t)`` hold the term, and
-``n(c, t)`` hold the term close to the entity. The share is 1 for a term that occurs nowhere else.
+``n(c, t)`` hold both, however far apart. The share is 1 for a term that occurs nowhere else.
 A pair seen in one text alone, or its copies, may have met by chance, so its ``n(t)`` is smoothed by
 adding one. That matters less the rarer the entity is: in a large corpus, a word found only with one
 address does single it out. Everything here is Spark SQL.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattahead.llm.columns import unpack_row
-from wattahead.llm.spans import bind, covered_until, find_spans, replace_spans, with_slicer
+from wattahead.llm.spans import bind, covered_until, find_spans, replace_spans
 from wattahead.llm.tables import whole_text
 from wattahead.operators.joins import join_summary
 from wattahead.session import materialize
@@ -42,14 +42,13 @@ _TELLTALES = {"email": "@", "phone": "+"}
 class Policy:
     """When a term gives an entity away.
 
-    A term counts as close within ``window_chars`` of a mention. It is unsafe if it discloses at
-    least ``max_disclosure``. It is then generalised to its first ``stem_chars`` letters, or removed
-    if those are unsafe too or are the whole term. ``more_patterns`` names further kinds of
-    protected entity, such as a list of people or diagnoses, as Java patterns.
+    A term is unsafe if it discloses at least ``max_disclosure``. It is then generalised to its
+    first ``stem_chars`` letters, or removed if those are unsafe too or are the whole term.
+    ``more_patterns`` names further kinds of protected entity, such as a list of people or
+    diagnoses, as Java patterns.
     """
 
     max_disclosure: float = 0.9
-    window_chars: int = 80
     stem_chars: int = 3
     more_patterns: Mapping[str, str] = field(default_factory=dict)
 
@@ -59,20 +58,15 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     The entities are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check and
     international phone numbers. In a document that mentions one, every occurrence of a term that
-    stands close to it and gives it away is a span of the kind ``term``. Any other document has no
-    spans, keeps its text, even a null one, and is never shuffled. Rows are judged one by one,
-    whatever their ids, and each counts in the statistics.
+    gives it away is a span of the kind ``term``. Any other document has no spans, keeps its text,
+    even a null one, and is never shuffled. Rows are judged one by one, whatever their ids, and each
+    counts in the statistics.
     """
     found = docs.select(F.struct("*").alias("row"), entities(whole_text(), policy).alias("found"))
     exposed = found.where(F.size("found") > 0)
     exposed = materialize(exposed.withColumn("number", F.monotonically_increasing_id()))
 
-    near = _near_forms(exposed, policy)
-    unsafe = _disclosures(docs, exposed, near, policy).where(
-        F.col("disclosure") >= policy.max_disclosure
-    )
-    unsafe = join_summary(near, unsafe, ["entity", "form"], "left_semi")
-    terms = _term_spans(exposed, materialize(unsafe.select("number", "form").distinct()), policy)
+    terms = _term_spans(exposed, materialize(_unsafe_forms(docs, exposed, policy)), policy)
     text, spans = F.col("row.text"), _all_spans(F.col("found"), F.col("terms"))
     marked = exposed.join(terms, "number", "left").select("row", spans.alias("spans"))
     changed = marked.withColumn("sanitized_text", replace_spans(text, F.col("spans")))
@@ -144,8 +138,9 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_chars), F.lit("*"))
 
 
-def _forms(terms: Column, policy: Policy) -> Column:
-    """The distinct terms in lower case, and their stems, which end in a star."""
+def _forms(text: Column, policy: Policy) -> Column:
+    """A text's distinct terms in lower case, and their stems, which end in a star."""
+    terms = F.regexp_extract_all(text, F.lit(_TERM), 0)
     lowered = F.transform(F.array_distinct(terms), lambda term: F.lower(term))
     return bind(
         lowered, lambda own: F.array_union(own, F.transform(own, lambda term: _stem(term, policy)))
@@ -159,45 +154,46 @@ def _entity_name(mention: Column) -> Column:
     return F.concat_ws(":", mention["kind"], F.lower(value))
 
 
-def _near_forms(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """List the forms of the whole terms around each mention, with a hash of the whole text."""
-    # One character more on each side shows whether the outermost term is cut short.
-    reach = policy.window_chars + 1
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """List each document's entities with their ``n_entity``, and a hash of its text.
 
-    def surroundings(cut: Callable) -> Column:
-        def around(mention: Column) -> Column:
-            start, end = mention["start"] + 1, mention["end"] + 1
-            before = F.regexp_replace(cut(start - reach, start), rf"\A{_TERM}", "")
-            after = F.regexp_replace(cut(end, end + reach), rf"{_TERM}\z", "")
-            terms = F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(_TERM), 0)
-            return F.struct(_entity_name(mention).alias("entity"), terms.alias("terms"))
+    Entities that occur in just the same documents are given away by the same terms, so one stands
+    for them all. A directory is thus not paired entry by entry with each of its words.
+    """
+    names = F.array_distinct(F.transform("found", _entity_name))
+    hashed = exposed.withColumn("text_hash", F.xxhash64("row.text"))
+    mentions = hashed.select("number", "text_hash", F.explode(names).alias("entity"))
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "number")) for half in range(2)]
+    by_entity = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.array(*digest).alias("documents")
+    )
+    alike = by_entity.groupBy("n_entity", "documents").agg(F.min("entity").alias("entity"))
+    return join_summary(mentions, alike.drop("documents"), ["entity"])
 
-        return F.transform("found", around)
 
-    padded = F.concat(F.lit(" "), "row.text", F.lit(" "))
-    hashed = exposed.withColumn("text_hash", F.xxhash64("row.text"))
-    mentions = hashed.select("number", "text_hash", F.inline(with_slicer(padded, surroundings)))
-    forms = F.explode(_forms(F.col("terms"), policy))
-    return mentions.select("number", "text_hash", "entity", forms.alias("form"))
+def _unsafe_forms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """List the forms in each document that give one of its entities away."""
+    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
+
+    def is_unsafe(n_both: Column, n_form: Column) -> Column:
+        # An entity that every document mentions holds no information, and its share is null.
+        share = F.try_divide(information + F.log(n_both / n_form), information)
+        return share >= policy.max_disclosure
 
+    by_form = docs.select(F.explode(_forms(whole_text(), policy)).alias("form")).groupBy("form")
+    held = exposed.select("number", F.explode(_forms(F.col("row.text"), policy)).alias("form"))
+    held = join_summary(held, by_form.agg(F.count("*").alias("n_form")), ["form"])
+    # As n(c, t) is at most n(c), a term needs n(t) <= n(c) * (N / n(c)) ** (1 - max_disclosure).
+    in_reach = is_unsafe(F.col("n_entity"), F.col("n_form"))
+    pairs = materialize(held.join(_mentions(exposed), "number").where(in_reach))
 
-def _disclosures(docs: DataFrame, exposed: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
-    """Measure what each ``form`` discloses of each ``entity``, from counts over all documents."""
-    together = near.groupBy("entity", "form").agg(
-        F.count_distinct("number").alias("n_both"),
+    together = pairs.groupBy("entity", "form", "n_entity", "n_form").agg(
+        F.count("*").alias("n_both"),
         (F.min("text_hash") == F.max("text_hash")).cast("int").alias("n_unseen"),
     )
-    names = F.array_distinct(F.transform("found", _entity_name))
-    by_entity = exposed.select(F.explode(names).alias("entity")).groupBy("entity")
-    terms = F.regexp_extract_all(whole_text(), F.lit(_TERM), 0)
-    by_form = docs.select(F.explode(_forms(terms, policy)).alias("form")).groupBy("form")
-    counted = join_summary(together, by_entity.agg(F.count("*").alias("n_entity")), ["entity"])
-    counted = join_summary(counted, by_form.agg(F.count("*").alias("n_form")), ["form"])
-
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    shared = information + F.log(F.col("n_both") / (F.col("n_form") + F.col("n_unseen")))
-    # An entity that every document mentions holds no information, and its share is null.
-    return counted.select("entity", "form", F.try_divide(shared, information).alias("disclosure"))
+    unsafe = together.where(is_unsafe(F.col("n_both"), F.col("n_form") + F.col("n_unseen")))
+    found = join_summary(pairs, unsafe.select("entity", "form"), ["entity", "form"], "left_semi")
+    return found.select("number", "form").distinct()
 
 
 def _term_spans(exposed: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFrame:
