@@ -5,6 +5,7 @@ single words tell a quotation from a text on the same subject. Every passage of
 a query. Case, punctuation and line breaks are ignored throughout.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -50,8 +51,8 @@ class Matching:
 
     An item has leaked if ``run_words`` consecutive words of it are there, or if runs of
     ``match_words`` cover ``min_overlap`` of its question or its answer and ``min_words`` in all. So
-    a passage retrieves it with the score of its weakest such run, ``min_overlap`` of either part's
-    score, or ``min_score`` of the whole item's. ``k1`` and ``b`` are those of BM25.
+    a passage retrieves it with the score of its weakest such run, that of the weakest word pairs
+    which give such a cover, or ``min_score`` of the whole item's. ``k1`` and ``b`` are BM25's.
     """
 
     passage_words: int = 96
@@ -193,18 +194,52 @@ def _weigh(items: DataFrame, n_items: int, mean_terms: float, matching: Matching
     run = Window.partitionBy("item").orderBy("at").rowsBetween(2 - matching.run_words, 0)
     run_score = F.when(F.col("at") >= matching.run_words - 2, F.sum(share).over(run))
     scored = terms.withColumns({"impact": impact, "share": share, "run_score": run_score})
-    asked = F.col("question_words")
-    parts = [(F.col("at") < asked - 1, asked), (F.col("at") >= asked, F.col("n_terms") + 1 - asked)]
-    part_scores = [
-        matching.min_overlap * F.sum(F.when(within & (size >= matching.min_words), F.col("share")))
-        for within, size in parts
-    ]
-    threshold = F.least(matching.min_score * F.sum("share"), F.min("run_score"), *part_scores)
+
+    @F.udf("double", useArrow=True)
+    def weakest_leak(shares, question_words):
+        return _weakest_leak(list(shares), int(question_words), matching)
+
+    in_order = F.sort_array(F.collect_list(F.struct("at", "impact", "share")))
     summary = scored.groupBy("item").agg(
-        threshold.alias("threshold"),
-        F.sort_array(F.collect_list(F.struct("at", "impact")))["impact"].alias("impacts"),
+        F.least(matching.min_score * F.sum("share"), F.min("run_score")).alias("threshold"),
+        in_order["impact"].alias("impacts"),
+        in_order["share"].alias("shares"),
     )
-    return items.join(summary, "item")
+    threshold = F.least("threshold", weakest_leak("shares", "question_words"))
+    return items.join(summary, "item").withColumn("threshold", threshold).drop("shares")
+
+
+def _weakest_leak(shares: list[float], asked: int, matching: Matching) -> float:
+    """A score that some passage reaches in any quotation which ``_verify`` accepts for its overlap.
+
+    ``shares`` are the scores of an item's word pairs, and its first ``asked`` words the question.
+    """
+    question = _weakest_covers(shares, asked, matching)
+    answer = _weakest_covers(shares[asked:], len(shares) + 1 - asked, matching)
+    least = np.inf
+    for own, other in ((question, answer), (answer, question)):
+        for covered in range(1, len(own)):
+            missing = max(matching.min_words - covered, 0)
+            if covered / (len(own) - 1) >= matching.min_overlap and missing < len(other):
+                least = min(least, max(own[covered], other[missing]))
+    # At the weakest pair's score, every passage that shares a pair is retrieved already.
+    return float(max(least, min(shares)))
+
+
+def _weakest_covers(shares: list[float], size: int, matching: Matching) -> np.ndarray:
+    """For each n, the least score of a best passage if runs cover n of the first ``size`` words."""
+    run, stride = min(matching.match_words, size), matching.passage_words // 2
+    # Least scores by words covered: with a run that ends here, and with any runs up to recent ends.
+    ending = np.full(size + 1, np.inf)
+    recent = deque([np.r_[0.0, ending[1:]]] * max(run, 1), max(run, 1))
+    for end in range(max(run, 1), size + 1):
+        begun = np.r_[[np.inf] * run, recent[0][:-run]] + sum(shares[end - run : end - 1])
+        longer = np.r_[np.inf, ending[:-1]] + (shares[end - 2] if end > 1 else 0)
+        ending = np.minimum(begun, longer)
+        recent.append(np.minimum(recent[-1], ending))
+    # The pairs of a long quotation are shared out among this many passages at most.
+    passages = 1 + max(size + stride - 3, 0) // (2 * stride)
+    return np.minimum.accumulate(recent[-1][::-1])[::-1] / passages
 
 
 def _load(items: pa.Table) -> _Index:
