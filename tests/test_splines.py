@@ -1,11 +1,13 @@
 """Spline fills against dense solutions of their defining equations."""
 
+import sys
+
 import numpy as np
 import pytest
 
 from tests.support import assert_same, at, frame, run_sql, values
 from wattahead.domain import MEASURED_FEATURES, TARGETS
-from wattahead.operators.splines import fill_by_smoothing, fill_by_spline
+from wattahead.operators.splines import _banded_solver, fill_by_smoothing, fill_by_spline
 from wattahead.plans import features, series
 from wattahead.plans.features_sql import FEATURE_SNAPSHOT
 from wattahead.plans.series_sql import WEATHER_GRID
@@ -105,3 +107,23 @@ def test_smoothing_fills_equal_the_dense_solution(spark, odd_dir):
                 slopes, inside = spline_slopes(knots, fitted, natural=True), gaps.clip(0, knots[-1])
                 y[gaps] = hermite(inside, knots, fitted, slopes) + slopes[-1] * (gaps - inside)
             np.testing.assert_allclose(result.loc[market_id][name], y, atol=1e-3, err_msg=name)
+
+
+@pytest.mark.parametrize("n", [2, 3, 4, 5, 6, 7, 13, 1500])
+def test_banded_systems_are_solved_without_a_step_per_knot(n):
+    first, second, side = np.random.default_rng(n).uniform(-1, 1, (3, n, 1))
+    first[-1:] = second[-2:] = 0
+    above = np.diag(first[:-1, 0], 1) + np.diag(second[:-2, 0], 2)
+    steps, tracer = [], sys.gettrace()
+
+    def count(*_):
+        steps.append(None)
+        return count
+
+    sys.settrace(count)
+    try:
+        solution = _banded_solver(np.full((n, 1), 5.0), first, second)(side)
+    finally:
+        sys.settrace(tracer)
+    np.testing.assert_allclose((5 * np.eye(n) + above + above.T) @ solution, side, atol=1e-12)
+    assert len(steps) < 5000

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattahead.functions.arrays import pack
+from wattahead.functions.arrays import has_nulls, pack
 from wattahead.functions.names import quoted
 from wattahead.functions.times import epoch_hours
-from wattahead.operators.groups import Result, apply_per_group
+from wattahead.operators.groups import Result, apply_per_group, matrix, spread
 from wattahead.operators.windows import by_time
 
 _MIN_KNOTS = 4
@@ -61,25 +61,20 @@ def fill_by_smoothing(
 
     Each column gets the least curved spline whose mean squared distance from its observations is
     ``tolerance``; it runs straight on past the last one. That budget ties a column's whole history
-    together, 70 kB a year, but not the columns. Spark picks those that have a gap to fill, and a
-    task solves at most ``bundle_columns`` of them.
+    together, 70 kB a year, but not the columns. They travel in arrays of ``bundle_columns``; Spark
+    picks the bundles that lack a value, and a task solves one of them at a time.
     """
-    ts, known = F.col("ts"), F.col("y").isNotNull()
-    cells = table.select(*keys, "ts", F.posexplode(pack(columns)).alias("position", "y"))
-    gappy = (
-        cells.groupBy(*keys, "position")
-        .agg((F.max(F.when(~known, ts)) > F.min(F.when(known, ts))).alias("has_gap"))
-        .where("has_gap")
-    )
-    wanted = cells.join(gappy, [*keys, "position"], "left_semi").withColumns(
-        {"t": epoch_hours(ts), "bundle": F.floor(F.col("position") / bundle_columns)}
-    )
+    starts, group = range(0, len(columns), bundle_columns), [*keys, "bundle"]
+    arrays = F.array(*[pack(columns[start : start + bundle_columns]) for start in starts])
+    bundles = table.select(*keys, "ts", F.posexplode(arrays).alias("bundle", "y"))
+    gappy = bundles.where(has_nulls(F.col("y"))).select(*group).distinct()
+    wanted = spread(bundles, group).join(gappy, group, "left_semi")
     fills = apply_per_group(
-        wanted,
-        [*keys, "bundle"],
+        wanted.withColumn("t", epoch_hours(F.col("ts"))),
+        group,
         partial(_smooth_series, tolerance=tolerance),
         "ts timestamp_ntz, position int, y double",
-    )
+    ).withColumn("position", F.col("bundle") * bundle_columns + F.col("position"))
     patch = F.map_from_entries(F.collect_list(F.struct("position", "y")))
     patches = fills.groupBy(*keys, "ts").agg(patch.alias("_patch"))
     joined = table.join(patches, [*keys, "ts"], "left")
@@ -102,9 +97,8 @@ def _interpolate_block(group: pa.Table) -> Result:
 
 
 def _smooth_series(group: pa.Table, tolerance: float) -> Result:
-    group = group.sort_by([("ts", "ascending"), ("position", "ascending")])
-    width = len(group["position"].unique())
-    t, values = group["t"].to_numpy()[::width], group["y"].to_numpy().reshape(-1, width)
+    group = group.sort_by("ts")
+    t, values = group["t"].to_numpy(), matrix(group["y"])
     known, gaps = _known_and_fillable(values)
     wanted = np.flatnonzero(gaps.any(axis=0))
     if not len(wanted):
@@ -117,8 +111,8 @@ def _smooth_series(group: pa.Table, tolerance: float) -> Result:
         beyond = 2 * fitted[-1] - fitted[-2] + curvature[-2] * step**2 / 6
         extended = np.r_[knots, knots[-1] + step], np.r_[fitted, beyond], np.r_[curvature, 0.0]
         patches[gaps[:, c], c] = _evaluate(t[gaps[:, c]], *extended)
-    filled = group.filter(gaps.ravel())
-    return {"ts": filled["ts"], "position": filled["position"], "y": patches[gaps]}
+    row, position = np.nonzero(gaps)
+    return {"ts": group["ts"].take(row), "position": position, "y": patches[gaps]}
 
 
 def _known_and_fillable(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,21 +195,54 @@ def _smooth(series: Sequence[tuple], tolerance: float) -> list[tuple[np.ndarray,
 def _banded_solver(main: np.ndarray, first: np.ndarray, second: np.ndarray):
     """Factor symmetric five-band systems, one per column, and return a function to solve them."""
     n = len(main)
-    pivot, near = np.pad(main, ((0, 2), (0, 0))), np.pad(first, ((0, 1), (0, 0)))
-    one, two = np.empty_like(main), np.empty_like(main)
-    for i in range(n):
-        one[i], two[i] = near[i] / pivot[i], second[i] / pivot[i]
-        pivot[i + 1] -= one[i] * near[i]
-        near[i + 1] -= one[i] * second[i]
-        pivot[i + 2] -= two[i] * second[i]
-
-    def solve(right_side: np.ndarray) -> np.ndarray:
-        x = np.pad(right_side, ((0, 2), (0, 0)))
-        for i in range(n):
-            x[i + 1] -= one[i] * x[i]
-            x[i + 2] -= two[i] * x[i]
-        for i in reversed(range(n)):
-            x[i] = x[i] / pivot[i] - one[i] * x[i + 1] - two[i] * x[i + 2]
-        return x[:n]
+
+    def paired(band: np.ndarray, blank: float = 0.0) -> np.ndarray:
+        whole = np.concatenate([band, np.full((n % 2, band.shape[1]), blank)])
+        return np.array([whole[::2], whole[1::2]])
+
+    (upper, lower), (within, across), far = paired(main, 1.0), paired(first), paired(second)
+    solve = _pair_solver(
+        np.array([[upper, within], [within, lower]]),
+        np.array([[far[0], np.zeros_like(across)], [across, far[1]]]),
+    )
+    return lambda side: solve(paired(side)[:, None])[:, 0].swapaxes(0, 1).reshape(n + n % 2, -1)[:n]
+
+
+def _pair_solver(own: np.ndarray, onward: np.ndarray):
+    """Cyclic reduction of 2 x 2 blocks, laid out ``(row, column, pair, system)``.
+
+    ``onward`` ties each pair of unknowns to the next. All even pairs are eliminated at once by
+    Cholesky's method, which leaves a system of the same form and half the length.
+    """
+    half, rest = own.shape[2] // 2, (own.shape[2] - 1) // 2
+    upper = np.sqrt(own[0, 0, ::2])
+    within = own[0, 1, ::2] / upper
+    lower = np.sqrt(own[1, 1, ::2] - within**2)
+
+    def divided(blocks: np.ndarray) -> np.ndarray:
+        top = blocks[0] / upper
+        return np.array([top, (blocks[1] - within * top) / lower])
+
+    dot, times = partial(np.einsum, "kips,kjps->ijps"), partial(np.einsum, "ikps,kjps->ijps")
+    backward = np.zeros_like(own[:, :, ::2])
+    backward[:, :, 1:] = onward[:, :, 1 : 2 * rest : 2].swapaxes(0, 1)
+    ahead, behind = divided(onward[:, :, ::2]), divided(backward)[:, :, 1:]
+    odd_own, odd_onward = own[:, :, 1::2].copy(), np.zeros_like(own[:, :, 1::2])
+    odd_onward[:, :, :rest] -= dot(behind, ahead[:, :, 1:])
+    ahead = ahead[:, :, :half]
+    odd_own -= dot(ahead, ahead)
+    odd_own[:, :, :rest] -= dot(behind, behind)
+    solve_odd = _pair_solver(odd_own, odd_onward) if half else np.copy
+
+    def solve(side: np.ndarray) -> np.ndarray:
+        x, even = np.empty_like(side), divided(side[:, :, ::2])
+        odd = side[:, :, 1::2] - dot(ahead, even[:, :, :half])
+        odd[:, :, :rest] -= dot(behind, even[:, :, 1:])
+        x[:, :, 1::2] = odd = solve_odd(odd)
+        even[:, :, :half] -= times(ahead, odd)
+        even[:, :, 1:] -= times(behind, odd[:, :, :rest])
+        x[1, :, ::2] = bottom = even[1] / lower
+        x[0, :, ::2] = (even[0] - within * bottom) / upper
+        return x
 
     return solve
