@@ -135,3 +135,7 @@ def test_smoothing_sends_bundles_of_the_columns_with_gaps(spark, odd_dir, plan_o
 def test_pooled_correlations_do_not_explode_the_features(spark, odd_dir, out_dir, plan_of):
     forests = PooledForests(Run(spark, odd_dir, horizons=[1]).timeline, out_dir)
     assert "posexplode" not in plan_of(forests.importances())
+
+
+def test_features_shuffle_each_feed_once_before_the_hourly_means(spark, odd_dir, plan_of):
+    assert plan_of(features.snapshot(spark, odd_dir)).count("Exchange hashpartitioning") == 3
