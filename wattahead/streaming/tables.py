@@ -77,17 +77,21 @@ class CleanReadings:
 
         key = self.table.key
         arrived = vetted.where(F.col("reason").isNull()).selectExpr(
-            *key, "1L AS n_deliveries", "received_at AS first_received_at", "date(ts) AS day"
+            *key, "0L AS n_deliveries", "received_at AS first_received_at", "date(ts) AS day"
         )
-        times, days = arrived.select("dataset_id", "ts"), days_of(arrived)
-        earlier = self.table.read(lambda stored: among(stored, times, days))
+        # A reading's count only rises and its first arrival only falls. So one aggregate both finds
+        # its newest stored version and adds the new deliveries.
+        stored = among(self.table.history(), arrived.select("dataset_id", "day"), days_of(arrived))
         merged = (
-            arrived.union(earlier.select(*arrived.columns))
+            arrived.union(stored.select(*arrived.columns))
             .groupBy(*key)
             .agg(
-                F.sum("n_deliveries").alias("n_deliveries"),
+                F.count_if(F.col("n_deliveries") == 0).alias("n_new"),
+                F.max("n_deliveries").alias("n_stored"),
                 F.min("first_received_at").alias("first_received_at"),
             )
+            .where("n_new > 0")
+            .withColumn("n_deliveries", F.col("n_stored") + F.col("n_new"))
             .withColumn("is_late", is_late(F.col("first_received_at")))
         )
         self.table.write(dated(merged), batch)
