@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattahead.domain import MARKET_SIGNALS, WEATHER_SIGNALS
 from wattahead.operators.features import FEED_SIGNALS, MARKET_REGION, REPORTED, stack_feeds
 from wattahead.session import output_dir
-from wattahead.sources.tables import locate, read_table
+from wattahead.sources.tables import locate, read_places, read_table
 from wattahead.streaming import tables
 from wattahead.streaming.feeds import catch_up, follow
 from wattahead.streaming.state import HourlyMeans
@@ -89,7 +89,7 @@ def stream_live_forecast(
 
 
 def _located(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
-    return locate(follow(spark, data_dir, table, out_dir), read_table(spark, data_dir, "datasets"))
+    return locate(follow(spark, data_dir, table, out_dir), read_places(spark, data_dir))
 
 
 def _both_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
