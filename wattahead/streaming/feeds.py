@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattahead.session import size_tasks
 from wattahead.sources.batches import BatchTable
 from wattahead.sources.tables import SCHEMAS, fingerprint, list_files, read_table
 
@@ -58,6 +59,7 @@ def follow(
         folders = [landing.folder_of(name).rpartition("/")[2] for name in landing.names()]
         source = f"{landing.path}/{{{','.join(folders)}}}"
         n_bytes, _ = measure(source)
+    size_tasks(spark, n_bytes)
     return read_stream(spark, source, table, min(n_bytes // min_batches + 1, max_batch_bytes))
 
 

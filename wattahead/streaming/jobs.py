@@ -39,7 +39,7 @@ def stream_hourly_means(
 def stream_join_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each region's hours of actual prices, joined with their outlook and weather."""
     out_dir = output_dir(spark, out_dir)
-    hourly = HourlyMeans(spark, out_dir, tables.REGION_KEYS, FEED_SIGNALS)
+    hourly = HourlyMeans(spark, out_dir, tables.REGION_KEYS, FEED_SIGNALS, arrivals=False)
     catch_up(_both_feeds(spark, data_dir, out_dir), hourly.apply, out_dir)
     joined = hourly.table.read().where(F.col(REPORTED).isNotNull())
     return joined.select(*MARKET_REGION, "ts", *MARKET_SIGNALS, "price_forecast", *WEATHER_SIGNALS)

@@ -10,12 +10,16 @@ from pyspark.sql.types import StructType
 from wattahead.functions.times import bucket_start
 from wattahead.operators.clean import coerce_numeric
 from wattahead.operators.evaluation import with_forecast_time
-from wattahead.operators.joins import join_summary
+from wattahead.operators.joins import broadcast_if_few, join_summary
 from wattahead.sources.batches import BatchTable, KeyedTable
 from wattahead.sources.tables import SCHEMAS
 
 # State is laid out in a folder per month and sorted by day, so that a read can skip to its days.
 DATED_COLUMNS = "day date, month date"
+# The columns that say when readings came in, and the aggregate that merges each.
+_ARRIVALS = {"first_received_at": "min", "last_received_at": "max"}
+# A batch of up to this many readings picks out its own hours before any state is shuffled.
+_SMALL_BATCH = 50_000
 
 
 def by_day(*keys: str) -> dict:
@@ -36,34 +40,50 @@ def days_of(rows: DataFrame) -> set[date]:
     return set(rows.agg(F.collect_set("day")).first()[0])
 
 
-def among(stored: DataFrame, wanted: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-    """The stored rows that match a row of ``wanted``, reading only the given ``days``."""
+def on_days(stored: DataFrame, days: Collection[date]) -> DataFrame:
+    """The stored rows of some days, without reading the others."""
 
     def one_of(name: str, dates: Collection[date]) -> str:
         listed = ", ".join(f"DATE '{value}'" for value in sorted(dates))
         return f"{name} IN ({listed or 'NULL'})"
 
+    months = {day.replace(day=1) for day in days}
+    return stored.where(one_of("month", months)).where(one_of("day", days))
+
+
+def among(stored: DataFrame, wanted: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """The stored rows that match a row of ``wanted``, reading only the given ``days``."""
     if days is not None:
-        months = {day.replace(day=1) for day in days}
-        stored = stored.where(one_of("month", months)).where(one_of("day", days))
+        stored = on_days(stored, days)
     return join_summary(stored, wanted.distinct(), wanted.columns, "left_semi")
 
 
 class ReadingSums:
-    """Each batch's sum and count of every signal per series and reading time.
+    """Partial sums and counts of every signal per series and reading time.
 
-    Hourly means weigh reading times equally, and one time's values can arrive in several batches.
-    These sums are the least that must be kept to get the same means as a single pass would.
+    Hourly means weigh reading times equally, and one time's values can arrive in several batches,
+    so the parts are added up when they are read. Few times repeat within a batch: each reading is
+    stored as a part of its own, which takes no shuffle.
+
+    With ``arrivals``, the means also say when their first and last readings were received.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, signals: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: str,
+        signals: Sequence[str],
+        arrivals: bool = True,
+    ) -> None:
         self.keys = StructType.fromDDL(keys).names
+        self.arrivals = _ARRIVALS if arrivals else {}
         self._signals = signals
         self.table = BatchTable(
             spark,
             path,
             f"{keys}, ts timestamp_ntz, reading_ts timestamp_ntz, n_rows bigint, "
-            "first_received_at timestamp_ntz, last_received_at timestamp_ntz, "
+            + "".join(f"{name} timestamp_ntz, " for name in self.arrivals)
             + "".join(f"sum_{s} double, count_{s} bigint, " for s in signals)
             + DATED_COLUMNS,
             **by_day(*self.keys, "ts"),
@@ -71,51 +91,69 @@ class ReadingSums:
 
     def add(self, readings: DataFrame, batch: str) -> DataFrame:
         """Store a batch, and return the ``keys``, hour ``ts`` and ``day`` of what it touched."""
-        sums = (
-            coerce_numeric(readings, self._signals)
-            .groupBy(*self.keys, F.col("ts").alias("reading_ts"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.min("received_at").alias("first_received_at"),
-                F.max("received_at").alias("last_received_at"),
-                *[F.expr(f"sum({s}) AS sum_{s}") for s in self._signals],
-                *[F.expr(f"count({s}) AS count_{s}") for s in self._signals],
-            )
-            .withColumn("ts", bucket_start(F.col("reading_ts")))
+        parts = dated(coerce_numeric(readings, self._signals)).selectExpr(
+            *self.keys,
+            *("day", "month", "ts AS reading_ts", "1L AS n_rows"),
+            *[f"received_at AS {name}" for name in self.arrivals],
+            *[f"{s} AS sum_{s}" for s in self._signals],
+            *[f"nvl2({s}, 1L, 0L) AS count_{s}" for s in self._signals],
         )
-        self.table.write(dated(sums), batch)
+        self.table.write(parts.withColumn("ts", bucket_start(F.col("reading_ts"))), batch)
         return self.table.read_batch(batch).select(*self.keys, "ts", "day")
 
     def hourly_means(self, wanted: DataFrame, days: Collection[date]) -> DataFrame:
         """The means over all batches of the hours on ``days`` that match a row of ``wanted``."""
-        arrivals = [
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("min(first_received_at) AS first_received_at"),
-            F.expr("max(last_received_at) AS last_received_at"),
-        ]
+        return self._means(among(self.table.read(), wanted, days))
+
+    def means_touched_by(self, batch: str) -> DataFrame:
+        """The means over all batches of the hours that the newest one has readings in.
+
+        The parts on that batch's days are shuffled once, by series and hour, and both aggregates
+        follow in place. A busy series is spread, but each of its hours streams through one task.
+        """
+        hour, added = [*self.keys, "ts"], self.table.read_batch(batch)
+        days, n_added = added.agg(F.collect_set("day"), F.count("*")).first()
+        parts = on_days(self.table.history(), days).withColumn("is_new", self.table.since(batch))
+        if n_added <= _SMALL_BATCH:
+            parts = parts.join(broadcast_if_few(added.select(*hour), n_added), hour, "left_semi")
+        # Within its hour, a time is told by an offset, which compresses far better.
+        parts = parts.withColumn("reading_ts", F.col("reading_ts") - F.col("ts"))
+        means = self._means(parts.repartition(*hour), is_new="bool_or")
+        return means.where("is_new").drop("is_new")
+
+    def _means(self, parts: DataFrame, **merged_by: str) -> DataFrame:
+        merged_by = {"n_rows": "sum", **self.arrivals, **merged_by}
+        totals = [F.expr(f"{merge}({name}) AS {name}") for name, merge in merged_by.items()]
         per_time = [
             F.expr(f"try_divide(sum(sum_{s}), sum(count_{s})) AS {s}") for s in self._signals
         ]
         return (
-            among(self.table.read(), wanted, days)
-            .groupBy(*self.keys, "ts", "reading_ts")
-            .agg(*per_time, *arrivals)
+            parts.groupBy(*self.keys, "ts", "reading_ts")
+            .agg(*per_time, *totals)
             .groupBy(*self.keys, "ts")
-            .agg(*[F.expr(f"avg({s}) AS {s}") for s in self._signals], *arrivals)
+            .agg(*[F.expr(f"avg({s}) AS {s}") for s in self._signals], *totals)
         )
 
 
 class HourlyMeans:
     """A table of hourly means per series, corrected by every batch that touches an hour."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, signals: Sequence[str]) -> None:
-        self.sums = ReadingSums(spark, f"{path}/sums", keys, signals)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: str,
+        signals: Sequence[str],
+        arrivals: bool = True,
+    ) -> None:
+        self.sums = ReadingSums(spark, f"{path}/sums", keys, signals, arrivals)
         self.table = KeyedTable(
             spark,
             f"{path}/hourly",
             f"{keys}, ts timestamp_ntz, "
             + "".join(f"{signal} double, " for signal in signals)
-            + "n_rows bigint, first_received_at timestamp_ntz, last_received_at timestamp_ntz, "
+            + "n_rows bigint, "
+            + "".join(f"{name} timestamp_ntz, " for name in self.sums.arrivals)
             + DATED_COLUMNS,
             key=[*self.sums.keys, "ts"],
             **by_day(*self.sums.keys),
@@ -123,9 +161,8 @@ class HourlyMeans:
 
     def apply(self, readings: DataFrame, batch: str) -> None:
         """Merge one batch of readings. The table's own write marks the batch as done."""
-        touched = self.sums.add(readings, batch)
-        means = self.sums.hourly_means(touched.drop("day"), days_of(touched))
-        self.table.write(dated(means), batch)
+        self.sums.add(readings, batch)
+        self.table.write(dated(self.sums.means_touched_by(batch)), batch)
 
 
 class ForecastHistory:
