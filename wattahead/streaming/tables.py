@@ -27,6 +27,7 @@ from wattahead.operators.features import (
     feature_vectors,
     snapshot_of_hours,
 )
+from wattahead.operators.joins import broadcast_if_few
 from wattahead.operators.quality import is_late
 from wattahead.operators.resample import each_step
 from wattahead.operators.windows import by_time, difference, latest_row
@@ -223,7 +224,7 @@ class LiveForecasts:
         linear = saved_models.where(F.col("model_name") == "linear").drop("trees", "layers")
         vetted = vet_models(current_models(linear), ["linear"])
         self._models = materialize(vetted.where(F.col("reason").isNull()))
-        self._hourly = HourlyMeans(spark, path, REGION_KEYS, FEED_SIGNALS)
+        self._hourly = HourlyMeans(spark, path, REGION_KEYS, FEED_SIGNALS, arrivals=False)
         self._starts = KeyedTable(
             spark,
             f"{path}/starts",
@@ -281,11 +282,14 @@ class LiveForecasts:
         starts = markets.where(F.bit_count("seen") == len(REGIONS) * len(SIGNALS)).select(
             *MARKET, F.coalesce("needed_from", "first_ts").alias("start")
         )
-        month = starts.agg(F.trunc(F.min("start").cast("date"), "month")).first()[0]
+        first_month = F.trunc(F.min("start").cast("date"), "month")
+        month, n_markets = starts.agg(first_month, F.count("*")).first()
+        starts = broadcast_if_few(starts, n_markets)
 
         def narrow(stored: DataFrame) -> DataFrame:
             recent = stored.where(F.col("month") >= month)
-            return recent.join(starts, list(MARKET)).where("ts >= start")
+            # One shuffle by market serves both the choice of versions and the features.
+            return recent.join(starts, list(MARKET)).where("ts >= start").repartition(*MARKET)
 
         return self._hourly.table.read(narrow)
 
