@@ -16,7 +16,7 @@ from wattahead.operators.windows import newest
 from wattahead.session import materialize, output_dir
 from wattahead.sources import region_csv, responses, snapshots
 from wattahead.sources.batches import BatchTable, KeyedTable, save_edition
-from wattahead.sources.tables import locate, read_feed, read_table
+from wattahead.sources.tables import locate, read_feed, read_places, read_table
 from wattahead.streaming.state import HourlyMeans
 
 # Sources of weather history, most trusted first.
@@ -103,17 +103,32 @@ def backfill_weather_history(
 ) -> DataFrame:
     """Keep one hourly weather history, taking each hour from the best source that has it."""
     key = [*MARKET_REGION, "signal_name", "ts"]
-    trust = F.array_position(F.lit(list(WEATHER_SOURCES)), F.col("source_name"))
-    merged = (
+    source = F.col("source_name")
+
+    def by_source(signal: str) -> Column:
+        means = [F.max(F.when(source == name, F.col(signal))) for name in WEATHER_SOURCES]
+        return F.array(*means).alias(signal)
+
+    # Sources meet while an hour's signals still share a row, so the aggregate has few keys.
+    hours = (
         _hourly_weather_by_source(spark, data_dir)
-        .groupBy(*key)
-        .agg(
-            F.min_by("reading", trust).alias("reading"),
-            F.lit(list(WEATHER_SOURCES))[F.min(trust) - 1].alias("source_name"),
-            F.count("*").cast("int").alias("n_sources"),
+        .groupBy(*MARKET_REGION, "ts")
+        .agg(*map(by_source, WEATHER_SIGNALS))
+    )
+    offers = [F.col("reading")[place] for place in range(len(WEATHER_SOURCES))]
+    names = [F.when(offer.isNotNull(), name) for offer, name in zip(offers, WEATHER_SOURCES)]
+    merged = (
+        to_long(hours, MARKET_REGION, WEATHER_SIGNALS)
+        .select(
+            *key,
+            F.coalesce(*offers).alias("reading"),
+            F.coalesce(*names).alias("source_name"),
+            sum(offer.isNotNull().cast("int") for offer in offers).alias("n_sources"),
         )
+        .where("n_sources > 0")
     )
-    history = KeyedTable(spark, f"{output_dir(spark, out_dir)}/history", merged.schema, key)
+    path = f"{output_dir(spark, out_dir)}/history"
+    history = KeyedTable(spark, path, merged.schema, key, unique_batches=True)
     stored = history.read()
     unchanged = [merged[name] == stored[name] for name in (*key, "source_name", "n_sources")]
     unchanged.append(is_zero(merged["reading"] - stored["reading"]))
@@ -123,8 +138,10 @@ def backfill_weather_history(
 
 def _hourly_weather_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     def hourly(wide: DataFrame) -> DataFrame:
-        means = resample_mean(wide, MARKET_REGION, WEATHER_SIGNALS)
-        return to_long(means, MARKET_REGION, WEATHER_SIGNALS).dropna(subset=["reading"])
+        return resample_mean(wide, MARKET_REGION, WEATHER_SIGNALS).drop("n_rows")
+
+    def own_column(signal: str) -> Column:
+        return F.when(F.col("signal_name") == signal, F.col("reading")).alias(signal)
 
     decoded = responses.decode_responses(read_table(spark, data_dir, "api_responses")).where(
         (F.col("period_type") == responses.ALL_PERIODS)
@@ -132,14 +149,16 @@ def _hourly_weather_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fetched = locate(
         newest(decoded, responses.READING_KEY, responses.FETCH_ORDER),
-        read_table(spark, data_dir, "datasets"),
+        read_places(spark, data_dir),
     ).replace(responses.WEATHER_SPELLINGS, subset=["signal_name"])
     exports = read_table(spark, data_dir, "csv_files").where(
         F.col("file_name").startswith("weather-")
     )
     sources = (
         hourly(read_feed(spark, data_dir, "weather_readings")),
-        known_means(fetched, [*MARKET_REGION, "signal_name"], "reading"),
+        known_means(fetched, [*MARKET_REGION, "signal_name"], "reading").select(
+            *MARKET_REGION, "ts", *map(own_column, WEATHER_SIGNALS)
+        ),
         hourly(region_csv.accepted_lines(region_csv.parse_files(exports))),
     )
     named = [rows.withColumn("source_name", F.lit(n)) for n, rows in zip(WEATHER_SOURCES, sources)]
