@@ -156,6 +156,7 @@ class HourlyMeans:
             + "".join(f"{name} timestamp_ntz, " for name in self.sums.arrivals)
             + DATED_COLUMNS,
             key=[*self.sums.keys, "ts"],
+            unique_batches=True,
             **by_day(*self.sums.keys),
         )
 
