@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattahead.models.designs import Design
-from wattahead.models.training import Network, Scaling
+from wattahead.models.training import Network, Scaling, Team
 from wattahead.operators.groups import Result, apply_per_group, matrix
 from wattahead.operators.timeline import Timeline
 from wattahead.session import materialize
@@ -76,10 +77,11 @@ def train_pooled(
     training = shards.where(F.col("split_name") == "train")
     turn_rows = sorted(training.groupBy("turn").agg(F.sum("n")).collect())
     turn_steps = math.ceil(n_train / n_shards / design.batch_size)
+    team_size = Team.size(design, n_inputs)
 
     def take_turn(current: Broadcast, epoch: int, turn: int, n_rows: int) -> DataFrame:
         steps = (epoch * turns + turn) * turn_steps
-        step = partial(_train_shards, design, current, epoch, steps, n_rows)
+        step = partial(_train_shards, design, team_size, current, epoch, steps, n_rows)
         return (
             training.where(F.col("turn") == turn)
             .mapInArrow(step, "position int, " + ", ".join(f"{name} bigint" for name in _STATE))
@@ -166,6 +168,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarra
 
 def _train_shards(
     design: Design,
+    team_size: int,
     start: Broadcast,
     epoch: int,
     steps: int,
@@ -177,12 +180,16 @@ def _train_shards(
     The second moment travels as its root, which fixed-point numbers can hold.
     """
     shares, (weights, mean, spread) = 0, start.value
-    for shard, inputs, prices in _unpack(batches):
-        network = Network(design, inputs.shape[1]).load(weights)
-        network.moments[:], network.steps = (mean, spread**2), steps
-        network.train_epoch(inputs, prices, epoch, shard["shard"])
-        state = np.array([network.weights, network.moments[0], np.sqrt(network.moments[1])], float)
-        shares = shares + (state * (shard["n"] / n_rows * _FIXED_POINT)).round().astype(np.int64)
+    for together in batched(_unpack(batches), team_size):
+        networks = [Network(design, inputs.shape[1]).load(weights) for _, inputs, _ in together]
+        for network in networks:
+            network.moments[:], network.steps = (mean, spread**2), steps
+        shards, pairs = [own[0] for own in together], [own[1:] for own in together]
+        Team(networks).train_epoch(pairs, epoch, [shard["shard"] for shard in shards])
+        for shard, own in zip(shards, networks):
+            state = np.array([own.weights, own.moments[0], np.sqrt(own.moments[1])], float)
+            share = state * (shard["n"] / n_rows * _FIXED_POINT)
+            shares = shares + share.round().astype(np.int64)
     if np.ndim(shares):
         position = np.arange(len(weights), dtype=np.int32)
         yield pa.record_batch([position, *shares], ["position", *_STATE])
