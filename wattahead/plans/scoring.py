@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattahead.domain import MODEL_NAMES
 from wattahead.functions.arrays import length
-from wattahead.models.saved import apply_linear, apply_nonlinear
+from wattahead.models.saved import apply_linear, apply_nonlinear, needs_bundles
 from wattahead.models.vetting import FEEDFORWARD_MODELS, vet_models
 from wattahead.operators.features import MARKET, feature_vectors
 from wattahead.operators.windows import latest_row
@@ -43,7 +43,8 @@ def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def score_saved_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every saved linear model to its market's whole history."""
-    return apply_linear(*_inputs(spark, data_dir, out_dir, ["linear"])).select(*_SCORED)
+    models, rows = _inputs(spark, data_dir, out_dir, ["linear"])
+    return apply_linear(models, rows, needs_bundles(models)).select(*_SCORED)
 
 
 def forest_intervals(
