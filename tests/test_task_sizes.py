@@ -1,5 +1,6 @@
 """A larger feed gets more tasks, not larger ones."""
 
+from wattahead.plans import accuracy
 from wattahead.session import TASK_BYTES, size_tasks
 from wattahead.sources import tables
 
@@ -24,3 +25,14 @@ def test_a_session_keeps_its_own_sizes(spark):
         session.conf.set(setting, "7000")
     size_tasks(session, 9000 * TASK_BYTES)
     assert session.conf.get(SPLIT) == session.conf.get(PARTITIONS) == "7000"
+
+
+def test_tasks_multiply_with_the_forecast_log_beside_a_small_feed(spark, odd_dir, monkeypatch):
+    def stored_bytes(_, location):
+        return 100 * TASK_BYTES if location.endswith("forecast_log.parquet") else 1
+
+    session = spark.newSession()
+    monkeypatch.setattr(tables, "_stored_bytes", stored_bytes)
+    accuracy.best_model(session, odd_dir)
+    assert int(session.conf.get(PARTITIONS)) == 1600
+    assert int(session.conf.get(SPLIT)) == TASK_BYTES
