@@ -17,7 +17,7 @@ from wattahead.operators.evaluation import MODEL_SERIES
 from wattahead.operators.features import MARKET, MARKET_REGION
 from wattahead.operators.resample import resample_mean
 from wattahead.plans.series import DATASET, regional_prices
-from wattahead.sources.tables import read_feed, read_table
+from wattahead.sources.tables import partitions_for, read_feed, read_table
 
 
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,10 @@ def selection_replay(
 def skill_against_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model beats the market operator's own price forecast on the same hours."""
     readings = filter_period_type(read_feed(spark, data_dir, "market_readings"), ACTUAL, FORECAST)
-    prices = resample_mean(separate_periods(readings), MARKET_REGION, ["price", "price_forecast"])
-    pairs = evaluation.join_actuals(_forecasts(spark, data_dir), prices)
+    partitions = partitions_for(spark, data_dir, "market_readings")
+    periods, signals = separate_periods(readings), ["price", "price_forecast"]
+    prices = resample_mean(periods, MARKET_REGION, signals, partitions=partitions)
+    pairs = _pair_log(spark, data_dir, prices, partitions)
     return evaluation.skill_against(pairs, "price_forecast", MODEL_SERIES)
 
 
@@ -97,10 +99,30 @@ def feed_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.logged_forecasts(read_table(spark, data_dir, "forecast_log"))
+def read_forecasts(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Every logged prediction once, with the hour that it is for.
+
+    Copies are dropped in ``partitions`` tasks, by default as many as the log's rows call for.
+    """
+    partitions = partitions or partitions_for(spark, data_dir, "forecast_log")
+    return evaluation.logged_forecasts(read_table(spark, data_dir, "forecast_log"), partitions)
 
 
 def _pairs(spark: SparkSession, data_dir: str, keep_unpaired: bool = False) -> DataFrame:
-    prices = regional_prices(spark, data_dir)
-    return evaluation.join_actuals(_forecasts(spark, data_dir), prices, keep_unpaired)
+    partitions = partitions_for(spark, data_dir, "market_readings")
+    prices = regional_prices(spark, data_dir, partitions)
+    return _pair_log(spark, data_dir, prices, partitions, keep_unpaired)
+
+
+def _pair_log(
+    spark: SparkSession,
+    data_dir: str,
+    prices: DataFrame,
+    price_partitions: int,
+    keep_unpaired: bool = False,
+) -> DataFrame:
+    log_partitions = partitions_for(spark, data_dir, "forecast_log")
+    forecasts = read_forecasts(spark, data_dir, log_partitions)
+    # Unless the log needs more tasks, the prices are joined where they were averaged.
+    partitions = max(price_partitions, log_partitions)
+    return evaluation.join_actuals(forecasts, prices, keep_unpaired, partitions)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattahead.domain import DECIDING_REGION
-from wattahead.operators.evaluation import logged_forecasts
 from wattahead.operators.selection import best_forecast
-from wattahead.plans.accuracy import best_model
+from wattahead.plans.accuracy import best_model, read_forecasts
 from wattahead.session import materialize, output_dir
 from wattahead.sources import records
 from wattahead.sources.forecast_archive import ForecastArchive
@@ -46,7 +45,7 @@ def encode_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def write_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every logged forecast under its run, and return the archive as read back."""
     archive = ForecastArchive(spark, f"{output_dir(spark, out_dir)}/archive")
-    archive.save(logged_forecasts(read_table(spark, data_dir, "forecast_log")))
+    archive.save(read_forecasts(spark, data_dir))
     return archive.read()
 
 
@@ -58,7 +57,7 @@ def publish_best_forecast(
 ) -> DataFrame:
     """Publish the newest logged forecast of the model with each market's best track record."""
     winners = best_model(spark, data_dir).where(F.col("region") == deciding_region)
-    forecasts = logged_forecasts(read_table(spark, data_dir, "forecast_log"))
+    forecasts = read_forecasts(spark, data_dir)
     best = materialize(best_forecast(forecasts, winners))
     run = F.col("run_id").cast("string")
     _publisher(spark, data_dir, out_dir).publish_forecasts(best.withColumn("run", run))
