@@ -82,3 +82,13 @@ def test_the_best_model_of_more_markets_takes_more_tasks(session, tmp_path, n_ma
     assert tasks_by_time_or_run(best, capsys) == [n_markets] * 3
     expected = ("SA", 2, "linear", 4.0, "forest", pytest.approx(4900 / 24))
     assert rows(best) == [(market, *expected) for market in range(n_markets)]
+
+
+def test_a_summary_of_a_log_that_outgrows_the_feed_takes_more_tasks(
+    session, tmp_path, n_markets, capsys
+):
+    summary = accuracy.horizon_summary(session, write_markets(tmp_path, n_markets, n_runs=3))
+    assert tasks_by_time_or_run(summary, capsys) == [n_markets] + [3 * n_markets] * 3
+    expected = [("forest", 24, pytest.approx(4900 / 24), 24), ("linear", 24, 4.0, 1)]
+    found = rows(summary, "market_id", "model_name", "n_horizons", "mean_mse", "worst_horizon")
+    assert found == [(market, *model) for market in range(n_markets) for model in expected]
