@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import at, rows
+from tests.support import assert_same, at, rows
 from wattahead.plans import accuracy, series
 from wattahead.sources import tables
 
 TASK_ROWS = 96
 HORIZONS = range(1, 25)
+SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @pytest.fixture
@@ -92,3 +93,57 @@ def test_a_summary_of_a_log_that_outgrows_the_feed_takes_more_tasks(
     expected = [("forest", 24, pytest.approx(4900 / 24), 24), ("linear", 24, 4.0, 1)]
     found = rows(summary, "market_id", "model_name", "n_horizons", "mean_mse", "worst_horizon")
     assert found == [(market, *model) for market in range(n_markets) for model in expected]
+
+
+def test_metrics_sort_no_forecasts_and_count_each_rerun_once(session, tmp_path, n_markets, capsys):
+    metrics = accuracy.metrics_by_target(session, write_markets(tmp_path, n_markets, n_runs=2))
+    assert tasks_by_time_or_run(metrics, capsys) == [n_markets] + [2 * n_markets] * 3
+    metrics.explain()
+    assert not re.search("Sort|RoundRobin", capsys.readouterr().out)
+    assert rows(metrics, "market_id", "model_name", "horizon", "n_pairs", "mae") == [
+        (market, model, horizon, 2, horizon if model == "forest" else 2)
+        for market in range(n_markets)
+        for model in ("forest", "linear")
+        for horizon in HORIZONS
+    ]
+
+
+def test_a_longer_log_is_scanned_in_more_tasks(session, tmp_path, n_markets, monkeypatch):
+    monkeypatch.setattr(tables, "SCAN_ROWS", TASK_ROWS)
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    folder = write_markets(tmp_path, n_markets, n_runs=2)
+    assert accuracy.metrics_by_target(session, folder).count() == n_markets * 2 * len(HORIZONS)
+    log = tables.read_table(session, folder, "forecast_log")
+    assert log.rdd.getNumPartitions() >= 2 * n_markets
+
+
+def test_small_tables_and_a_session_with_its_own_minimum_keep_their_scans(
+    session, tmp_path, n_markets, monkeypatch
+):
+    folder = write_markets(tmp_path, n_markets)
+    accuracy.metrics_by_target(session, folder)
+    assert session.conf.get(SPLITS, None) is None
+    monkeypatch.setattr(tables, "SCAN_ROWS", TASK_ROWS)
+    session.conf.set(SPLITS, "3")
+    accuracy.metrics_by_target(session, folder)
+    assert session.conf.get(SPLITS) == "3"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        series.dataset_prices,
+        series.regional_prices,
+        accuracy.read_forecasts,
+        accuracy.join_actuals,
+        accuracy.metrics_by_target,
+        accuracy.selection_replay,
+        accuracy.skill_against_feed,
+    ],
+)
+def test_dirty_rows_give_the_same_results_in_sized_tasks(spark, data_dir, monkeypatch, job):
+    unsized = job(spark, data_dir)
+    monkeypatch.setattr(tables, "TASK_ROWS", 1000)
+    for name in ("market_readings", "forecast_log"):
+        assert tables.partitions_for(spark, data_dir, name)
+    assert_same(job(spark, data_dir), unsized)

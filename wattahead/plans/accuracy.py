@@ -104,7 +104,8 @@ def read_forecasts(spark: SparkSession, data_dir: str, partitions: int | None =
 
     Copies are dropped in ``partitions`` tasks, by default as many as the log's rows call for.
     """
-    partitions = partitions or partitions_for(spark, data_dir, "forecast_log")
+    if partitions is None:
+        partitions = partitions_for(spark, data_dir, "forecast_log")
     return evaluation.logged_forecasts(read_table(spark, data_dir, "forecast_log"), partitions)
 
 
